@@ -55,13 +55,13 @@ def varies(value: ColumnOrName) -> Column:
     return F.min(value) < F.max(value)
 
 
-def stable_mean(value: ColumnOrName) -> Column:
+def stable_mean(name: str) -> Column:
     """Aggregate: the mean, which for a group of equal values is exactly that value.
 
     A tract's census figures repeat on each of its rows. Summing and dividing can move them by one
     unit in the last place, which is enough to break a tie or cross the end of a closed range.
     """
-    return F.when(varies(value), F.avg(to_column(value).cast("double"))).otherwise(F.min(value))
+    return F.expr(f"if(min({name}) < max({name}), avg(double({name})), min({name}))")
 
 
 def sum_if(condition: Column, value: ColumnOrName) -> Column:

@@ -21,10 +21,9 @@ def is_tract_number(number: ColumnOrName) -> Column:
 
 
 def tract_code(number: ColumnOrName) -> Column:
-    """The number as a code with its leading zeros restored, or null if it doesn't fit."""
-    return F.when(
-        is_tract_number(number), F.lpad(to_column(number).cast("string"), TRACT_DIGITS, "0")
-    )
+    """A number that passes ``is_tract_number`` as a code, with its leading zeros restored."""
+    # Declared never null, or a join on the code would format each one again just to test that.
+    return F.coalesce(F.lpad(to_column(number).cast("string"), TRACT_DIGITS, "0"), F.lit(""))
 
 
 def geo_id_tract(geo_id: ColumnOrName) -> Column:

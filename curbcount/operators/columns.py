@@ -2,10 +2,11 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from types import UnionType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def check_columns(frame: DataFrame, required: Iterable[str], dataset: str) -> None:
@@ -15,16 +16,16 @@ def check_columns(frame: DataFrame, required: Iterable[str], dataset: str) -> No
         raise ValueError(f"the {dataset} dataset lacks required columns: {', '.join(absent)}")
 
 
-def as_number(frame: DataFrame, name: str) -> Column:
-    """A column as a number. Numeric columns stay uncast, so filters on them reach the scan."""
-    is_numeric = isinstance(frame.schema[name].dataType, NumericType)
-    return F.col(name) if is_numeric else F.col(name).try_cast("double")
-
+def cast_unless(
+    frame: DataFrame, names: Iterable[str], suitable: type | UnionType, target: str
+) -> DataFrame:
+    """Cast those of the named columns whose type isn't suitable; what can't be cast becomes null.
 
-def as_timestamp(frame: DataFrame, name: str) -> Column:
-    """A column as a timestamp. Dates and text are read as wall-clock time."""
-    is_timestamp = isinstance(frame.schema[name].dataType, TimestampType | TimestampNTZType)
-    return F.col(name) if is_timestamp else F.col(name).try_cast("timestamp_ntz")
+    The others stay as they are, so that filters on them still reach the scan.
+    """
+    unsuitable = [name for name in names if not isinstance(frame.schema[name].dataType, suitable)]
+    casts = {name: F.col(name).try_cast(target) for name in unsuitable}
+    return frame.withColumns(casts) if casts else frame
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbcount.functions.periods import year_month
-from curbcount.operators.columns import as_timestamp
 from curbcount.plans.batch.demand import attach_census, monthly_demand
-from curbcount.plans.batch.trips import START, TripRules, prepare_trips
+from curbcount.plans.batch.trips import START, TripRules, prepare_trips, with_typed_start
 from curbcount.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -28,13 +27,13 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def _calendar(raw_trips: DataFrame) -> list[Row]:
     """Each calendar month that has raw trips, in order. Only the start column is read."""
-    start = as_timestamp(raw_trips, START)
-    months = raw_trips.where(start.isNotNull()).groupBy(year_month(start).alias("month"))
+    dated = with_typed_start(raw_trips).where(F.isnotnull(START))
+    months = dated.groupBy(year_month(START).alias("month"))
     return sorted(
         months.agg(
             F.count("*").alias("trips"),
-            F.min(start).cast("string").alias("first"),
-            F.max(start).cast("string").alias("last"),
+            F.min(START).cast("string").alias("first"),
+            F.max(START).cast("string").alias("last"),
         ).collect()
     )
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from curbcount.functions.logic import all_of
-from curbcount.functions.numeric import is_finite, positive_ratio, stable_mean, whole_count
+from curbcount.functions.numeric import is_finite, stable_mean, whole_count
 from curbcount.functions.tract_codes import geo_id_tract
-from curbcount.operators.columns import as_number, check_columns
+from curbcount.operators.columns import cast_unless, check_columns
 from curbcount.schemas import DEMAND
 
 COUNTY = "17031"  # The state and county digits that the city's tract codes start with.
@@ -25,48 +26,44 @@ SHARES = {
 COUNTS = ("total_pop", "households", "commuters_16_over")
 INCOMES = ("median_income", "income_per_capita")
 DENOMINATORS = sorted({denominator for _, denominator in SHARES.values()})
-REQUIRED_COLUMNS = ("geo_id", *DENOMINATORS, *(part for part, _ in SHARES.values()), *INCOMES)
+FIGURES = (*DENOMINATORS, *(part for part, _ in SHARES.values()), *INCOMES)
+REQUIRED_COLUMNS = ("geo_id", *FIGURES)
 CLEAN_COLUMNS = [name for name in DEMAND.names if name in ("tract_id", *COUNTS, *SHARES, *INCOMES)]
 
 
 def with_shares(raw: DataFrame) -> DataFrame:
-    """Every raw row with its ``tract_id`` and shares, each null where it is undefined."""
+    """Every raw row with its figures as doubles, its shares, and its ``tract_id`` if it has one."""
     check_columns(raw, REQUIRED_COLUMNS, "census")
-    shares = {
-        name: positive_ratio(as_number(raw, part), as_number(raw, whole))
-        for name, (part, whole) in SHARES.items()
-    }
-    return raw.withColumns({"tract_id": geo_id_tract("geo_id"), **shares})
+    shares = {name: F.try_divide(part, whole) for name, (part, whole) in SHARES.items()}
+    typed = cast_unless(raw, FIGURES, DoubleType, "double")
+    return typed.withColumns({"tract_id": geo_id_tract("geo_id"), **shares})
 
 
-def denominator_checks(rows: DataFrame) -> dict[str, Column]:
+def denominator_checks() -> dict[str, Column]:
     """For each denominator, in alphabetical order, whether it is a number above 0."""
-    values = {name: as_number(rows, name) for name in DENOMINATORS}
-    return {name: (value > 0) & ~F.isnan(value) for name, value in values.items()}
+    return {name: F.expr(f"{name} > 0 AND NOT isnan({name})") for name in DENOMINATORS}
 
 
 def share_checks() -> dict[str, Column]:
     """For each share, in alphabetical order, whether it lies from 0 to 1."""
-    return {name: F.col(name).between(0.0, 1.0) for name in sorted(SHARES)}
+    return {name: F.expr(f"{name} >= 0 AND {name} <= 1") for name in sorted(SHARES)}
 
 
-def census_checks(rows: DataFrame, county: str = COUNTY) -> dict[str, Column]:
+def census_checks(county: str = COUNTY) -> dict[str, Column]:
     """The conditions on the result of ``with_shares``, in order, each named for its failure."""
     return {
-        "bad_geo_id": F.col("tract_id").isNotNull(),
-        "other_county": F.col("tract_id").startswith(county),
-        "denominator": all_of(denominator_checks(rows).values()),
+        "bad_geo_id": F.isnotnull("tract_id"),
+        "other_county": F.startswith("tract_id", F.lit(county)),
+        "denominator": all_of(denominator_checks().values()),
         "share": all_of(share_checks().values()),
     }
 
 
 def prepare_census(raw: DataFrame, county: str = COUNTY) -> DataFrame:
     """The clean census layer. Incomes pass as they are, and a tract may keep several rows."""
-    rows = with_shares(raw)
-    usable = rows.where(all_of(census_checks(rows, county).values()))
-    counts = {name: whole_count(as_number(raw, name)) for name in COUNTS}
-    incomes = {name: as_number(raw, name).cast("double") for name in INCOMES}
-    return usable.withColumns(counts | incomes).select(CLEAN_COLUMNS)
+    usable = with_shares(raw).where(all_of(census_checks(county).values()))
+    counts = {name: whole_count(name) for name in COUNTS}
+    return usable.withColumns(counts).selectExpr(*CLEAN_COLUMNS)
 
 
 def tract_profiles(census: DataFrame) -> DataFrame:

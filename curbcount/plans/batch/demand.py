@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.numeric import positive_ratio
+from curbcount.functions.tract_codes import tract_code
 from curbcount.plans.batch.census import COUNTY, prepare_census
-from curbcount.plans.batch.trips import TripRules, prepare_trips
+from curbcount.plans.batch.trips import PICKUP, TripRules, accepted_trips, tract_number
 from curbcount.schemas import DEMAND, DEMAND_KEY
 
 # What a group of clean trips is measured by. The tip rate is a mean of rates, not a pooled rate.
@@ -64,5 +65,7 @@ def demand_table(
     county: str = COUNTY,
 ) -> DataFrame:
     """The 23-column demand table, straight from raw inputs. Months without trips have no row."""
-    monthly = monthly_demand(prepare_trips(raw_trips, rules))
+    # Grouping by the tract's number and writing the code afterwards saves a string per trip.
+    trips = accepted_trips(raw_trips, rules).withColumn("tract_id", tract_number(raw_trips, PICKUP))
+    monthly = monthly_demand(trips).withColumn("tract_id", tract_code("tract_id"))
     return attach_census(monthly, prepare_census(raw_census, county))

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from curbcount.functions.periods import in_period
-from curbcount.operators.columns import as_timestamp, check_columns
-from curbcount.plans.batch.trips import START
+from curbcount.plans.batch.trips import START, with_typed_start
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.parquet import replace_folder
 
@@ -20,6 +19,5 @@ def stage_trip_period(
     trips: DataFrame, start: date, end: date, table: CatalogTable, export_path: str
 ) -> DataFrame:
     """Stage the trips that start from ``start`` up to but not including ``end``, uncleaned."""
-    check_columns(trips, [START], "taxi trip")
-    period = trips.where(in_period(as_timestamp(trips, START), start, end))
+    period = with_typed_start(trips).where(in_period(START, start, end))
     return stage_snapshot(period, table, export_path)

@@ -8,19 +8,21 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from curbcount.functions.logic import all_of
 from curbcount.functions.numeric import positive_ratio
 from curbcount.functions.periods import in_year
 from curbcount.functions.tract_codes import is_tract_number, parse_tract_number, tract_code
-from curbcount.operators.columns import as_number, as_timestamp, check_columns
+from curbcount.operators.columns import cast_unless, check_columns
 
 START, PICKUP, DROPOFF = "trip_start_timestamp", "pickup_census_tract", "dropoff_census_tract"
 MEASURES = ("trip_seconds", "trip_miles", "fare", "tips", "trip_total")
 REQUIRED_COLUMNS = (START, PICKUP, DROPOFF, *MEASURES)
 CLEAN_COLUMNS = ("tract_id", START, "month", *MEASURES, "tip_rate")
 
+SPEED_MPH = "try_divide(trip_miles, trip_seconds / 3600D)"
+
 
 @dataclass(frozen=True)
 class TripRules:
@@ -33,65 +35,71 @@ class TripRules:
     min_mph: float = 1
     max_mph: float = 80
 
+    @property
+    def ceilings(self) -> dict[str, float]:
+        """The upper limits on source columns."""
+        return {
+            "trip_seconds": self.max_seconds,
+            "trip_miles": self.max_miles,
+            "trip_total": self.max_total,
+        }
+
     def with_limits_at(self, percent: float) -> "TripRules":
         """The same rules with the four upper limits at a percentage of their values."""
         limits = ("max_seconds", "max_miles", "max_total", "max_mph")
         return replace(self, **{name: getattr(self, name) * percent / 100 for name in limits})
 
 
-def check_trip_columns(raw: DataFrame) -> None:
-    """Fail unless the table has the columns that the cleaning needs, of whatever type."""
+def with_typed_start(raw: DataFrame) -> DataFrame:
+    """Make the start a timestamp. Dates and text are read as wall-clock time."""
+    check_columns(raw, [START], "taxi trip")
+    return cast_unless(raw, [START], TimestampType | TimestampNTZType, "timestamp_ntz")
+
+
+def typed_trips(raw: DataFrame) -> DataFrame:
+    """Check the required columns by name, and give the start and the measures usable types."""
     check_columns(raw, REQUIRED_COLUMNS, "taxi trip")
+    return cast_unless(with_typed_start(raw), MEASURES, NumericType, "double")
 
 
 def tract_number(raw: DataFrame, name: str) -> Column:
     """A tract column as a whole number, whether it arrives as one or as text."""
     is_text = isinstance(raw.schema[name].dataType, StringType)
-    return parse_tract_number(name) if is_text else F.col(name).try_cast("long")
+    return parse_tract_number(name) if is_text else F.expr(f"try_cast({name} AS BIGINT)")
 
 
 def tract_of(raw: DataFrame, name: str) -> Column:
     """A tract column as an 11-digit code, or null if it holds none."""
-    return tract_code(tract_number(raw, name))
-
-
-def speed_mph(miles: Column, seconds: Column) -> Column:
-    """Miles per hour; null for a duration of 0."""
-    return F.try_divide(miles, seconds / 3600.0)
+    number = tract_number(raw, name)
+    return F.when(is_tract_number(number), tract_code(number))
 
 
-def rule_checks(raw: DataFrame, rules: TripRules = TripRules()) -> dict[str, Column]:
-    """The conditions that a trip must meet, by name and in order. A null result is a failure."""
-    check_trip_columns(raw)
-    start = as_timestamp(raw, START)
-    seconds, miles, fare, tips, total = (as_number(raw, name) for name in MEASURES)
-    speed = speed_mph(miles, seconds)
+def rule_checks(typed: DataFrame, rules: TripRules = TripRules()) -> dict[str, Column]:
+    """The conditions on the result of ``typed_trips``, by name and in order. Null is a failure."""
+    speed = F.expr(SPEED_MPH)
     return {
-        "tracts": F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull(),
-        "year": start.isNotNull() if rules.year is None else in_year(start, rules.year),
-        "positive": (seconds > 0) & (miles > 0),
-        "money": (fare >= 0) & (tips >= 0) & (total > 0) & (total >= fare),
-        "limits": (
-            (seconds < rules.max_seconds) & (miles < rules.max_miles) & (total < rules.max_total)
-        ),
+        "tracts": F.expr(f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"),
+        "year": F.isnotnull(START) if rules.year is None else in_year(START, rules.year),
+        "positive": F.expr("trip_seconds > 0 AND trip_miles > 0"),
+        "money": F.expr("fare >= 0 AND tips >= 0 AND trip_total > 0 AND trip_total >= fare"),
+        "limits": all_of(F.col(name) < limit for name, limit in rules.ceilings.items()),
         "speed": (speed > rules.min_mph) & (speed < rules.max_mph),
-        "tract_code": is_tract_number(tract_number(raw, PICKUP)),
+        "tract_code": is_tract_number(tract_number(typed, PICKUP)),
     }
 
 
 def accepted_trips(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The trips that pass every rule, with the clean columns beside their other source columns."""
-    accepted = raw.where(all_of(rule_checks(raw, rules).values()))
-    start = as_timestamp(raw, START)
-    measures = {name: as_number(raw, name).cast("double") for name in MEASURES}
+    typed = typed_trips(raw)
+    measures = {name: F.expr(f"double({name})") for name in MEASURES}
     derived = {
-        "tract_id": tract_of(raw, PICKUP),
-        "month": F.month(start),
-        "tip_rate": positive_ratio(measures["tips"], measures["fare"]),
+        "tract_id": tract_code(tract_number(typed, PICKUP)),
+        "month": F.month(START),
+        "tip_rate": positive_ratio("tips", "fare"),
     }
-    return accepted.withColumns({START: start, **measures, **derived})
+    return typed.where(all_of(rule_checks(typed, rules).values())).withColumns(measures | derived)
 
 
 def prepare_trips(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The clean trip layer: nine columns for each accepted trip. Repeated rows stay."""
-    return accepted_trips(raw, rules).select(*CLEAN_COLUMNS)
+    return accepted_trips(raw, rules).selectExpr(*CLEAN_COLUMNS)

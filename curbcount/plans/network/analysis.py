@@ -8,7 +8,14 @@ from curbcount.operators.graph.balancing import balance
 from curbcount.operators.graph.communities import find_communities
 from curbcount.operators.graph.pagerank import pagerank
 from curbcount.operators.graph.paths import least_costs
-from curbcount.plans.batch.trips import DROPOFF, PICKUP, TripRules, rule_checks, tract_of
+from curbcount.plans.batch.trips import (
+    DROPOFF,
+    PICKUP,
+    TripRules,
+    rule_checks,
+    tract_of,
+    typed_trips,
+)
 from curbcount.sources.workspace import checkpoint, stage
 
 BALANCING_ITERATIONS = 10
@@ -50,10 +57,11 @@ def balanced_flows(
     raw: DataFrame, rules: TripRules = TripRules(), iterations: int = BALANCING_ITERATIONS
 ) -> DataFrame:
     """The flows scaled up to cover the otherwise valid trips that have only one of their tracts."""
-    checks = rule_checks(raw, rules)
+    trips = typed_trips(raw)
+    checks = rule_checks(trips, rules)
     plausible = all_of(c for name, c in checks.items() if name not in ("tracts", "tract_code"))
-    ends = tract_of(raw, PICKUP).alias("source"), tract_of(raw, DROPOFF).alias("target")
-    pairs = stage(raw.where(plausible).groupBy(*ends).agg(F.count("*").alias("weight")))
+    ends = tract_of(trips, PICKUP).alias("source"), tract_of(trips, DROPOFF).alias("target")
+    pairs = stage(trips.where(plausible).groupBy(*ends).agg(F.count("*").alias("weight")))
 
     def totals(end: str) -> DataFrame:
         tracts = pairs.groupBy(F.col(end).alias("node"))

@@ -7,11 +7,18 @@ from curbcount.functions.geometry import is_drawable
 from curbcount.functions.logic import all_of, first_failure
 from curbcount.functions.numeric import sum_if
 from curbcount.functions.periods import MONTHS
-from curbcount.operators.columns import as_number, as_timestamp
 from curbcount.operators.joins import pad_groups, union_all
 from curbcount.plans.batch.census import COUNTY, rows_per_tract
 from curbcount.plans.batch.demand import active_months, trip_measures
-from curbcount.plans.batch.trips import DROPOFF, PICKUP, START, TripRules, rule_checks, tract_of
+from curbcount.plans.batch.trips import (
+    DROPOFF,
+    PICKUP,
+    START,
+    TripRules,
+    rule_checks,
+    tract_of,
+    typed_trips,
+)
 from curbcount.schemas import DEMAND_KEY
 
 # Rows that agree in these are the same trip, even under different ids.
@@ -71,12 +78,13 @@ def reconcile(
     The table holds a tract-month once per clean census row of the tract, so its totals follow from
     the same single scan.
     """
-    checks = rule_checks(raw, rules)
-    accepted_in = F.when(all_of(checks.values()), tract_of(raw, PICKUP))
+    trips = typed_trips(raw)
+    checks = rule_checks(trips, rules)
+    accepted_in = F.when(all_of(checks.values()), tract_of(trips, PICKUP))
     groups = (
-        raw.where(checks["year"])
-        .groupBy(F.month(as_timestamp(raw, START)).alias("month"), accepted_in.alias("tract_id"))
-        .agg(F.count("*").alias("trips"), F.sum(as_number(raw, "trip_total")).alias("revenue"))
+        trips.where(checks["year"])
+        .groupBy(F.month(START).alias("month"), accepted_in.alias("tract_id"))
+        .agg(F.count("*").alias("trips"), F.sum("trip_total").alias("revenue"))
         .join(rows_per_tract(census), "tract_id", "left")
     )
     copies = F.col("census_rows")

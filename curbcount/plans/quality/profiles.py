@@ -2,14 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.logic import all_of
 from curbcount.functions.numeric import bin_index, is_finite
-from curbcount.operators.columns import as_number, as_timestamp, fan_out
-from curbcount.plans.batch import trips
-from curbcount.plans.batch.trips import DROPOFF, MEASURES, PICKUP, START, TripRules
+from curbcount.operators.columns import fan_out
+from curbcount.plans.batch.trips import (
+    DROPOFF,
+    MEASURES,
+    PICKUP,
+    SPEED_MPH,
+    START,
+    TripRules,
+    accepted_trips,
+    rule_checks,
+    typed_trips,
+)
 
 HISTOGRAM_WIDTHS = {"trip_seconds": 300.0, "trip_miles": 0.5, "trip_total": 5.0, "speed_mph": 5.0}
 LAST_BIN = 1000  # Open-ended: it also counts everything beyond it.
@@ -18,10 +27,9 @@ LIMIT_PERCENTS = (25, 50, 100, 200)
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per month of start and numeric required column: nulls, odd values, extremes and mean."""
-    trips.check_trip_columns(raw)
 
-    def statistics(name: str):
-        value = as_number(raw, name).cast("double")
+    def statistics(name: str) -> Column:
+        value = F.col(name).try_cast("double")
         usable = F.when(is_finite(value), value)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -36,7 +44,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         )
 
     columns = F.array(*(statistics(name) for name in (PICKUP, DROPOFF, *MEASURES)))
-    months = raw.groupBy(F.trunc(as_timestamp(raw, START), "month").alias("start_month"))
+    months = typed_trips(raw).groupBy(F.trunc(START, "month").alias("start_month"))
     return months.agg(columns.alias("columns")).select("start_month", F.inline("columns"))
 
 
@@ -44,11 +52,13 @@ def measure_histograms(
     raw: DataFrame, rules: TripRules = TripRules(), widths: Mapping[str, float] = HISTOGRAM_WIDTHS
 ) -> DataFrame:
     """Histograms of the valid trips before outliers go, with the trips of each bin that stay."""
-    checks = trips.rule_checks(raw, rules)
-    valid = raw.where(all_of(checks[name] for name in ("tracts", "year", "positive", "money")))
-    values = {name: as_number(raw, name).cast("double") for name in MEASURES}
-    values["speed_mph"] = trips.speed_mph(values["trip_miles"], values["trip_seconds"])
-    measures = fan_out({"measure": n, "value": values[n], "width": w} for n, w in widths.items())
+    trips = typed_trips(raw).withColumn("speed_mph", F.expr(SPEED_MPH))
+    checks = rule_checks(trips, rules)
+    valid = trips.where(all_of(checks[name] for name in ("tracts", "year", "positive", "money")))
+    measures = fan_out(
+        {"measure": name, "value": F.col(name).cast("double"), "width": float(width)}
+        for name, width in widths.items()
+    )
     width = F.col("width")
     index = bin_index(F.least("value", width * LAST_BIN), width).cast("int")
     return (
@@ -67,10 +77,10 @@ def limit_sensitivity(
     A trip that passes tight limits passes looser ones, so trips are summed under the tightest that
     they pass, and only those sums are repeated for the looser ones.
     """
-    loosest = trips.accepted_trips(raw, rules.with_limits_at(max(percents)))
+    loosest = accepted_trips(raw, rules.with_limits_at(max(percents)))
 
-    def if_passed(percent: int):
-        checks = trips.rule_checks(loosest, rules.with_limits_at(percent))
+    def if_passed(percent: int) -> Column:
+        checks = rule_checks(loosest, rules.with_limits_at(percent))
         return F.when(checks["limits"] & checks["speed"], percent)
 
     tightest = F.coalesce(*(if_passed(percent) for percent in sorted(percents)))

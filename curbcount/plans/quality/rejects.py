@@ -8,13 +8,14 @@ from curbcount.functions.numeric import sum_if
 from curbcount.operators.columns import fan_out
 from curbcount.operators.joins import pad_groups
 from curbcount.plans.batch import census
-from curbcount.plans.batch.trips import TripRules, rule_checks
+from curbcount.plans.batch.trips import TripRules, rule_checks, typed_trips
 
 
 def rejected_trips(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The dropped trips with all source columns, their ``first_rule`` and all ``failed_rules``."""
-    checks = rule_checks(raw, rules)
-    rejected = raw.where(fails(all_of(checks.values())))
+    trips = typed_trips(raw)
+    checks = rule_checks(trips, rules)
+    rejected = trips.where(fails(all_of(checks.values())))
     return rejected.withColumn("failed_rules", all_failures(checks)).withColumn(
         "first_rule", F.get("failed_rules", 0)
     )
@@ -24,12 +25,12 @@ def rejected_census(raw: DataFrame, county: str = census.COUNTY) -> DataFrame:
     """The dropped census rows with all source columns, their ``reason`` and ``failed_columns``."""
     rows, reason = census.with_shares(raw), F.col("reason")
     failed_columns = (
-        F.when(reason == "denominator", all_failures(census.denominator_checks(rows)))
+        F.when(reason == "denominator", all_failures(census.denominator_checks()))
         .when(reason == "share", all_failures(census.share_checks()))
         .otherwise(F.array())
     )
     return (
-        rows.withColumn("reason", first_failure(census.census_checks(rows, county)))
+        rows.withColumn("reason", first_failure(census.census_checks(county)))
         .where(reason.isNotNull())
         .withColumn("failed_columns", failed_columns)
         .drop(*census.SHARES)
@@ -42,9 +43,10 @@ def rule_funnel(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     Trips are counted by the set of rules that they fail, held as a bit mask. That takes one scan
     and leaves at most 128 rows, from which every step is read.
     """
-    checks = rule_checks(raw, rules)
+    trips = typed_trips(raw)
+    checks = rule_checks(trips, rules)
     mask = sum(fails(check).cast("int") * 2**index for index, check in enumerate(checks.values()))
-    patterns = pad_groups(raw.groupBy(mask.alias("failed")).count(), failed=[0])
+    patterns = pad_groups(trips.groupBy(mask.alias("failed")).count(), failed=[0])
     steps = fan_out(
         {"step": index + 1, "rule_name": name, "bit": 2**index} for index, name in enumerate(checks)
     )

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.logic import first_failure
 from curbcount.functions.periods import year_month
-from curbcount.operators.columns import as_timestamp
 from curbcount.plans.batch.demand import attach_census, monthly_demand, trip_measures
 from curbcount.plans.batch.layers import TRIP_LAYER
-from curbcount.plans.batch.trips import START, TripRules, accepted_trips, prepare_trips, rule_checks
+from curbcount.plans.batch.trips import (
+    START,
+    TripRules,
+    accepted_trips,
+    prepare_trips,
+    rule_checks,
+    typed_trips,
+)
 from curbcount.schemas import DEMAND_KEY
 from curbcount.streaming.runtime import RunningJob, StreamOutput, state_on_disk
 
@@ -88,9 +94,10 @@ def monitor_rejections(
     raw: DataFrame, output: StreamOutput, rules: TripRules = TripRules()
 ) -> RunningJob:
     """Count each day's rows by the first rule they fail, and quarantine those that fail one."""
-    outcome = F.coalesce(first_failure(rule_checks(raw, rules)), F.lit(ACCEPTED))
-    judged = raw.withColumn("outcome", outcome)
-    day = F.to_date(as_timestamp(raw, START)).alias("trip_date")
+    trips = typed_trips(raw)
+    outcome = F.coalesce(first_failure(rule_checks(trips, rules)), F.lit(ACCEPTED))
+    judged = trips.withColumn("outcome", outcome)
+    day = F.to_date(START).alias("trip_date")
     counts = judged.groupBy(day, "outcome").agg(F.count("*").alias("row_count"))
     table = output.table("daily_outcomes", F.year("trip_date"))
 

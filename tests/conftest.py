@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from curbcount.session import build_session
+from tests.awkward import awkward_tables
+from tests.rows import TABLES, deliver
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +27,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """The awkward tables, each in two files."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward_tables()
+    for half in (0, 1):
+        deliver(folder, **{name: rows[half::2] for name, rows in tables.items()})
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def data(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

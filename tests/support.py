@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from curbcount.registry import plain_sql
@@ -58,3 +59,8 @@ def assert_matches_sql(actual: DataFrame, folder: Path | str, name: str) -> None
     expected = run_sql(folder, name)
     assert actual.columns == [column[0] for column in expected.description]
     assert_same_rows(actual, expected.fetchall())
+
+
+def accepted_by_sql(folder: Path | str) -> pd.DataFrame:
+    """The trips that the plain SQL accepts, with all their columns."""
+    return run_sql(folder, "judged_trips").df().query("accepted")
