@@ -25,31 +25,32 @@ class Segments:
     centres: DataFrame  # segment, segment_size and the mean of each feature.
 
 
-def _best_model(rows: DataFrame, features: Sequence[str], count: int, seed: int) -> KMeansModel:
-    """The best of several runs of k-means."""
+def _with_clusters(rows: DataFrame, features: Sequence[str], count: int, seed: int) -> DataFrame:
+    """Add ``prediction``: the row's cluster in the best of several runs of k-means."""
+    position = F.array(*features)
     positions = checkpoint(rows.groupBy(*features).count())
+    distinct = positions.count()
+    if distinct <= count:
+        return rows.withColumn("prediction", position)
+
     # MLlib draws by position in a partition, so the layout is made to depend on the data alone.
-    tasks = positions.count() // POSITIONS_PER_TASK + 2
+    tasks = distinct // POSITIONS_PER_TASK + 2
     arranged = positions.repartition(tasks, *features).sortWithinPartitions(*features)
-    training = checkpoint(arranged.withColumn("features", array_to_vector(F.array(*features))))
+    training = checkpoint(arranged.withColumn("features", array_to_vector(position)))
     settings = {"k": count, "weightCol": "count", "initSteps": count, "maxIter": 100}
     runs = [
         partial(KMeans(seed=seed * RESTARTS + restart, **settings).fit, training)
         for restart in range(RESTARTS)
     ]
-    return min(run_together(rows.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    best = min(run_together(rows.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    return best.transform(rows.withColumn("features", array_to_vector(position)))
 
 
 def segment(
     rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int = 0
 ) -> Segments:
     """Split stored rows into ``count`` segments, or one per position if there are fewer."""
-    if rows.isEmpty():
-        assigned = rows.withColumn("prediction", F.lit(0))
-    else:
-        vectors = rows.withColumn("features", array_to_vector(F.array(*features)))
-        assigned = _best_model(rows, features, count, seed).transform(vectors)
-
+    assigned = _with_clusters(rows, features, count, seed)
     clusters = assigned.groupBy("prediction").agg(
         F.min(key).alias("first_key"),
         F.count("*").alias("segment_size"),

@@ -33,7 +33,8 @@ def _try_shifts(residuals: DataFrame, trials: dict[str, list[dict]]) -> dict[str
     """For each group, the trial shift of its line with the least loss, and the slopes there."""
     tried = F.inline(F.from_json(F.lit(json.dumps(trials)), _TRIALS)[F.col("group")])
     results = (
-        residuals.select("group", "z", "residual", tried)
+        residuals.dropna(subset="residual")
+        .select("group", "z", "residual", tried)
         .withColumn("error", F.expr("residual - lift - tilt * z"))
         .withColumn("pull", F.expr("greatest(-threshold, least(threshold, error))"))
         .groupBy("group", "lift", "tilt")
