@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--county", default=COUNTY, help="the first five digits of its tracts")
     for loader in (commands["publish"], commands["load"]):
         loader.add_argument("--table", required=True, help="the table to replace: namespace.table")
-        loader.add_argument("--location", help="the table's folder, if not in its namespace's")
+        loader.add_argument("--location", help="where the table's folder is to lie")
     commands["load"].add_argument("files", help="a CSV file, or a folder or pattern of them")
     commands["load"].add_argument(
         "--skip-bad-files-to",

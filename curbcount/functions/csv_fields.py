@@ -8,7 +8,14 @@ from collections import defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType, VarcharType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    NumericType,
+    StructType,
+    VarcharType,
+)
 
 from curbcount.functions.numeric import is_finite
 
@@ -27,16 +34,30 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a well-quoted line as they are written, with their padding and quotes."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, without outer spaces and quotes; null tokens give null."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    texts = F.transform(F.transform(raw, lambda field: F.trim(field)), _unquote)
-    return F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+def _text(field: Column) -> Column:
+    """What a field says, without padding and quotes; a null token gives null."""
+    bare = F.trim(field)
+    inside = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(bare.startswith('"'), inside).otherwise(bare)
+    return F.when(~text.isin(*NULL_TOKENS), text)
+
+
+def field_values(fields: str, schema: StructType) -> list[Column]:
+    """The schema's columns, filled by position from the named array of a valid line's fields."""
+
+    def value(position: int, kind: DataType) -> Column:
+        field = f"get({fields}, {position})"
+        if isinstance(kind, NumericType):  # A null token is no number, so it casts to null.
+            return F.expr(f"""try_cast(btrim({field}, ' "') AS {kind.simpleString()})""")
+        return _text(F.expr(field))
+
+    return [value(at, column.dataType).alias(column.name) for at, column in enumerate(schema)]
 
 
 def _fits(text: Column, kind: DataType) -> Column:
@@ -61,4 +82,29 @@ def first_misfit(fields: Column, schema: StructType) -> Column:
         fits = (F.when(position.isin(at), _fits(text, kind)) for kind, at in positions.items())
         return F.when(text.isNotNull() & ~F.coalesce(*fits), position)
 
-    return F.get(F.lit(schema.names), F.array_min(F.transform(fields, misfit_position)))
+    misfits = F.transform(F.transform(fields, _text), misfit_position)
+    return F.get(F.lit(schema.names), F.array_min(misfits))
+
+
+def _everyday_value(kind: DataType) -> str:
+    """A pattern for values that are too short not to fit their type."""
+    match kind:
+        case VarcharType():
+            return rf"\w{{1,{kind.length}}}"
+        case DecimalType(scale=0):
+            return rf"[+-]?\d{{1,{kind.precision}}}"
+        case DoubleType():
+            return r"[+-]?\d{1,99}(?:\.\d*)?(?:[eE][+-]?\d\d?)?|NaN"
+    raise TypeError(f"no strict CSV rule for {kind.simpleString()}")
+
+
+def is_plainly_valid(line: Column, schema: StructType) -> Column:
+    """True only for valid lines, and for nearly all of them.
+
+    This one match costs a fraction of judging each field, which is then left to the other lines.
+    """
+    tokens = sorted(NULL_TOKENS, key=len, reverse=True)
+    values = ("|".join([_everyday_value(column.dataType), *tokens]) for column in schema)
+    # Atomic groups, so that a late mismatch doesn't retry the earlier fields.
+    fields = (f'(?> *(?:"(?:{value})"|{value}) *)' for value in values)
+    return line.rlike(rf"\A{','.join(fields)}\z")

@@ -55,13 +55,17 @@ def varies(value: ColumnOrName) -> Column:
     return F.min(value) < F.max(value)
 
 
-def stable_mean(name: str) -> Column:
+def stable_mean(name: str, weight: str | None = None) -> Column:
     """Aggregate: the mean, which for a group of equal values is exactly that value.
 
     A tract's census figures repeat on each of its rows. Summing and dividing can move them by one
     unit in the last place, which is enough to break a tie or cross the end of a closed range.
+    A ``weight`` must be 0 where the value is null.
     """
-    return F.expr(f"if(min({name}) < max({name}), avg(double({name})), min({name}))")
+    mean = f"avg(double({name}))"
+    if weight:
+        mean = f"try_divide(sum({name} * {weight}), sum({weight}))"
+    return F.expr(f"if(min({name}) < max({name}), {mean}, min({name}))")
 
 
 def sum_if(condition: Column, value: ColumnOrName) -> Column:

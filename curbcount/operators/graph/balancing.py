@@ -21,7 +21,8 @@ def balance(
     columns = links.columns
     node_count = max(source_totals.count(), target_totals.count())
     for end, totals in (("source", source_totals), ("target", target_totals)):
-        links = join_nodes(links, end, totals, node_count).withColumnRenamed("total", f"{end}_total")
+        named = totals.withColumnRenamed("total", f"{end}_total")
+        links = join_nodes(links, end, named, node_count)
     links = stage(links)
 
     def factors(end: str, scaled: DataFrame) -> DataFrame:

@@ -11,22 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.draws import uniform_draw
-from curbcount.functions.numeric import sum_if
 from curbcount.operators.graph.nodes import both_directions, join_nodes
 from curbcount.operators.joins import with_aggregates
 from curbcount.sources.workspace import checkpoint, stage
 
-MOVING_SHARE = 0.7  # Of the nodes that want to move; it shrinks after a sweep that did harm.
-MIN_GAIN = 0.05  # A level ends when all moves together promise less than this share of modularity.
+MOVING_SHARE = 0.8  # Of the nodes that want to move; it shrinks after a sweep that did harm.
+MIN_GAIN = 0.03  # A level ends when all moves together promise less than this share of modularity.
 MAX_SWEEPS = 50
 
+_LEAST_MOVING_SHARE = 0.2
+_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class _Split:
-    nodes: DataFrame  # node, strength, community, and the community it would rather be in: wish.
+    nodes: DataFrame  # node, strength, community, and the community that suits it best: wish.
     modularity: float
     promised_gain: float
 
+    @property
+    def is_settled(self) -> bool:
+        return self.promised_gain <= MIN_GAIN * max(self.modularity, 0) + _NOISE
+
 
 @dataclass(frozen=True)
 class _Graph:
@@ -34,78 +40,85 @@ class _Graph:
     node_count: int
     total_weight: float
 
+    def look_up(self, rows: DataFrame, key: str, nodes: DataFrame, **columns: str) -> DataFrame:
+        """Add columns, under new names, of the node that ``key`` names."""
+        values = nodes.selectExpr("node", *(f"{old} AS {new}" for new, old in columns.items()))
+        return join_nodes(rows, key, values, self.node_count)
+
     def alone(self) -> DataFrame:
         """Every node in a community of its own."""
         nodes = self.links.groupBy(F.col("source").alias("node"))
         return nodes.agg(F.sum("weight").alias("strength"), F.col("node").alias("community"))
 
-    def at_both_ends(self, nodes: DataFrame) -> DataFrame:
-        """The links with the other columns of ``nodes`` as the structs ``own`` and ``other``."""
-        packed = nodes.select("node", F.struct(nodes.drop("node").columns).alias("own"))
-        links = join_nodes(self.links, "source", packed, self.node_count)
-        return join_nodes(links, "target", packed.toDF("node", "other"), self.node_count)
-
     def assess(self, nodes: DataFrame) -> _Split:
         """Measure a split, given as node, strength and community, and find each node's wish."""
-        volumes = nodes.groupBy(F.col("community").alias("node")).agg(
-            (F.sum("strength") / self.total_weight).alias("volume")
-        )
+        volume = (F.sum("strength") / self.total_weight).alias("volume")
+        volumes = nodes.groupBy(F.col("community").alias("node")).agg(volume)
         ties = (
-            self.at_both_ends(join_nodes(nodes, "community", volumes, self.node_count))
-            .selectExpr(
-                "source AS node",
-                "own.*",
-                "other.community AS option",
-                "other.volume AS option_volume",
-                "weight",
-                "source = target AS is_loop",
-            )
-            .groupBy("node", "strength", "community", "volume", "option", "option_volume")
-            .agg(F.sum("weight").alias("weight"), sum_if(F.col("is_loop"), "weight").alias("loop"))
+            self.look_up(self.links, "target", nodes, option="community")
+            .selectExpr("source", "option", "weight", "if(source = target, weight, 0) AS loop")
+            .groupBy("source", "option")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("sum(loop) AS loop"))
         )
+        ties = self.look_up(ties, "option", volumes, option_volume="volume")
+        ties = self.look_up(ties, "source", nodes, strength="strength", community="community")
         # A community's pull on a node is their weight together, less what chance would give.
-        at_home, strength = F.col("option") == F.col("community"), F.col("strength")
-        pull = F.expr("struct(weight - strength * option_volume AS pull, option)")
-        home_volume = F.col("volume") - strength / self.total_weight
-        gain = F.expr("best.pull - (inside - loop)") + strength * home_volume
+        pull = "struct(weight - strength * option_volume AS pull, option)"
+        choices = ties.groupBy("source", "strength", "community").agg(
+            F.expr("sum(if(option = community, weight, 0)) AS inside"),
+            F.expr("sum(loop) AS loop"),
+            F.expr(f"max({pull}) FILTER (WHERE option != community) AS best"),
+        )
+        home_pull = f"inside - loop - strength * (volume - strength / {self.total_weight}D)"
         # Staged, because size estimates would multiply from one checkpointed sweep to the next.
         assessed = stage(
-            ties.groupBy("node", "strength", "community", "volume")
-            .agg(
-                sum_if(at_home, "weight").alias("inside"),
-                F.sum("loop").alias("loop"),
-                F.max(F.when(~at_home, pull)).alias("best"),
-            )
-            .select(
-                *nodes.columns,
-                F.when(gain > 0, F.col("best.option")).alias("wish"),
-                F.greatest(gain, F.lit(0.0)).alias("gain"),
-                F.expr("inside - strength * volume").alias("surplus"),
+            self.look_up(choices, "community", volumes, volume="volume").selectExpr(
+                "source AS node",
+                "strength",
+                "community",
+                f"greatest(best.pull - ({home_pull}), 0) AS gain",
+                "if(gain > 0, best.option, community) AS wish",
+                "inside - strength * volume AS surplus",
             )
         )
-        surplus, promised = assessed.agg(F.sum("surplus"), F.sum("gain")).first()
+        surplus, promised = assessed.selectExpr("sum(surplus)", "sum(gain)").first()
         return _Split(assessed, surplus / self.total_weight, promised / self.total_weight)
 
+    def follow_wishes(self, nodes: DataFrame) -> DataFrame:
+        """The first move of lone nodes, which saves several sweeps: each goes where its wish goes.
+
+        Of two nodes that wish for each other, the greater stays.
+        """
+        paths = self.look_up(nodes, "wish", nodes, second="wish")
+        paths = self.look_up(paths, "second", nodes, third="wish")
+        community = "if(third = wish, greatest(wish, second), second) AS community"
+        return paths.selectExpr("node", "strength", community)
+
     def improve(self, split: _Split, seed: int) -> _Split:
-        """Sweep until little is left to gain. A sweep that doesn't help is undone."""
+        """Sweep, from lone nodes, until little is left to gain. A harmful sweep is undone."""
         share = MOVING_SHARE
         for sweep in range(MAX_SWEEPS):
-            if split.promised_gain <= MIN_GAIN * max(split.modularity, 0) + 1e-12:
+            if split.is_settled:
                 break
-            moves = uniform_draw(seed, F.lit(sweep), "node") < share
-            community = F.coalesce(F.when(moves, F.col("wish")), "community").alias("community")
-            moved = self.assess(split.nodes.select("node", "strength", community))
-            if moved.modularity > split.modularity + 1e-12:
+            if sweep == 0:
+                proposal = self.follow_wishes(split.nodes)
+            else:
+                moves = uniform_draw(seed, F.lit(sweep), "node") < share
+                community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
+                proposal = split.nodes.withColumn("community", community)
+            moved = self.assess(proposal)
+            if moved.modularity > split.modularity + _NOISE:
                 split = moved
             else:
-                share = max(share * MOVING_SHARE, 0.2)
+                share = max(share * MOVING_SHARE, _LEAST_MOVING_SHARE)
         return split
 
-    def merged(self, communities: DataFrame) -> "_Graph":
+    def merged(self, nodes: DataFrame) -> "_Graph":
         """The graph with one node per community."""
-        ends = F.col("own.community").alias("source"), F.col("other.community").alias("target")
-        links = self.at_both_ends(communities).groupBy(*ends).agg(F.sum("weight").alias("weight"))
-        return _Graph(stage(links), self.node_count, self.total_weight)
+        links = self.look_up(self.links, "source", nodes, own="community")
+        links = self.look_up(links, "target", nodes, other="community")
+        between = links.groupBy("own", "other").sum("weight").toDF("source", "target", "weight")
+        return _Graph(stage(between), self.node_count, self.total_weight)
 
 
 def find_communities(links: DataFrame, seed: int = 0) -> DataFrame:
@@ -124,11 +137,10 @@ def find_communities(links: DataFrame, seed: int = 0) -> DataFrame:
         modularity = split.modularity
         if split is start:
             break
-        communities = split.nodes.select("node", "community")
-        renamed = join_nodes(members, "community", communities.toDF("node", "new"), graph.node_count)
-        members = renamed.select("node", "strength", F.col("new").alias("community"))
-        graph = graph.merged(communities)
-        nodes = checkpoint(graph.alone())
+        members = graph.look_up(members, "community", split.nodes, wider="community")
+        members = members.selectExpr("node", "strength", "wider AS community")
+        graph = graph.merged(split.nodes)
+        nodes = graph.alone()
 
     named = with_aggregates(checkpoint(members), ["community"], name=F.min("node"))
     return named.select(

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With a short key and a few numbers per node, this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_NODES = 500_000
+from curbcount.operators.joins import broadcast_if_few
 
 
 def join_nodes(links: DataFrame, end: str, nodes: DataFrame, node_count: int) -> DataFrame:
-    """Inner-join ``nodes``, keyed by ``node``, to one end of the links.
-
-    ``node_count`` is a counted upper bound on the rows of ``nodes``. Few enough are broadcast,
-    which spares the links their shuffle; more take a shuffle join, where Spark splits hot nodes.
-    """
-    values = nodes.withColumnRenamed("node", end)
-    return links.join(F.broadcast(values) if node_count <= MAX_BROADCAST_NODES else values, end)
+    """Inner-join at most ``node_count`` rows of ``nodes``, by ``node``, to one end of the links."""
+    return links.join(broadcast_if_few(nodes.withColumnRenamed("node", end), node_count), end)
 
 
 def both_directions(links: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ TERMS_PER_CYCLE = 8
 def node_weights(links: DataFrame) -> DataFrame:
     """Each node with the summed ``weight`` of its outgoing and of its incoming links."""
     ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, in)")
-    return ends.groupBy("node").agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
+    return ends.groupBy("node").sum("out", "in").toDF("node", "weight_out", "weight_in")
 
 
 def _extrapolation(gram: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other, and totals set beside the rows they sum up."""
+"""Checked broadcasts, joins in which null is a key, and totals set beside the rows they sum up."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.logic import all_of
 
+# With a short key and a few numbers per row, this many make a broadcast of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Mark a join side for broadcast if ``row_count``, a counted bound on its rows, allows.
+
+    A broadcast spares the other side its shuffle. More rows take a shuffle join, in which Spark
+    splits hot keys.
+    """
+    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else narrow.hint("merge")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"

@@ -1,90 +1,125 @@
-"""Finding the polygons that contain points, as an equi-join on the cells of a grid.
+"""Finding the polygons that contain points, with two equi-joins.
 
-A point lies in a polygon if a ray to the east crosses an odd number of its edges. Each cell keeps
-only the edges that a ray from inside it can reach, so a long shore line costs a point little more
-than a square does. The few polygons that are far larger than the typical one go to coarser grids,
-which bounds the number of cells that any polygon covers.
+The first, on the cells of a grid, gives each point the polygons whose bounding box holds it. The
+few polygons that are far larger than the typical one go to coarser grids, which bounds the number
+of cells that any polygon covers.
+
+A point lies in a polygon if a ray to the east crosses an odd number of its edges. So each polygon
+is cut into bands of latitude, and the second join gives a point only the edges in its band. A long
+shore line then costs a point no more than a square does.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcount.functions import ColumnOrName
 from curbcount.functions.geometry import is_finite_point
 from curbcount.functions.numeric import clamp, is_finite
+from curbcount.operators.joins import broadcast_if_few
 from curbcount.sources.workspace import checkpoint, stage
 
-CELLS_PER_SIDE = 2  # Across the median polygon.
+CELLS_PER_SIDE = 1  # Across the median polygon.
 MAX_CELLS_PER_SIDE = 32  # Across any polygon; also the step from one grid to the next coarser.
+BAND_HEIGHT = 2  # In the mean heights of a polygon's edges, so most edges lie in one or two bands.
+
+# Cell and band numbers stay within a bigint. Coordinates beyond the limit share the outermost ones.
+_MIN_SIZE, _MAX_COORDINATE = 1e-6, 1e12
 
-# Cell numbers stay within a bigint. Coordinates beyond the limit share the outermost cells.
-_MIN_CELL, _MAX_COORDINATE = 1e-6, 1e12
+_POLYGON = ["shape", "part"]
 
 
 def _clamp(coordinate: ColumnOrName) -> Column:
     return clamp(coordinate, -_MAX_COORDINATE, _MAX_COORDINATE)
 
 
-def _cell(coordinate: ColumnOrName) -> Column:
-    return F.floor(_clamp(coordinate) / F.col("cell_size"))
+def _step(coordinate: ColumnOrName, size: str) -> Column:
+    return F.floor(_clamp(coordinate) / F.col(size))
+
 
+def _each_step(low: str, high: str, size: str) -> Column:
+    return F.explode(F.sequence(_step(low, size), _step(high, size)))
 
-def _ring_edges(ring: Column) -> Column:
-    """A closed ring's edges that aren't level, each from its southern to its northern end.
+
+def _edges(shapes: DataFrame, key: str) -> DataFrame:
+    """The closed rings' edges that aren't level, from (x0, y0) in the south to (x1, y1).
 
     So a ring's direction doesn't matter, and neighbours agree to the last bit on their border.
+    Each edge comes with its polygon's ``band_height``.
     """
-
-    def edge(point: Column, index: Column) -> Column:
-        ends = [
-            F.struct(end["lat"].alias("lat"), end["lon"].alias("lon"))
-            for end in (point, F.get(ring, (index + 1) % F.array_size(ring)))
-        ]
-        return F.struct(F.least(*ends).alias("south"), F.greatest(*ends).alias("north"))
-
-    return F.filter(F.transform(ring, edge), lambda e: e["south"]["lat"] < e["north"]["lat"])
-
-
-def _polygon_edges(shapes: DataFrame, key: str) -> DataFrame:
-    """One row per polygon with its edges, bounding box and extent."""
-    rings = F.transform(F.array_compact("polygon"), lambda ring: F.filter(ring, is_finite_point))
-    lons = F.concat("edges.south.lon", "edges.north.lon")
-    box = {
-        "west": F.array_min(lons),
-        "east": F.array_max(lons),
-        "south": F.array_min("edges.south.lat"),
-        "north": F.array_max("edges.north.lat"),
-    }
-    extent = F.greatest(_clamp("east") - _clamp("west"), _clamp("north") - _clamp("south"))
+    polygon = Window.partitionBy(_POLYGON)  # These edges were all in one row before.
+    band_height = F.avg(_clamp("y1") - _clamp("y0")).over(polygon) * BAND_HEIGHT
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     return (
-        shapes.select(key, F.explode("geometry").alias("polygon"))
-        .select(key, F.flatten(F.transform(rings, _ring_edges)).alias("edges"))
-        .where(F.array_size("edges") > 0)
-        .withColumns(box)
-        .withColumn("extent", extent)
+        shapes.select(F.col(key).alias("shape"), F.posexplode("geometry").alias("part", "rings"))
+        .repartition(*_POLYGON)
+        .withColumn("ring", F.explode("rings"))
+        .withColumn("ring", F.filter("ring", is_finite_point))
+        .selectExpr(*_POLYGON, f"inline(arrays_zip(ring, {following})) AS (a, b)")
+        .where("a.lat != b.lat")
+        .selectExpr(
+            *_POLYGON,
+            "if(a.lat < b.lat, a.lon, b.lon) AS x0",
+            "least(a.lat, b.lat) AS y0",
+            "if(a.lat < b.lat, b.lon, a.lon) AS x1",
+            "greatest(a.lat, b.lat) AS y1",
+        )
+        .withColumn("band_height", F.greatest(band_height, F.lit(_MIN_SIZE)))
     )
 
 
-def _grid_index(polygons: DataFrame, key: str) -> DataFrame:
-    """One row per polygon and cell of its bounding box, with the edges that matter there."""
-    typical = polygons.agg(F.percentile_approx("extent", 0.5, 100)).first()[0] or 0.0
-    finest = max(typical / CELLS_PER_SIDE, _MIN_CELL)
-    span = F.greatest(F.col("extent") / finest, F.lit(MAX_CELLS_PER_SIDE))
-    level = F.ceil(F.log(float(MAX_CELLS_PER_SIDE), span)) - 1
+def _bands(edges: DataFrame) -> DataFrame:
+    """Each polygon's bands, with the edges that reach into them and how far those extend."""
+    banded = edges.withColumn("band", _each_step("y0", "y1", "band_height"))
+    return banded.groupBy(*_POLYGON, "band_height", "band").agg(
+        F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("edges"),
+        F.count("*").alias("entries"),
+        F.min(F.least("x0", "x1")).alias("west"),
+        F.max(F.greatest("x0", "x1")).alias("east"),
+        F.min("y0").alias("south"),
+        F.max("y1").alias("north"),
+    )
 
-    def in_row(edge: Column) -> Column:
-        return F.col("row").between(_cell(edge["south"]["lat"]), _cell(edge["north"]["lat"]))
 
-    def in_reach(edge: Column) -> Column:
-        return _cell(F.greatest(edge["south"]["lon"], edge["north"]["lon"])) >= F.col("column")
+def _boxes(bands: DataFrame) -> DataFrame:
+    """Each polygon's bounding box, with the box's longer side as its ``extent``."""
+    boxes = bands.groupBy(*_POLYGON, "band_height").agg(
+        *(F.min(side).alias(side) for side in ("west", "south")),
+        *(F.max(side).alias(side) for side in ("east", "north")),
+    )
+    width, height = _clamp("east") - _clamp("west"), _clamp("north") - _clamp("south")
+    return boxes.withColumn("extent", F.greatest(width, height))
 
-    return (
-        polygons.withColumn("cell_size", F.pow(F.lit(MAX_CELLS_PER_SIDE), level) * finest)
-        .withColumn("row", F.explode(F.sequence(_cell("south"), _cell("north"))))
-        .withColumn("edges", F.filter("edges", in_row))
-        .withColumn("column", F.explode(F.sequence(_cell("west"), _cell("east"))))
-        .select(key, "cell_size", "row", "column", F.filter("edges", in_reach).alias("edges"))
+
+def _join_boxes(points: DataFrame, x: Column, y: Column, boxes: DataFrame) -> DataFrame:
+    """Left-join each point, once per grid, to the boxes that hold it."""
+    typical = boxes.agg(F.percentile_approx("extent", 0.5, 100)).first()[0] or 0.0
+    finest = max(typical / CELLS_PER_SIDE, _MIN_SIZE)
+    span = F.greatest(F.col("extent") / finest, F.lit(MAX_CELLS_PER_SIDE))
+    level = F.ceil(F.log(float(MAX_CELLS_PER_SIDE), span)) - 1
+    cells = stage(
+        boxes.withColumn("cell_size", F.pow(F.lit(MAX_CELLS_PER_SIDE), level) * finest)
+        .withColumn("cell_row", _each_step("south", "north", "cell_size"))
+        .withColumn("cell_column", _each_step("west", "east", "cell_size"))
+    )
+    # Each grid is 32 times coarser than the last, so there are at most a dozen.
+    grids = dict(cells.groupBy("cell_size").count().collect())
+    sizes = F.when(is_finite(x) & is_finite(y), F.lit(sorted(grids)).cast("array<double>"))
+    holds = (
+        (F.col("cell_size") == F.col("grid"))
+        & (F.col("cell_row") == _step(y, "grid"))
+        & (F.col("cell_column") == _step(x, "grid"))
+        & x.between(F.col("west"), F.col("east"))
+        & y.between(F.col("south"), F.col("north"))
     )
+    probes = points.withColumn("grid", F.explode_outer(sizes))
+    return probes.join(broadcast_if_few(cells, sum(grids.values())), holds, "left")
+
+
+def _join_bands(candidates: DataFrame, y: Column, bands: DataFrame) -> DataFrame:
+    """Add the ``edges`` of each candidate's polygon that reach into the point's band."""
+    key, entries = [*_POLYGON, "band"], bands.agg(F.sum("entries")).first()[0] or 0
+    edges = broadcast_if_few(bands.select(*key, "edges"), entries)
+    return candidates.withColumn("band", _step(y, "band_height")).join(edges, key, "left")
 
 
 def join_containing(
@@ -92,25 +127,16 @@ def join_containing(
 ) -> DataFrame:
     """The points, once with the ``key`` of each polygon of ``shapes.geometry`` that contains them.
 
-    Every point is kept. It has further rows with a null key for the grids on which it finds no
-    polygon, so aggregate the result by point.
+    Every point is kept and may have further rows with a null key, so aggregate the result by point.
     """
-    index = stage(_grid_index(checkpoint(_polygon_edges(shapes, key)), key))
-    # Each grid is 32 times coarser than the last, so there are at most a dozen.
-    sizes = [row.cell_size for row in index.select("cell_size").distinct().collect()]
+    bands = stage(_bands(_edges(shapes, key)))
+    boxes = checkpoint(_boxes(bands))
     x, y = F.col(lon), F.col(lat)
 
     def is_crossed(edge: Column) -> Column:
-        (x0, y0), (x1, y1) = ((edge[end]["lon"], edge[end]["lat"]) for end in ("south", "north"))
+        x0, y0, x1, y1 = edge["x0"], edge["y0"], edge["x1"], edge["y1"]
         return (y0 <= y) & (y < y1) & (x < x0 + (x1 - x0) * (y - y0) / (y1 - y0))
 
-    grids = F.when(is_finite(x) & is_finite(y), F.lit(sizes).cast("array<double>"))
-    probes = points.withColumn("cell_size", F.explode_outer(grids)).select(
-        *points.columns,
-        F.col("cell_size").alias("_size"),
-        _cell(y).alias("_row"),
-        _cell(x).alias("_column"),
-    )
-    same_cell = F.expr("_size = cell_size AND _row = row AND _column = column")
     inside = F.array_size(F.filter("edges", is_crossed)) % 2 == 1
-    return probes.join(index, same_cell & inside, "left").select(*points.columns, key)
+    candidates = _join_bands(_join_boxes(points, x, y, boxes), y, bands)
+    return candidates.select(*points.columns, F.when(inside, F.col("shape")).alias(key))

@@ -12,17 +12,15 @@ from curbcount.plans.batch.staging import stage_snapshot, stage_trip_period
 from curbcount.plans.batch.trips import TripRules, prepare_trips
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.dataset import CENSUS, TRIPS, Dataset, table_path
-from curbcount.sources.files import join_path, same_path
+from curbcount.sources.files import join_path, qualified_path
 from curbcount.sources.parquet import replace_folder
 from curbcount.sources.workspace import new_folder
 
 
-def _staging_target(
-    data: Dataset, table: str, output: str | None
-) -> tuple[CatalogTable, str]:
+def _staging_target(data: Dataset, table: str, output: str | None) -> tuple[CatalogTable, str]:
     """The staged table and its export, which is laid out as a data folder for the batch job."""
     output = output or new_folder(data.spark)
-    if same_path(data.spark, output, data.folder):
+    if qualified_path(data.spark, output) == qualified_path(data.spark, data.folder):
         raise ValueError("staging into the data folder would overwrite its source table")
     return CatalogTable.in_folder(output, table), table_path(output, table)
 

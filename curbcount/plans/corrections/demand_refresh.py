@@ -33,8 +33,9 @@ def refresh_demand(
     corrections = corrections.select("trip_id", *PRECEDENCE, *REQUIRED_COLUMNS)
     winners = stage(winning_corrections(corrections))
     replaced = winners.select("trip_id", F.lit(False).alias("current"))
+    originals = accepted_trips(raw_trips, rules).join(replaced, "trip_id", "left")
     versions = [
-        accepted_trips(raw_trips, rules).join(replaced, "trip_id", "left").fillna({"current": True}),
+        originals.fillna({"current": True}),
         accepted_trips(winners, rules).withColumn("current", F.lit(True)),
         # A superseded correction may have won in an earlier refresh, so its place is touched too.
         accepted_trips(corrections, rules).withColumn("current", F.lit(False)),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.periods import year_month
 from curbcount.operators.columns import check_columns
-from curbcount.operators.versions import latest_per_key
+from curbcount.operators.versions import drop_copies, latest_per_key
 from curbcount.plans.batch.trips import START
 from curbcount.schemas import CORRECTIONS
 from curbcount.sources.versioned import VersionedTable
@@ -23,13 +23,13 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 def trip_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored trips, by the calendar month of their start."""
-    return VersionedTable(spark, path, year_month(START))
+    return VersionedTable(spark, path, year_month(START), compact=False)
 
 
 def store_trips(raw_trips: DataFrame, table: VersionedTable) -> None:
     """Create the table, unless it exists, with all source columns and one row per ``trip_id``."""
     uncorrected = {name: F.lit(None).cast(CORRECTIONS[name].dataType) for name in PRECEDENCE}
-    trips = raw_trips.dropDuplicates(["trip_id"])
+    trips = drop_copies(raw_trips, ["trip_id"])
     table.create(trips.withColumns({"status": F.lit("original"), **uncorrected}))
 
 

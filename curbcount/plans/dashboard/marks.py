@@ -9,40 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcount.functions.numeric import log_rate, stable_mean
+from curbcount.functions.numeric import log_rate
 from curbcount.operators.columns import conform, fan_out
 from curbcount.operators.joins import keep_selected
-from curbcount.plans.dashboard.controls import (
-    RANGED_MEASURES,
-    Bounds,
-    Controls,
-    having_ranges,
-    month_range,
-)
+from curbcount.plans.dashboard.controls import RANGED_MEASURES, Controls, having_ranges, month_range
+from curbcount.plans.dashboard.measures import measure
 from curbcount.plans.dashboard.shapes import attach_tracts
 from curbcount.plans.dashboard.views import CAR_BINS, NO_CAR_BINS, View
 from curbcount.schemas import DEMAND
 from curbcount.sources.workspace import checkpoint
 
-_SPECIAL_MEASURES = {
-    "demand_rows": "count(*)",
-    "trips": "sum(trip_count)",
-    "tract_id_sum": "try_sum(try_cast(tract_id AS BIGINT))",
-}
-
-
-def measure(name: str) -> Column:
-    """The aggregate of demand rows that a measure's name stands for.
-
-    ``avg_x`` and ``sum_x`` are unweighted over the rows. So a summed population counts a tract once
-    per month present, and ``avg_trip_miles`` is a mean of monthly means.
-    """
-    if name in _SPECIAL_MEASURES:
-        return F.expr(_SPECIAL_MEASURES[name]).alias(name)
-    kind, _, column = name.partition("_")
-    aggregate = {"avg": stable_mean, "sum": F.try_sum}[kind]
-    return aggregate(name if name in DEMAND.names else column).alias(name)
-
 
 def view_rows(demand: DataFrame, boundaries: DataFrame | None = None) -> DataFrame:
     """Demand rows, built or published, with log rates, bins and (given boundaries) ``geoid10``."""
@@ -52,14 +28,20 @@ def view_rows(demand: DataFrame, boundaries: DataFrame | None = None) -> DataFra
     return rows if boundaries is None else attach_tracts(rows, boundaries)
 
 
+def needed_measures(views: Sequence[View]) -> list[str]:
+    """The measures that the views show or are filtered by."""
+    shown = [name for view in views for name in (*view.measures, *view.required)]
+    return list(dict.fromkeys([*shown, *RANGED_MEASURES.values()]))
+
+
 def summarise(
     rows: DataFrame,
     views: Sequence[View],
-    bounds: Bounds,
     by: Sequence[str] = (),
     admits: Callable[[View], Column] | None = None,
+    aggregate: Callable[[str], Column] = measure,
 ) -> DataFrame:
-    """The marks in range, keyed by ``view``, ``tract`` and ``bin_index``, from a single shuffle.
+    """The marks of all the views, keyed by ``view``, ``tract`` and ``bin_index``, in one shuffle.
 
     ``admits`` says which of the rows count for a view, if not all do.
     """
@@ -72,10 +54,8 @@ def summarise(
         }
         for view in views
     )
-    shown = [name for view in views for name in (*view.measures, *view.required)]
-    measures = [measure(name) for name in dict.fromkeys([*shown, *RANGED_MEASURES.values()])]
-    admitted = rows.select("*", grains).where("admitted")
-    return having_ranges(admitted.groupBy(*by, "view", "tract", "bin_index").agg(*measures), bounds)
+    marks = rows.select("*", grains).where("admitted").groupBy(*by, "view", "tract", "bin_index")
+    return marks.agg(*map(aggregate, needed_measures(views)))
 
 
 def view_marks(
@@ -96,7 +76,7 @@ def view_marks(
     rows = month_range(view_rows(demand, boundaries), controls.bounds)
     for selected in selections:
         rows = keep_selected(rows, selected)
-    return summarise(rows, views, controls.bounds, by)
+    return having_ranges(summarise(rows, views, by), controls.bounds)
 
 
 def evaluate(

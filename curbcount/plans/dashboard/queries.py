@@ -120,14 +120,14 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = N
 def dashboard_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's two trend lines under each saved state's controls and selections."""
     data = Dataset(spark, data_dir)
-    marks = states.dashboard_marks(*_dashboard_inputs(data))
+    marks = states.dashboard_marks(*_dashboard_inputs(data), views.TREND_SHEETS)
     return states.state_trend_lines(marks, data.dashboard_states())
 
 
 def dashboard_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's box plot under each saved state's controls and selections."""
-    marks = states.dashboard_marks(*_dashboard_inputs(Dataset(spark, data_dir)))
-    return states.state_boxes(checkpoint(marks.where(views.NO_CAR_BOX.shows())))
+    marks = states.dashboard_marks(*_dashboard_inputs(Dataset(spark, data_dir)), [views.NO_CAR_BOX])
+    return states.state_boxes(checkpoint(marks))
 
 
 def refresh_dashboard_extract(

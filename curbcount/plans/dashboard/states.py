@@ -1,11 +1,11 @@
 """The dashboard under all its saved states at once.
 
 A state is a setting of the controls together with the marks selected on each sheet. States and
-selections stay tables throughout: they meet the demand rows in two equi-joins, on the month and on
-the tract.
+selections stay tables throughout. Demand rows are aggregated once per range of months into cells,
+the finest groups that any sheet tells apart, and only cells are repeated for states and sheets.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,17 @@ from curbcount.plans.dashboard.controls import (
     having_ranges,
     month_range,
 )
-from curbcount.plans.dashboard.marks import measure, summarise, view_rows
+from curbcount.plans.dashboard.marks import needed_measures, summarise, view_rows
+from curbcount.plans.dashboard.measures import mergeable_measures, merged_measure
 from curbcount.plans.dashboard.trend_lines import fit_names, trend_points
-from curbcount.plans.dashboard.views import SHEETS, View
+from curbcount.plans.dashboard.views import SHEETS, TREND_SHEETS, View
 from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder
 from curbcount.sources.workspace import stage
 
 _STATE = ["state_id"]
+_PERIOD = ["month_min", "month_max"]
+_CELL = ["tract_id", "geoid10", views.CAR_BINS.name, views.NO_CAR_BINS.name]
 
 # Shares end at 1, so no sheet has a bin beyond this one.
 _LAST_BIN = int(1 / min(sheet.bins.width for sheet in SHEETS if sheet.bins))
@@ -50,10 +53,15 @@ def _state_bounds() -> dict[str, Column]:
     return {name: F.col(name) for name in Controls().bounds}
 
 
-def _rows_by_state(rows: DataFrame, states: DataFrame) -> DataFrame:
-    """Each row once for every complete state whose month range holds it."""
-    months = states.withColumn("month", F.explode(F.lit([*MONTHS, None])))
-    return join_null_safe(rows, month_range(months, _state_bounds()), ["month"])
+def _measure_by_state(
+    rows: DataFrame, states: DataFrame, grain: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """For each complete state, the rows in its range of months, measured at a grain."""
+    periods = states.select(_PERIOD).distinct()
+    months = periods.withColumn("month", F.explode(F.lit([*MONTHS, None])))
+    in_period = join_null_safe(rows, month_range(months, _state_bounds()), ["month"])
+    measured = in_period.groupBy(*_PERIOD, *grain).agg(*mergeable_measures(measures))
+    return measured.join(states, _PERIOD)
 
 
 def _mark(sheet: Column, bin_index: Column) -> Column:
@@ -83,8 +91,8 @@ def _selected_marks(selections: DataFrame) -> DataFrame:
     )
 
 
-def _rows_with_selections(rows: DataFrame, states: DataFrame, selections: DataFrame) -> DataFrame:
-    """Rows by state, with ``passes_<sheet>``: whether that sheet's selection lets the row by."""
+def _with_selections(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    """Add ``passes_<sheet>``: whether the state's selection on that sheet lets the cell by."""
     chosen = _selected_marks(selections)
     per_state = chosen.groupBy(_STATE).agg(
         F.collect_set("sheet").alias("selecting_sheets"),
@@ -102,7 +110,7 @@ def _rows_with_selections(rows: DataFrame, states: DataFrame, selections: DataFr
         return is_selected | fails(F.array_contains("selecting_sheets", view.name))
 
     return (
-        _rows_by_state(rows, states.join(per_state, _STATE, "left"))
+        cells.join(per_state, _STATE, "left")
         .join(per_tract, [*_STATE, "tract_id"], "left")
         .withColumns({f"passes_{view.name}": passes(view) for view in SHEETS})
     )
@@ -114,42 +122,42 @@ def _passes_others(view: View | None) -> Column:
 
 def summary_by_controls(demand: DataFrame, states: DataFrame) -> DataFrame:
     """Per state, the demand of each tract that its ranges keep. Selections play no role."""
-    bounds = _state_bounds()
     shown = ["demand_rows", "trips", "avg_trips_per_capita", "avg_trips_per_household"]
-    tracts = (
-        _rows_by_state(view_rows(demand), complete_states(states))
-        .groupBy(*_STATE, *bounds, "tract_id")
-        .agg(*(measure(name) for name in [*shown, *RANGED_MEASURES.values()]))
-    )
-    return having_ranges(tracts, bounds).drop(*bounds)
+    shown += RANGED_MEASURES.values()
+    tracts = _measure_by_state(view_rows(demand), complete_states(states), ["tract_id"], shown)
+    return having_ranges(tracts, _state_bounds()).select(*_STATE, "tract_id", *shown)
 
 
 def summary_by_selections(
     demand: DataFrame, boundaries: DataFrame, states: DataFrame, selections: DataFrame
 ) -> DataFrame:
     """Per state, the demand of each tract that passes all its selections. Ranges play no role."""
+    shown = ["demand_rows", "trips", "avg_trips_per_capita"]
     unmoved = complete_states(states.select(_STATE))
-    return (
-        _rows_with_selections(view_rows(demand, boundaries), unmoved, selections)
-        .where(_passes_others(None))
-        .groupBy(*_STATE, "tract_id")
-        .agg(*(measure(name) for name in ("demand_rows", "trips", "avg_trips_per_capita")))
-    )
+    cells = _measure_by_state(view_rows(demand, boundaries), unmoved, _CELL, shown)
+    passing = _with_selections(cells, selections).where(_passes_others(None))
+    return passing.groupBy(*_STATE, "tract_id").agg(*map(merged_measure, shown))
 
 
 def dashboard_marks(
-    demand: DataFrame, boundaries: DataFrame, states: DataFrame, selections: DataFrame
+    demand: DataFrame,
+    boundaries: DataFrame,
+    states: DataFrame,
+    selections: DataFrame,
+    sheets: Sequence[View] = SHEETS,
 ) -> DataFrame:
-    """The marks of every sheet in every state. A sheet isn't filtered by its own selection."""
-    bounds = _state_bounds()
-    rows = _rows_with_selections(view_rows(demand, boundaries), complete_states(states), selections)
-    return summarise(rows, SHEETS, bounds, [*_STATE, *bounds], _passes_others).drop(*bounds)
+    """The marks of the sheets in every state. A sheet isn't filtered by its own selection."""
+    states = complete_states(states)
+    cells = _measure_by_state(view_rows(demand, boundaries), states, _CELL, needed_measures(sheets))
+    cells = _with_selections(cells, selections)
+    marks = summarise(cells, sheets, _STATE, _passes_others, merged_measure)
+    return having_ranges(marks.join(states, _STATE), _state_bounds()).select(marks.columns)
 
 
 def state_trend_lines(marks: DataFrame, states: DataFrame) -> DataFrame:
     """The dashboard's two trend lines in every state, also where no mark is left."""
-    every_line = states.select(*_STATE, F.explode(F.lit(fit_names(SHEETS))).alias("fit"))
-    points = union_all([trend_points(marks, SHEETS, _STATE), every_line])
+    every_line = states.select(*_STATE, F.explode(F.lit(fit_names(TREND_SHEETS))).alias("fit"))
+    points = union_all([trend_points(marks, TREND_SHEETS, _STATE), every_line])
     return linear_trend(points, "x", "y", [*_STATE, "fit"])
 
 

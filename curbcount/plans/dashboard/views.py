@@ -198,3 +198,4 @@ TREND_VIEWS = (INCOME, NO_CAR, TRANSIT, HOUSEHOLD, WALK)
 
 # The views that are on the dashboard, where selecting marks on one filters the others.
 SHEETS = (INCOME, WALK, CAR_SHARE, NO_CAR_BOX, DEMAND_MAP)
+TREND_SHEETS = tuple(sheet for sheet in SHEETS if sheet.trends)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.numeric import finite
@@ -13,6 +13,9 @@ from curbcount.schemas import DEMAND_KEY
 QUANTILE_MEASURES = ("trip_seconds", "trip_miles", "trip_total", "tip_rate")
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+# A KLL sketch of this size is off by at most 0.00036 in rank, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 8192
+
 # 2^13 registers give a standard error of 1.2%.
 HLL_BITS = 13
 
@@ -23,26 +26,26 @@ _FREQUENCY_ERROR = 3.5
 _MERGE_GROUPS = 256
 
 
-def monthly_quantiles(
-    trips: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 0.0005
-) -> DataFrame:
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def monthly_quantiles(trips: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of each measure's finite values per month; each estimate is one of the values."""
-    shares = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(finite(name)).alias("value_count"),
-            F.percentile_approx(finite(name), shares, math.ceil(1 / rank_error)).alias("estimates"),
-        )
-        for name in QUANTILE_MEASURES
-    ]
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    measures = list(QUANTILE_MEASURES)
+    sketches = [F.kll_sketch_agg_double(finite(m), QUANTILE_SKETCH_SIZE).alias(m) for m in measures]
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
+    value_count = F.kll_sketch_get_n_double("sketch")
     return (
-        trips.groupBy("month")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("month", F.inline("summaries"))
-        .select("*", F.explode(by_percent).alias("percent", "estimate"))
-        .select("month", "measure", "percent", "value_count", "estimate")
+        trips.select("month", _merge_group(), *measures)
+        .groupBy("month", "merge_group")
+        .agg(*sketches)
+        .unpivot("month", measures, "measure", "sketch")
+        .groupBy("month", "measure")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("*", F.explode(F.when(value_count > 0, by_percent)).alias("percent", "estimate"))
+        .select("month", "measure", "percent", value_count.alias("value_count"), "estimate")
     )
 
 
@@ -75,8 +78,8 @@ def busiest_flows(accepted: DataFrame, share: float = 0.001, error: float = 0.00
     counters, most = math.ceil(_FREQUENCY_ERROR / error), math.ceil(1 / (share - 2 * error))
     groups = (
         routed_trips(accepted)
-        .select(F.concat_ws(" ", *ROUTE).alias("route"), F.spark_partition_id().alias("task"))
-        .groupBy(F.col("task") % _MERGE_GROUPS)
+        .select(F.concat_ws(" ", *ROUTE).alias("route"), _merge_group())
+        .groupBy("merge_group")
         .agg(
             F.count("*").alias("trips"),
             F.expr(f"approx_top_k_accumulate(route, {counters})").alias("sketch"),

@@ -54,9 +54,9 @@ class LoadReport:
 def validate(lines: DataFrame) -> Delivery:
     """Parse every line once and judge every file, before any table is touched."""
     parsed = stage(parse_lines(lines))
-    verdicts = stage(file_verdicts(lines, parsed))
-    rows = parsed.join(verdicts.where(~F.col("loadable")), "file_name", "left_anti")
-    return Delivery(verdicts, rows.drop("fault", "bad_column"))
+    verdicts = stage(file_verdicts(parsed))
+    rows = parsed.where("is_data").join(verdicts.where("NOT loadable"), "file_name", "left_anti")
+    return Delivery(verdicts, rows.drop("is_data", "fault", "bad_column"))
 
 
 def load(delivery: Delivery, table: CatalogTable) -> LoadReport:

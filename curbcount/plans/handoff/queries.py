@@ -1,11 +1,13 @@
 """Exporting, checking, loading and publishing the demand CSV, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbcount.functions.csv_fields import field_values, split_fields
 from curbcount.plans.batch.demand import TRIP_MEASURES, demand_table
 from curbcount.plans.batch.layers import CSV_LAYER, JobPaths
 from curbcount.plans.handoff.loading import MergedDeliveries, load, publish, validate
-from curbcount.plans.handoff.validation import data_lines, file_verdicts, parse_lines, typed_fields
+from curbcount.plans.handoff.validation import file_verdicts, is_data_line, parse_lines
 from curbcount.schemas import DEMAND, DEMAND_KEY
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.csv_files import only_data_file, read_lines, write_single_csv
@@ -25,15 +27,18 @@ def export_demand_csv(spark: SparkSession, data_dir: str, output: str | None = N
     data = Dataset(spark, data_dir)
     folder = join_path(output or new_folder(spark), CSV_LAYER)
     write_single_csv(demand_table(data.trips(), data.census()), folder, DEMAND_KEY)
-    lines = data_lines(read_lines(spark, only_data_file(spark, folder)))
-    values = lines.selectExpr("line_no", "array_size(fields) AS field_count", *typed_fields(DEMAND))
-    return values.select("line_no", "field_count", *DEMAND_KEY, *TRIP_MEASURES)
+    return (
+        read_lines(spark, only_data_file(spark, folder))
+        .where(is_data_line())
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select("*", F.array_size("fields").alias("field_count"), *field_values("fields", DEMAND))
+        .select("line_no", "field_count", *DEMAND_KEY, *TRIP_MEASURES)
+    )
 
 
 def check_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it would load and where it first fails. Loads nothing."""
-    lines = Dataset(spark, data_dir).handoff_lines()
-    return file_verdicts(lines, parse_lines(lines))
+    return file_verdicts(parse_lines(Dataset(spark, data_dir).handoff_lines()))
 
 
 def load_demand_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

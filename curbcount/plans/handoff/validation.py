@@ -3,65 +3,56 @@
 Lines are judged one at a time and files by an aggregate, so no task ever holds a whole file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VarcharType
+from pyspark.sql.types import StructType
 
-from curbcount.functions.csv_fields import first_misfit, is_well_quoted, split_fields
+from curbcount.functions import csv_fields
 from curbcount.functions.logic import first_failure
 from curbcount.schemas import PUBLISHED_DEMAND
 
 LINE_KEY = ["file_name", "line_no"]
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor blank, with their ``fields``."""
-    data = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    return data.withColumn("fields", split_fields(F.col("line_text")))
-
-
-def typed_fields(schema: StructType) -> list[str]:
-    """SQL expressions that fill the schema's columns from ``fields`` by position."""
-    kinds = (StringType() if isinstance(f.dataType, VarcharType) else f.dataType for f in schema)
-    return [
-        f"try_cast(get(fields, {position}) AS {kind.simpleString()}) AS {name}"
-        for position, (name, kind) in enumerate(zip(schema.names, kinds))
-    ]
+def is_data_line() -> Column:
+    """Whether a line is neither a header nor blank."""
+    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = PUBLISHED_DEMAND) -> DataFrame:
-    """One row per data line: where it stands, its ``fault`` if it is bad, or else its values.
+    """Each line with whether it ``is_data``, its ``fault`` if it is bad, and else its values.
 
     The fault is ``quotes``, ``field_count`` or ``value``. For ``value``, ``bad_column`` says where.
     """
-    fields = F.col("fields")
-    fault = first_failure(
-        {
-            "quotes": is_well_quoted(F.col("line_text")),
-            "field_count": F.array_size(fields) == len(schema),
-            "value": F.col("bad_column").isNull(),
-        }
-    )
+    text, doubtful = F.col("line_text"), F.col("doubtful")
+    fields = csv_fields.split_fields(text)
+    checks = {
+        "quotes": csv_fields.is_well_quoted(text),
+        "field_count": F.array_size(fields) == len(schema),
+        "value": F.isnull("bad_column"),
+    }
+    values = csv_fields.field_values("fields", schema)
+    # Moving a line costs far less than parsing it, and a delivery may be one unsplittable file.
     return (
-        data_lines(lines)
-        .withColumn("bad_column", first_misfit(fields, schema))
-        .withColumn("fault", fault)
-        .withColumn("bad_column", F.when(F.col("fault") == "value", F.col("bad_column")))
-        .withColumn("fields", F.when(F.col("fault").isNull(), fields))
-        .selectExpr(*LINE_KEY, "fault", "bad_column", *typed_fields(schema))
+        lines.hint("rebalance", *LINE_KEY)
+        .withColumn("is_data", is_data_line())
+        .withColumn("doubtful", F.col("is_data") & ~csv_fields.is_plainly_valid(text, schema))
+        .withColumn("bad_column", F.when(doubtful, csv_fields.first_misfit(fields, schema)))
+        .withColumn("fault", F.when(doubtful, first_failure(checks)))
+        .withColumn("bad_column", F.expr("if(fault = 'value', bad_column, NULL)"))
+        .withColumn("fields", F.when(F.expr("is_data AND fault IS NULL"), fields))
+        .select(*LINE_KEY, "is_data", "fault", "bad_column", *values)
     )
 
 
-def file_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per file of ``lines``: whether it would load, and where it first fails."""
-    first_bad = F.when(F.col("fault").isNotNull(), F.struct("line_no", "fault", "bad_column"))
-    # A file without data lines has no parsed row, but still gets its verdict.
-    rows = parsed.unionByName(lines.select("file_name"), allowMissingColumns=True)
-    return rows.groupBy("file_name").agg(
-        F.count("line_no").alias("data_lines"),
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per file of ``parse_lines``: whether it would load, and where it first fails."""
+    first_bad = F.min(F.when(F.isnotnull("fault"), F.struct("line_no", "fault", "bad_column")))
+    return parsed.groupBy("file_name").agg(
+        F.count_if("is_data").alias("data_lines"),
         F.count("fault").alias("bad_lines"),
         (F.count("fault") == 0).alias("loadable"),
-        F.min(first_bad)["line_no"].alias("first_bad_line"),
-        F.min(first_bad)["fault"].alias("first_fault"),
-        F.min(first_bad)["bad_column"].alias("first_bad_column"),
+        first_bad["line_no"].alias("first_bad_line"),
+        first_bad["fault"].alias("first_fault"),
+        first_bad["bad_column"].alias("first_bad_column"),
     )

@@ -30,7 +30,8 @@ _PRIOR_TRIPS = 8
 _MIN_VARIANCE = 0.05**2
 
 _CELL = [*ROUTE, "hour"]
-_SUMS = ["trips", *(f"{signal}_{kind}" for signal in SIGNALS for kind in ("sum", "squares"))]
+_SUMS = {"trips": "1"} | {f"{name}_sum": name for name in SIGNALS}
+_SQUARES = {f"{name}_squares": f"{name} * {name}" for name in SIGNALS}
 
 
 def _city_baselines(routes: DataFrame) -> Row:
@@ -49,56 +50,57 @@ def _city_baselines(routes: DataFrame) -> Row:
     return routes.agg(*map(baseline, SIGNALS)).first()
 
 
-def _deviation(signal: str, city: Row) -> str:
-    """SQL for a trip's distance from its baseline, in standard deviations."""
+def _shrunk_mean(total: Column, count: Column, prior: Column | float, weight: float) -> Column:
+    """A mean that leans on ``prior`` as if that had been seen ``weight`` more times."""
+    return (total + prior * weight) / (count + weight)
+
+
+def _deviation(signal: str, city: Row) -> Column:
+    """A trip's distance from the baseline of the other trips, in standard deviations."""
     overall = max(city.variance or 0.0, _MIN_VARIANCE)
     within = overall if city.within is None else max(city.within, _MIN_VARIANCE)
+    # The less routes differ from each other, the more the city's mean says about any one of them.
     city_weight = within / max(overall - within, within / _PRIOR_TRIPS)
 
-    others, others_sum = "(route.trips - 1)", f"(route.{signal}_sum - {signal})"
-    prior_sum = city_weight * (city.mean or 0.0)
-    route_mean = f"(({others_sum} + {prior_sum!r}D) / ({others} + {city_weight!r}D))"
-    mean = (
-        f"((cell.{signal}_sum - {signal} + {_PRIOR_TRIPS} * {route_mean})"
-        f" / (cell.trips - 1 + {_PRIOR_TRIPS}))"
-    )
-    scatter = (
-        f"greatest(0, route.{signal}_squares - {signal} * {signal}"
-        f" - {others_sum} * {others_sum} / greatest({others}, 1))"
-    )
-    variance = (
-        f"({scatter} + {_PRIOR_TRIPS * within!r}D) / (greatest({others} - 1, 0) + {_PRIOR_TRIPS})"
-        f" * (1 + 1 / ({others} + {city_weight!r}D))"
-    )
-    return f"({signal} - {mean}) / sqrt({variance})"
+    value = F.col(signal)
+    others, others_sum = F.col("route.trips") - 1, F.col(f"route.{signal}_sum") - value
+    peers, peers_sum = F.col("cell.trips") - 1, F.col(f"cell.{signal}_sum") - value
+    route_mean = _shrunk_mean(others_sum, others, city.mean or 0.0, city_weight)
+    expected = _shrunk_mean(peers_sum, peers, route_mean, _PRIOR_TRIPS)
+
+    divisor = F.greatest(others, F.lit(1))
+    scatter = F.col(f"route.{signal}_squares") - value**2 - others_sum**2 / divisor
+    variance = _shrunk_mean(F.greatest(scatter, F.lit(0)), divisor - 1, within, _PRIOR_TRIPS)
+    baseline_variance = variance / (others + city_weight)
+    return (value - expected) / F.sqrt(variance + baseline_variance)
 
 
 def score_anomalies(accepted: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
     """One row per distinct trip, with the ``signal`` in which it deviates most.
 
     ``deviation`` is signed, ``anomaly_score`` is its size, and ``route_trips`` says how much the
-    route's baseline rests on. Trips whose drop-off is no valid code share the destination "unknown".
+    route's baseline rests on. Drop-offs that are no valid code share the destination "unknown".
     """
     shown = ["trip_id", *_CELL, "trip_seconds", "trip_miles", "trip_total"]
     routed = with_route(accepted).fillna({"destination": "unknown"})
     trips = stage(routed.withColumn("hour", F.hour(START)).select(shown).distinct())
     trips = trips.withColumns({name: F.expr(formula) for name, formula in SIGNALS.items()})
 
-    sums = [F.count("*")] + [F.sum(F.col(name) ** power) for name in SIGNALS for power in (1, 2)]
-    cells = stage(trips.groupBy(_CELL).agg(*(total.alias(n) for total, n in zip(sums, _SUMS))))
-    route_sums = F.struct(*(F.sum(name).alias(name) for name in _SUMS))
+    terms = _SUMS | _SQUARES
+    cell_sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    cells = stage(trips.groupBy(_CELL).agg(*cell_sums))
+    route_sums = F.struct(*(F.sum(name).alias(name) for name in terms))
     routes = stage(cells.groupBy(ROUTE).agg(route_sums.alias("route")))
     baselines = cells.join(routes, ROUTE).select(*_CELL, F.struct(*_SUMS).alias("cell"), "route")
 
     city = _city_baselines(routes)
-    deviations = {name: F.expr(_deviation(name, city[name])) for name in SIGNALS}
     findings = (
         F.expr(f"struct(abs({name}) AS anomaly_score, '{name}' AS signal, {name} AS deviation)")
         for name in SIGNALS
     )
     return (
         trips.join(baselines, _CELL)
-        .withColumns(deviations)
+        .withColumns({name: _deviation(name, city[name]) for name in SIGNALS})
         .withColumn("worst", F.greatest(*findings))
         .selectExpr(*shown, "route.trips AS route_trips", "worst.*")
         .withColumn("is_anomaly", F.col("anomaly_score") >= limit)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.logic import all_of
+from curbcount.functions.tract_codes import tract_code
 from curbcount.operators.graph.balancing import balance
 from curbcount.operators.graph.communities import find_communities
 from curbcount.operators.graph.pagerank import pagerank
@@ -22,13 +23,18 @@ BALANCING_ITERATIONS = 10
 
 
 def _links(flows: DataFrame, *extra: str) -> DataFrame:
-    return flows.selectExpr("origin AS source", "destination AS target", "trips AS weight", *extra)
+    """Flows as links between tract numbers, which join and group faster than their codes."""
+    ends = "bigint(origin) AS source", "bigint(destination) AS target"
+    return flows.selectExpr(*ends, "trips AS weight", *extra)
 
 
 def flow_rank(flows: DataFrame) -> DataFrame:
     """Each tract's PageRank in the network of trips, beside its trips out and in."""
-    return pagerank(stage(_links(flows))).selectExpr(
-        "node AS tract_id", "weight_out AS trips_out", "weight_in AS trips_in", "score"
+    return pagerank(stage(_links(flows))).select(
+        tract_code("node").alias("tract_id"),
+        F.col("weight_out").alias("trips_out"),
+        F.col("weight_in").alias("trips_in"),
+        "score",
     )
 
 
@@ -37,19 +43,24 @@ def minutes_from_hub(flows: DataFrame) -> DataFrame:
     links = stage(_links(flows, "avg_trip_minutes AS cost"))
     origins = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("trips"))
     hub = checkpoint(origins.orderBy(F.desc("trips"), "node").limit(1).select("node"))
-    direct = links.where((F.col("source") == hub.scalar()) & (F.col("source") != F.col("target")))
-    return (
-        least_costs(links, hub)
-        .join(direct.selectExpr("target AS node", "cost AS direct_minutes"), "node", "left")
-        .withColumn("hub_id", hub.scalar())
-        .selectExpr("node AS tract_id", "hub_id", "distance AS minutes", "direct_minutes")
+    leaving = links.where((F.col("source") == hub.scalar()) & (F.col("source") != F.col("target")))
+    direct = leaving.selectExpr("target AS node", "cost AS direct_minutes")
+    reached = least_costs(links, hub).join(direct, "node", "left")
+    return reached.select(
+        tract_code("node").alias("tract_id"),
+        tract_code(hub.scalar()).alias("hub_id"),
+        F.col("distance").alias("minutes"),
+        "direct_minutes",
     )
 
 
 def travel_markets(flows: DataFrame, seed: int = 0) -> DataFrame:
     """The tracts split into communities whose trips mostly stay inside them."""
-    return find_communities(_links(flows), seed).selectExpr(
-        "node AS tract_id", "strength", "community AS community_id", "modularity"
+    return find_communities(_links(flows), seed).select(
+        tract_code("node").alias("tract_id"),
+        "strength",
+        tract_code("community").alias("community_id"),
+        "modularity",
     )
 
 
@@ -60,13 +71,16 @@ def balanced_flows(
     trips = typed_trips(raw)
     checks = rule_checks(trips, rules)
     plausible = all_of(c for name, c in checks.items() if name not in ("tracts", "tract_code"))
-    ends = tract_of(trips, PICKUP).alias("source"), tract_of(trips, DROPOFF).alias("target")
-    pairs = stage(trips.where(plausible).groupBy(*ends).agg(F.count("*").alias("weight")))
+    ends = tract_of(trips, PICKUP).alias("origin"), tract_of(trips, DROPOFF).alias("destination")
+    pairs = stage(_links(trips.where(plausible).groupBy(*ends).agg(F.count("*").alias("trips"))))
 
     def totals(end: str) -> DataFrame:
         tracts = pairs.groupBy(F.col(end).alias("node"))
         return checkpoint(tracts.agg(F.sum("weight").alias("total")))
 
-    return balance(pairs.dropna(), totals("source"), totals("target"), iterations).selectExpr(
-        "source AS origin", "target AS destination", "weight AS trips", "balanced AS balanced_trips"
+    return balance(pairs.dropna(), totals("source"), totals("target"), iterations).select(
+        tract_code("source").alias("origin"),
+        tract_code("target").alias("destination"),
+        F.col("weight").alias("trips"),
+        F.col("balanced").alias("balanced_trips"),
     )

@@ -30,7 +30,7 @@ def tract_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_time_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least taxi time from the busiest tract to every other, directly or by a chain of flows."""
+    """The least taxi time from the busiest tract to each other one, directly or by a chain."""
     return analysis.minutes_from_hub(_flows(Dataset(spark, data_dir)))
 
 

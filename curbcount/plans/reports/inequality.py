@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.numeric import correlation, log_rate, positive_ratio
 from curbcount.operators.columns import fan_out
-from curbcount.operators.joins import pad_groups, union_all, with_aggregates
+from curbcount.operators.joins import pad_groups, with_aggregates
 from curbcount.operators.ranking import running_totals, with_mean_rank, with_position
 from curbcount.plans.batch.census import INCOMES, SHARES
+from curbcount.schemas import DEMAND_KEY
 from curbcount.sources.workspace import checkpoint
 
 TRAITS = [*SHARES, *INCOMES]
@@ -20,7 +21,7 @@ TRAITS = [*SHARES, *INCOMES]
 def top_tracts(grid: DataFrame, places: int = 10) -> DataFrame:
     """Each month's tracts with the most trips per resident, with their place the month before."""
     served = grid.where("total_pop > 0 AND trip_count > 0").selectExpr(
-        "month", "tract_id", "trip_count", "trip_count / total_pop AS trips_per_capita", "1 AS tracts"
+        *DEMAND_KEY, "trip_count", "trip_count / total_pop AS trips_per_capita", "1 AS tracts"
     )
     order = [F.desc("trips_per_capita"), "tract_id"]
     ranked = running_totals(served, order, ["tracts", "trip_count"], by=["month"])
@@ -107,7 +108,7 @@ def concentration(grid: DataFrame) -> DataFrame:
 
 
 def trait_correlations(annual: DataFrame) -> DataFrame:
-    """For each census trait, its correlation with log demand and its rank correlation with demand."""
+    """Each census trait's correlation with log demand, and its rank correlation with demand."""
     pairs = annual.unpivot(["tract_id", "trips_per_capita"], TRAITS, "trait", "figure").dropna()
     # Both sides of each trait are ranked in one pass, among the tracts that have the trait.
     sides = pairs.unpivot(["tract_id", "trait"], ["figure", "trips_per_capita"], "side", "value")

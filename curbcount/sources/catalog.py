@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbcount.sources.files import join_path
+from curbcount.sources.files import join_path, qualified_path
 
 _QUALIFIED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)+", re.ASCII)
 
@@ -16,7 +16,7 @@ _QUALIFIED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)+", re.ASCII)
 class CatalogTable:
     """A Parquet table called ``namespace.table``.
 
-    Its files lie in ``location``, or else in the folder of its namespace.
+    Its files lie in a folder of its name, under ``location`` or else under its namespace's folder.
     """
 
     name: str
@@ -30,7 +30,7 @@ class CatalogTable:
     def in_folder(cls, folder: str, table: str) -> "CatalogTable":
         """A table under an output folder, in a namespace that no other folder shares."""
         namespace = f"curbcount_{uuid.uuid5(uuid.NAMESPACE_URL, join_path(folder)).hex[:12]}"
-        return cls(f"{namespace}.{table}", join_path(folder, "tables", table))
+        return cls(f"{namespace}.{table}", join_path(folder, "tables"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, looked up by name."""
@@ -43,12 +43,16 @@ class CatalogTable:
         """
         spark = rows.sparkSession
         namespace, _, table = self.name.rpartition(".")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        # With a stated location, files that a stopped run left behind don't block the next one.
-        location = self.location or join_path(
-            spark.catalog.getDatabase(namespace).locationUri, table.lower()
-        )
+        create = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
+        if self.location:
+            parent = qualified_path(spark, self.location)
+            spark.sql(f"{create} LOCATION :parent", {"parent": parent})
+        else:
+            spark.sql(create)
+            parent = spark.catalog.getDatabase(namespace).locationUri
+        # With a stated folder, files that a stopped run left behind don't block the next one.
+        folder = join_path(parent, table.lower())
         spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        spark.catalog.createTable(self.name, location, "parquet", schema or rows.schema)
+        spark.catalog.createTable(self.name, folder, "parquet", schema or rows.schema)
         rows.write.insertInto(self.name, overwrite=True)
         return self.read(spark)

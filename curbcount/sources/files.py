@@ -21,10 +21,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def same_path(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two spellings name the same place."""
-    resolved = [_resolve(spark, path) for path in (first, second)]
-    return len({system.makeQualified(location).toString() for system, location in resolved}) == 1
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that all spellings of a place are equal."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:

@@ -27,17 +27,23 @@ class _Version:
     number: int
     schema: StructType
     folders: dict[str, str | None]  # None stands for a partition that was written without rows.
+    batch: int = -1
 
 
 class VersionedTable:
     """The table at ``path``, for one writer at a time.
 
     ``partition`` gives each row's partition. It should have few values, such as calendar months.
+    ``compact`` shuffles rows by partition before they are written, which saves a small table from
+    tiny files. A large one fills its files anyway and does better without.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column, compact: bool = True
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.compact = compact
         self.partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._versions = join_path(path, "versions")
         self._data = join_path(path, "data")
@@ -60,6 +66,10 @@ class VersionedTable:
         """A number that grows with each change."""
         return self._current().number
 
+    def last_batch(self) -> int:
+        """The greatest ``batch`` that a change has named, or -1."""
+        return self._current().batch
+
     def partitions(self) -> set[str]:
         """The partitions that have been written, with or without rows."""
         return set(self._current().folders)
@@ -80,14 +90,20 @@ class VersionedTable:
             return self.spark.read.schema(current.schema).parquet(*paths)
         return literal_rows(self.spark, [], current.schema).limit(0)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the whole content of the partitions, leaving all others as they are."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch: int = -1
+    ) -> None:
+        """Make ``rows`` the whole content of the partitions, leaving all others as they are.
+
+        A stream can have the number of its ``batch`` recorded in the same step.
+        """
         current = self._current()
         written = self._write(rows.select(current.schema.names))
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
         folders = {**current.folders, **dict.fromkeys(partitions), **written}
-        self._commit(_Version(current.number + 1, current.schema, folders))
+        batch = max(batch, current.batch)
+        self._commit(_Version(current.number + 1, current.schema, folders, batch))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None) -> None:
         """Delete the stored rows whose key is in ``stale`` (or else in ``rows``) and add ``rows``.
@@ -113,9 +129,10 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         change = uuid.uuid4().hex
         target = join_path(self._data, change)
-        # Rebalancing merges small partitions' files and splits a large partition over many tasks.
-        spread = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        spread.write.partitionBy(_PARTITION).parquet(target)
+        rows = rows.withColumn(_PARTITION, self.partition)
+        if self.compact:  # Unlike a repartition, this splits a large partition over many tasks.
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(target)
         return {
             unquote(name.partition("=")[2]): join_path(change, name)
             for name in visible_names(self.spark, target)
@@ -126,8 +143,8 @@ class VersionedTable:
         if not names:
             raise FileNotFoundError(f"no table has been created at {self.path}")
         saved = json.loads(read_text(self.spark, join_path(self._versions, names[-1])))
-        return _Version(saved["number"], StructType.fromJson(saved["schema"]), saved["folders"])
+        return _Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def _commit(self, version: _Version) -> None:
-        saved = {**vars(version), "schema": version.schema.jsonValue()}
+        saved = vars(version) | {"schema": version.schema.jsonValue()}
         create_text(self.spark, self._versions, f"{version.number:012d}.json", json.dumps(saved))

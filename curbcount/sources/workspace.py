@@ -6,6 +6,8 @@ only once, every reader sees the same values, and losing an executor loses nothi
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,15 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the frame on the executors for a block. Parts that get lost are computed again.
+
+    The choice for a stream's batches, since it leaves no files behind.
+    """
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -14,7 +14,7 @@ from curbcount.operators.joins import union_all
 from curbcount.plans.batch.trips import REQUIRED_COLUMNS, TripRules, accepted_trips
 from curbcount.plans.corrections.trip_store import PRECEDENCE, winning_corrections
 from curbcount.schemas import DEMAND_KEY
-from curbcount.sources.workspace import stage
+from curbcount.sources.workspace import cached
 from curbcount.streaming.runtime import RunningJob, StreamOutput
 
 # A batch rewrites only the ledger's buckets that it has trips in. This can't change for a folder.
@@ -71,11 +71,11 @@ def track_adjustments(
     ledger.create_empty(_ledger_entries(nothing, raw_trips, rules).schema)
     table.create_empty(_adjustments(ledger.read()).schema)
 
-    def apply(batch: DataFrame) -> None:
-        winners = stage(winning_corrections(batch))
-        if buckets := ledger.partitions_of(winners):
-            entries = union_all([ledger.read(buckets), _ledger_entries(winners, raw_trips, rules)])
-            ledger.replace_partitions(winning_corrections(entries), buckets)
-            table.replace_partitions(_adjustments(ledger.read()), ["all"])
+    def apply(batch: DataFrame, _number: int) -> None:
+        with cached(winning_corrections(batch)) as winners:
+            if buckets := ledger.partitions_of(winners):
+                entries = [_ledger_entries(winners, raw_trips, rules), ledger.read(buckets)]
+                ledger.replace_partitions(winning_corrections(union_all(entries)), buckets)
+                table.replace_partitions(_adjustments(ledger.read()), ["all"])
 
     return RunningJob([output.each_batch(corrections, table, apply)], table.read)

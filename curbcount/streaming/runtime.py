@@ -1,4 +1,4 @@
-"""The file source and the two kinds of sink that the streaming jobs share."""
+"""The file source and the sinks that the streaming jobs share."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from curbcount.operators.columns import check_columns
 from curbcount.sources.files import is_file, join_path
 from curbcount.sources.versioned import VersionedTable
+from curbcount.sources.workspace import cached
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -79,9 +80,9 @@ class StreamOutput:
     folder: str
     interval: str | None = None
 
-    def table(self, name: str, partition: Column) -> VersionedTable:
+    def table(self, name: str, partition: Column, compact: bool = True) -> VersionedTable:
         """A stored table in the folder."""
-        return VersionedTable(self.spark, join_path(self.folder, name), partition)
+        return VersionedTable(self.spark, join_path(self.folder, name), partition, compact)
 
     def read_appended(self, name: str, schema: StructType) -> DataFrame:
         """The committed rows of a folder that ``append`` writes."""
@@ -93,18 +94,10 @@ class StreamOutput:
         return self._start(rows.writeStream.format("parquet").option("path", path), path)
 
     def each_batch(
-        self, rows: DataFrame, table: VersionedTable, apply: Callable[[DataFrame], None]
+        self, rows: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Maintain a table with ``apply``, which may see a batch again after a stop."""
-
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                apply(batch)
-            finally:
-                batch.unpersist()
-
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), table.path)
+        """Maintain a table with ``apply``, which may see the last batch again after a stop."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply), table.path)
 
     def upsert(
         self,
@@ -118,8 +111,45 @@ class StreamOutput:
         A batch carries the new totals of the groups that it touched, not increments, so applying
         it twice does no harm.
         """
+
+        def apply(batch: DataFrame, _number: int) -> None:
+            with cached(batch):
+                table.upsert(finish(batch), key, stale=batch)
+
         table.create_empty(finish(totals).schema)
-        return self.each_batch(totals, table, lambda batch: table.upsert(finish(batch), key, batch))
+        return self.each_batch(totals, table, apply)
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        table: VersionedTable,
+        summarise: Callable[[DataFrame], DataFrame],
+        merges: Mapping[str, Callable[[str], Column]],
+        spread: Callable[[DataFrame], DataFrame] = lambda summary: summary,
+    ) -> StreamingQuery:
+        """Add each batch's summary to a table of totals, which are too many to hold as state too.
+
+        ``spread`` turns a summary into rows of the table. ``merges`` has the aggregate that
+        combines the values of each measure; the other columns are the key. The table records each
+        batch's number together with its rows, so none is added twice.
+        """
+        schema = spread(summarise(rows)).schema
+        key = [name for name in schema.names if name not in merges]
+        merged = [merge(name).alias(name) for name, merge in merges.items()]
+
+        def apply(batch: DataFrame, number: int) -> None:
+            if number < table.last_batch():
+                raise RuntimeError(f"{table.path} is ahead of its stream, whose progress is lost")
+            with cached(summarise(batch)) as summary:
+                added = spread(summary)
+                # Even a batch that was added before is read to its end, which saves its state.
+                touched = table.partitions_of(added)
+                if touched and number > table.last_batch():
+                    totals = added.unionByName(table.read(touched)).groupBy(key).agg(*merged)
+                    table.replace_partitions(totals, touched, number)
+
+        table.create_empty(schema)
+        return self.each_batch(rows, table, apply)
 
     def _start(self, writer: DataStreamWriter, path: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -20,6 +20,8 @@ from curbcount.streaming.runtime import RunningJob, StreamOutput, state_on_disk
 
 ACCEPTED = "accepted"
 
+_TOTALS = {"trip_count": F.sum, "total_revenue": F.sum}
+
 
 def append_clean_trips(
     raw: DataFrame, output: StreamOutput, rules: TripRules = TripRules()
@@ -43,24 +45,35 @@ def maintain_demand(
     return RunningJob([query], table.read)
 
 
+def _first_deliveries(trips: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, while an aggregate merges
+    them before the shuffle. ``current_timestamp`` is the batch's time, also when it is run again.
+    """
+    arrivals = trips.withColumn("batch_time", F.current_timestamp()).groupBy(trips.columns)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return arrivals.agg(is_new).where("is_new").drop("is_new")
+
+
 def count_unique_trips(
     raw: DataFrame, output: StreamOutput, rules: TripRules = TripRules()
 ) -> RunningJob:
     """Keep each tract's daily trips and revenue current, counting every ``trip_id`` once."""
-    table = output.table("daily_unique_trips", year_month("trip_date"))
-    days = (
-        accepted_trips(raw, rules)
-        .select("trip_id", "tract_id", START, "trip_total")
-        .dropDuplicates(["trip_id"])
-        .groupBy("tract_id", F.to_date(START).alias("trip_date"))
-        .agg(
-            *trip_measures("trip_count", "total_revenue"),
+
+    def per_day(trips: DataFrame) -> DataFrame:
+        return trips.groupBy("tract_id", F.to_date(START).alias("trip_date")).agg(
+            *trip_measures(*_TOTALS),
             F.min(START).alias("first_start"),
             F.max(START).alias("last_start"),
         )
-    )
+
+    table = output.table("daily_unique_trips", year_month("trip_date"))
+    delivered = accepted_trips(raw, rules).select("trip_id", "tract_id", START, "trip_total")
+    merges = {**_TOTALS, "first_start": F.min, "last_start": F.max}
     with state_on_disk(output.spark):
-        return RunningJob([output.upsert(days, table, ["tract_id", "trip_date"])], table.read)
+        query = output.accumulate(_first_deliveries(delivered), table, per_day, merges)
+    return RunningJob([query], table.read)
 
 
 def peak_windows(windows: DataFrame) -> DataFrame:
@@ -78,15 +91,18 @@ def track_peak_hours(
     raw: DataFrame, output: StreamOutput, rules: TripRules = TripRules()
 ) -> RunningJob:
     """Keep each tract's trips per rolling hour current. The result is each tract's peak."""
-    table = output.table("rolling_hours", year_month("window_start"))
-    hours = (
-        prepare_trips(raw, rules)
-        .groupBy("tract_id", F.window(START, "60 minutes", "15 minutes"))
-        .agg(*trip_measures("trip_count", "total_revenue"))
-        .selectExpr("tract_id", "window.start AS window_start", "trip_count", "total_revenue")
-    )
-    with state_on_disk(output.spark):
-        query = output.upsert(hours, table, ["tract_id", "window_start"])
+
+    def per_quarter(trips: DataFrame) -> DataFrame:
+        quarter = F.window(START, "15 minutes")["start"].alias("quarter")
+        return trips.groupBy("tract_id", quarter).agg(*trip_measures(*_TOTALS))
+
+    def into_hours(quarters: DataFrame) -> DataFrame:
+        """Each quarter's totals, and not each trip, are repeated for the four hours they lie in."""
+        hour = F.window("quarter", "60 minutes", "15 minutes")["start"].alias("window_start")
+        return quarters.select("tract_id", hour, *_TOTALS)
+
+    table = output.table("rolling_hours", year_month("window_start"), compact=False)
+    query = output.accumulate(prepare_trips(raw, rules), table, per_quarter, _TOTALS, into_hours)
     return RunningJob([query], lambda: peak_windows(table.read()))
 
 

@@ -143,7 +143,8 @@ def test_columns_may_arrive_in_other_types(spark):
 
 def test_year_limits_and_county_are_settings(spark):
     elsewhere = {"pickup_census_tract": 6037101110, **in_month(5, 2019)}
-    trips = frame(spark, "taxi_trips", [trip(**elsewhere), trip(trip_miles=5.0, **elsewhere), trip()])
+    rows = [trip(**elsewhere), trip(trip_miles=5.0, **elsewhere), trip()]
+    trips = frame(spark, "taxi_trips", rows)
     census = frame(spark, "census_tracts", [census_row("06037101110"), census_row()])
     demand = demand_table(trips, census, TripRules(year=2019, max_miles=5), county="06037")
     assert [row[:3] for row in demand.collect()] == [("06037101110", 5, 1)]

@@ -12,7 +12,17 @@ from curbcount.plans.dashboard.marks import evaluate
 from curbcount.schemas import BOUNDARIES, DEMAND, PUBLISHED_DEMAND
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.workspace import checkpoint
-from tests.rows import OTHER_TRACT, TRACT, boundary, census_row, frame, in_month, square, trip, values
+from tests.rows import (
+    OTHER_TRACT,
+    TRACT,
+    boundary,
+    census_row,
+    frame,
+    in_month,
+    square,
+    trip,
+    values,
+)
 from tests.support import assert_matches_sql, assert_same_rows
 
 

@@ -36,7 +36,8 @@ def test_taxi_counts_are_near_the_true_ones(spark, data):
     for table in (trips, trips.assign(month=0)):
         for key, taxis in table.groupby(["tract_id", "month"]).taxi_id:
             exact[key] = (len(taxis), pytest.approx(taxis.nunique(), rel=0.05, abs=1))
-    assert {row[:2]: row[2:] for row in queries.approx_taxis_per_tract(spark, data).collect()} == exact
+    rows = queries.approx_taxis_per_tract(spark, data).collect()
+    assert {row[:2]: row[2:] for row in rows} == exact
 
 
 def test_taxi_counts_of_a_large_fleet_and_of_none(spark):

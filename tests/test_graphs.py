@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from curbcount.operators.graph import nodes
+from curbcount.operators import joins
 from curbcount.operators.graph.communities import find_communities
 from curbcount.operators.graph.components import with_components
 from curbcount.operators.graph.pagerank import pagerank
@@ -68,7 +68,7 @@ def test_flow_rank_solves_the_rank_equations(spark, data):
     ids=["one node", "traps and a dead end"],
 )
 def test_pagerank_without_broadcasts(spark, spread_out, monkeypatch, links):
-    monkeypatch.setattr(nodes, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     scores = [row.score for row in sorted(pagerank(values(spark, LINKS, links)).collect())]
     assert scores == pytest.approx(_solved_ranks(_matrix(links)[1]), rel=2e-8)
 

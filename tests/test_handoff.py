@@ -51,14 +51,14 @@ def _lines(spark, *files):
 
 def test_fields_are_trimmed_unquoted_and_typed(spark):
     file = csv_file("f", *(csv_line(**{name: text}) for name, text, _ in READABLE))
-    rows = parse_lines(_lines(spark, file)).orderBy("line_no").collect()
+    rows = parse_lines(_lines(spark, file)).where("is_data").orderBy("line_no").collect()
     read = [(row.fault, row[name]) for row, (name, _, _) in zip(rows, READABLE, strict=True)]
     assert read == [(None, value) for _, _, value in READABLE]
 
 
 def test_bad_lines_name_their_first_fault(spark):
     file = csv_file("f", *(line for line, _, _ in UNREADABLE))
-    rows = parse_lines(_lines(spark, file)).orderBy("line_no").collect()
+    rows = parse_lines(_lines(spark, file)).where("is_data").orderBy("line_no").collect()
     assert [(row.fault, row.bad_column) for row in rows] == [case[1:] for case in UNREADABLE]
 
 

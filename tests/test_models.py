@@ -61,7 +61,8 @@ def test_expected_trips_maximise_the_likelihood(spark, data):
     design, scores = _design(tracts, FEATURES), np.log(found.expected_trips / tracts.total_pop)
     assert list(design @ _fit(tracts, FEATURES, scores)) == pytest.approx(list(scores))
     assert design.T @ found.expected_trips == pytest.approx(design.T @ tracts.trip_count, rel=1e-9)
-    assert list(found.service_ratio) == pytest.approx(list(tracts.trip_count / found.expected_trips))
+    ratios = tracts.trip_count / found.expected_trips
+    assert list(found.service_ratio) == pytest.approx(list(ratios))
 
 
 def test_tipping_model_has_the_least_log_loss(spark, data):

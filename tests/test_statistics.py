@@ -23,7 +23,10 @@ from tests.support import assert_same_rows
 def skewed(spark):
     draw = random.Random(1)
     groups = draw.choices(["hot", "warm", None], [6, 2, 1], k=900) + ["alone"]
-    rows = [(g, i, draw.choice([0.0, None, draw.random(), draw.random()])) for i, g in enumerate(groups)]
+    rows = [
+        (group, number, draw.choice([0.0, None, draw.random(), draw.random()]))
+        for number, group in enumerate(groups)
+    ]
     return values(spark, "group string, id int, value double", [*rows, ("alone", -1, 5.0)])
 
 
@@ -48,7 +51,12 @@ def test_quantiles_and_mean_ranks_across_slices(skewed, spread_out):
 
 @pytest.mark.parametrize("boxes", [box_stats, discrete_box_stats])
 def test_boxes_worked_out_by_hand(spark, spread_out, boxes):
-    groups = {"tail": [1, 2, 3, 4, 5, 100], "fence": [0, 3, 4, 5, 8], "one": [7, None], "no": [None]}
+    groups = {
+        "tail": [1, 2, 3, 4, 5, 100],
+        "fence": [0, 3, 4, 5, 8],
+        "one": [7, None],
+        "none": [None],
+    }
     rows = [(group, value) for group, members in groups.items() for value in members]
     assert_same_rows(
         boxes(values(spark, "group string, value double", rows), "value", ["group"]),
@@ -66,14 +74,19 @@ def test_trend_lines_with_gaps_and_constant_sides(spark):
     rows += [("level", x, 0.1) for x in range(21)]
     assert_same_rows(
         linear_trend(values(spark, "line string, x double, y double", rows), "x", "y", ["line"]),
-        [("exact", 3, 2.0, 1.0, 1.0), ("upright", 21, None, None, None), ("level", 21, 0.0, 0.1, 1.0)],
+        [
+            ("exact", 3, 2.0, 1.0, 1.0),
+            ("upright", 21, None, None, None),
+            ("level", 21, 0.0, 0.1, 1.0),
+        ],
     )
 
 
 def test_robust_lines_ignore_an_outlier_and_handle_exact_fits(spark):
     rows = [("spoilt", x, 1 + 2 * x + (500 if x == 30 else (-1) ** x / 10)) for x in range(41)]
     rows += [("pair", 0.1, 0.3), ("pair", 0.7, 0.9), ("upright", 1, 1), ("upright", 1, 2)]
-    pair, spoilt, upright = huber_lines(values(spark, "g string, x double, y double", rows), "g").collect()
+    points = values(spark, "line string, x double, y double", rows)
+    pair, spoilt, upright = huber_lines(points, "line").collect()
     assert pair[1:] == pytest.approx((2, 1, 0, 1, 0.2))
     assert abs(spoilt.slope - 2) < 0.05 < abs(spoilt.plain_slope - 2)
     assert upright[1:] == (2, None, None, None, None)
@@ -94,7 +107,8 @@ def test_poisson_fit_with_dependent_features_and_with_separation(spark):
     def fit(counts):
         rows = [(count, 10.0, x, 3 * x) for count, x in zip(counts, [0, 0, 1, 1])]
         table = values(spark, "count long, exposure double, x double, thrice double", rows)
-        model = fit_linear_model(table, ["x", "thrice"], poisson_loss("count", "exposure"), -3, 1e-9)
+        loss = poisson_loss("count", "exposure")
+        model = fit_linear_model(table, ["x", "thrice"], loss, -3, 1e-9)
         return model, [row[0] for row in table.select(10 * F.exp(model.score())).collect()]
 
     model, means = fit([0, 4, 90, 110])

@@ -34,13 +34,13 @@ def test_a_stream_resumes_after_a_crash_and_after_a_stop(spark, tmp_path, monkey
 
     replace_partitions = VersionedTable.replace_partitions
 
-    def crash_before_the_batch_is_acknowledged(*arguments):
+    def crash_after_the_change(*arguments):
         replace_partitions(*arguments)
         raise InterruptedError("crashed")
 
     if name != "stream_clean_trips":
         with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed"):
-            patch.setattr(VersionedTable, "replace_partitions", crash_before_the_batch_is_acknowledged)
+            patch.setattr(VersionedTable, "replace_partitions", crash_after_the_change)
             run(spark, data, output)
     run(spark, data, output)
     assert_matches_sql(run(spark, data, output), data, name)
@@ -75,6 +75,7 @@ def test_rejected_rows_are_quarantined_once(spark, tmp_path):
 
 
 def test_files_without_a_required_column_are_refused(spark, tmp_path):
-    frame(spark, "taxi_trips", [trip()]).drop("tips").write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    untipped = frame(spark, "taxi_trips", [trip()]).drop("tips")
+    untipped.write.parquet(f"{tmp_path}/taxi_trips.parquet")
     with pytest.raises(ValueError, match="tips$"):
         queries.stream_clean_trips(spark, str(tmp_path))
