@@ -25,17 +25,20 @@ class Segments:
     centres: DataFrame  # segment, segment_size and the mean of each feature.
 
 
-def _with_clusters(rows: DataFrame, features: Sequence[str], count: int, seed: int) -> DataFrame:
+def _with_clusters(
+    rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int
+) -> DataFrame:
     """Add ``prediction``: the row's cluster in the best of several runs of k-means."""
     position = F.array(*features)
-    positions = checkpoint(rows.groupBy(*features).count())
+    alike = rows.groupBy(*features)
+    positions = checkpoint(alike.agg(F.count("*").alias("count"), F.min(key).alias(key)))
     distinct = positions.count()
     if distinct <= count:
         return rows.withColumn("prediction", position)
 
-    # MLlib draws by position in a partition, so the layout is made to depend on the data alone.
+    # MLlib draws by position in a partition, so the layout is made to depend on the keys alone.
     tasks = distinct // POSITIONS_PER_TASK + 2
-    arranged = positions.repartition(tasks, *features).sortWithinPartitions(*features)
+    arranged = positions.repartition(tasks, key).sortWithinPartitions(key)
     training = checkpoint(arranged.withColumn("features", array_to_vector(position)))
     settings = {"k": count, "weightCol": "count", "initSteps": count, "maxIter": 100}
     runs = [
@@ -50,7 +53,7 @@ def segment(
     rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int = 0
 ) -> Segments:
     """Split stored rows into ``count`` segments, or one per position if there are fewer."""
-    assigned = _with_clusters(rows, features, count, seed)
+    assigned = _with_clusters(rows, key, features, count, seed)
     clusters = assigned.groupBy("prediction").agg(
         F.min(key).alias("first_key"),
         F.count("*").alias("segment_size"),

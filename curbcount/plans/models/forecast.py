@@ -1,7 +1,7 @@
 """Forecasting each tract's December from its January to November.
 
 A single month of a small tract is mostly noise, while the season moves all tracts together. So the
-county's total is forecast first, and each tract's earlier months are scaled to that total and
+season's level is forecast first, and each tract's earlier months are scaled to that level and
 smoothed. How quickly old months fade is chosen by forecasting the last known months.
 """
 
@@ -16,65 +16,68 @@ from curbcount.plans.batch.trips import TripRules
 from curbcount.sources.workspace import checkpoint
 
 DECEMBER = 12
-BACKTEST_MONTHS = [9, 10, 11]
+BACKTEST_MONTHS = (9, 10, 11)
 
 # The weight of a month relative to the next one: from mostly the last month to all alike.
 DECAYS = [0.1, 0.25, 0.4, 0.55, 0.7, 0.85, 1.0]
 
+# The last month keeps this much say of its own, as a hedge against tracts that have just changed
+# (Bates and Granger, The Combination of Forecasts, 1969).
+LAST_MONTH_SHARE = 1 / 3
 
-def next_total(totals: Sequence[float], year: int) -> float:
-    """The total of the month after ``totals``, which start in January.
+# A tract's say in the season stops growing at about this many trips, so no busy tract decides it.
+_FULL_SAY_TRIPS = 100
 
-    Growth in trips per day carries on as far as it did from month to month before.
-    """
-    days = [calendar.monthrange(year, month)[1] for month in range(1, len(totals) + 2)]
-    growth = np.diff(np.log((np.array(totals) + 1) / days[:-1]))
+
+def _trips(month: int) -> str:
+    return f"trips_{month}"
+
+
+def _season(series: DataFrame) -> list[float]:
+    """A positive level for each month before December."""
+    known = [_trips(month) for month in range(1, DECEMBER)]
+    say = f"{_FULL_SAY_TRIPS} / ({_FULL_SAY_TRIPS} + {' + '.join(known)})"
+    levels = series.selectExpr(*(f"sum({trips} * {say})" for trips in known)).first()
+    return [(level or 0.0) + 1 for level in levels]
+
+
+def _next_level(levels: Sequence[float], year: int) -> float:
+    """The next month's level. Daily growth carries on as far as it did from month to month."""
+    days = [calendar.monthrange(year, month)[1] for month in range(1, len(levels) + 2)]
+    growth = np.diff(np.log(np.array(levels) / days[:-1]))
     persistence = np.clip(growth[1:] @ growth[:-1] / (growth @ growth or 1.0), 0, 1)
-    return float(totals[-1] * days[-1] / days[-2] * np.exp(persistence * growth[-1]))
-
-
-def _log_forecasts(
-    grid: DataFrame, totals: Sequence[float], targets: list[int], decays: list[float]
-) -> DataFrame:
-    """Per tract, target month and decay: ln(1 + forecast), and the counts then and just before."""
-
-    def level(month: str) -> Column:
-        return F.element_at(F.lit([total + 1.0 for total in totals]), F.col(month))
-
-    def count_at(age: int) -> Column:
-        return F.max(F.when(F.col("age") == age, F.col("trip_count")))
-
-    weight = F.when(F.col("age") > 0, F.pow("decay", "age"))
-    in_season = F.log1p(F.col("trip_count") * level("target") / level("month"))
-    return (
-        grid.withColumn("target", F.explode(F.lit(targets)))
-        .withColumn("decay", F.explode(F.lit(decays)))
-        .withColumn("age", F.col("target") - F.col("month"))
-        .groupBy("tract_id", "target", "decay")
-        .agg(
-            (F.sum(weight * in_season) / F.sum(weight)).alias("log_forecast"),
-            count_at(1).alias("previous"),
-            count_at(0).alias("actual"),
-        )
-    )
+    return float(levels[-1] * days[-1] / days[-2] * np.exp(persistence * growth[-1]))
+
+
+def _smoothed(levels: Sequence[float], target: int) -> Column:
+    """The mean of ln(1 + trips) over the months before the target, at its level, by ``decay``."""
+    weights, terms = [], []
+    for month in range(1, target):
+        scale = levels[target - 1] / levels[month - 1]
+        weights.append(f"pow(decay, {target - month})")
+        terms.append(f"{weights[-1]} * log1p({_trips(month)} * {scale!r}D)")
+    return F.expr(f"({' + '.join(terms)}) / ({' + '.join(weights)})")
+
+
+def _best_decay(series: DataFrame, levels: Sequence[float]) -> float:
+    misses = (_smoothed(levels, month) - F.log1p(_trips(month)) for month in BACKTEST_MONTHS)
+    trials = series.withColumn("decay", F.explode(F.lit(DECAYS))).groupBy("decay")
+    errors = dict(trials.agg(F.sum(sum(miss**2 for miss in misses))).collect())
+    return min(DECAYS, key=lambda decay: errors.get(decay, 0.0))
 
 
 def forecast_december(grid: DataFrame, year: int = TripRules.year) -> DataFrame:
     """Each tract of ``monthly_grid`` with its forecast, beside its true November and December."""
-    grid = checkpoint(grid.select("tract_id", "month", "trip_count"))
-    known = grid.where(F.col("month") < DECEMBER)
-    by_month = dict(known.groupBy("month").sum("trip_count").collect())
-    totals = [by_month.get(month, 0) for month in range(1, DECEMBER)]
-
-    backtests = _log_forecasts(known, totals, BACKTEST_MONTHS, DECAYS)
-    squared_error = (F.col("log_forecast") - F.log1p("actual")) ** 2
-    errors = dict(backtests.groupBy("decay").agg(F.sum(squared_error)).collect())
-    decay = min(DECAYS, key=lambda option: errors.get(option, 0.0))
-
-    forecasts = _log_forecasts(grid, [*totals, next_total(totals, year)], [DECEMBER], [decay])
-    return forecasts.selectExpr(
+    months = list(range(1, DECEMBER + 1))
+    wide = grid.groupBy("tract_id").pivot("month", months).sum("trip_count")
+    series = checkpoint(wide.toDF("tract_id", *map(_trips, months)))
+    levels = _season(series)
+    smoothed = _smoothed([*levels, _next_level(levels, year)], DECEMBER)
+    november = F.col(_trips(DECEMBER - 1))
+    forecast = F.expm1(smoothed * (1 - LAST_MONTH_SHARE) + F.log1p(november) * LAST_MONTH_SHARE)
+    return series.withColumn("decay", F.lit(_best_decay(series, levels))).select(
         "tract_id",
-        "previous AS november_trips",
-        "actual AS december_trips",
-        "expm1(log_forecast) AS forecast_trips",
+        november.alias("november_trips"),
+        F.col(_trips(DECEMBER)).alias("december_trips"),
+        forecast.alias("forecast_trips"),
     )

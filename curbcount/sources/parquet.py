@@ -1,13 +1,9 @@
 """Parquet folders."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
-def replace_folder(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_folder(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with the frame as Snappy Parquet, and return what the folder now holds."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
-    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return written.select(frame.columns) if partition_by else written
+    frame.write.parquet(path, mode="overwrite", compression="snappy")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

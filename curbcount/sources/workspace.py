@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcount.session import is_local
 from curbcount.sources.files import join_path
 
 _SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or checkpoints
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="curbcount-")
     if checkpoints is None:

@@ -29,10 +29,12 @@ def _ledger_entries(winners: DataFrame, raw_trips: DataFrame, rules: TripRules)
         per_trip = trips.groupBy("trip_id", *DEMAND_KEY).agg(*totals)
         return per_trip.select("trip_id", F.struct(*DEMAND_KEY, "trips", "revenue").alias(name))
 
-    originals = accepted_trips(raw_trips, rules).join(winners, "trip_id", "left_semi")
+    # Spark applies the semi join first if it can broadcast the winners. If it can't, the copies of
+    # a trip are merged before they are shuffled.
+    originals = contributions(accepted_trips(raw_trips, rules), "old")
     return (
         winners.select("trip_id", *PRECEDENCE)
-        .join(contributions(originals, "old"), "trip_id", "left")
+        .join(originals.join(winners, "trip_id", "left_semi"), "trip_id", "left")
         .join(contributions(accepted_trips(winners, rules), "new"), "trip_id", "left")
     )
 

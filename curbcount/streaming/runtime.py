@@ -1,7 +1,7 @@
 """The file source and the sinks that the streaming jobs share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbcount.operators.columns import check_columns
+from curbcount.session import changed_settings, is_local
 from curbcount.sources.files import is_file, join_path
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import cached
@@ -48,24 +49,19 @@ def arriving_files(
     return reader.parquet(path)
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def state_on_disk(spark: SparkSession):
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """A context in which queries start with their state in RocksDB, unless a store is configured.
 
     For state that grows with the trips, which the default store would hold on the heap.
     """
-    return _session_defaults(spark, _STATE_ON_DISK)
+    unset = (name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None)
+    return changed_settings(spark, {name: _STATE_ON_DISK[name] for name in unset})
+
+
+def _partition_limit(spark: SparkSession) -> dict[str, str]:
+    """On one machine, no more state partitions than cores: each batch has to commit them all."""
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {name: str(cores)} if is_local(spark) and int(spark.conf.get(name)) > cores else {}
 
 
 @dataclass(frozen=True)
@@ -153,7 +149,8 @@ class StreamOutput:
 
     def _start(self, writer: DataStreamWriter, path: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{path}_progress").trigger(**pace).start()
+        with changed_settings(self.spark, _partition_limit(self.spark)):
+            return writer.option("checkpointLocation", f"{path}_progress").trigger(**pace).start()
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,12 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from curbcount.session import build_session
+from curbcount.session import build_session, changed_settings
 from tests.awkward import awkward_tables
 from tests.rows import TABLES, deliver
 
@@ -53,19 +54,8 @@ def data(request) -> str:
 @pytest.fixture
 def settings(spark):
     """Change Spark settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 """Comparing results, and running the plain SQL on a data folder."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,6 +63,13 @@ def assert_matches_sql(actual: DataFrame, folder: Path | str, name: str) -> None
     assert_same_rows(actual, expected.fetchall())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's plan in Spark's formatted style."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def accepted_by_sql(folder: Path | str) -> pd.DataFrame:
     """The trips that the plain SQL accepts, with all their columns."""
     return run_sql(folder, "judged_trips").df().query("accepted")

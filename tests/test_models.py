@@ -16,6 +16,7 @@ from curbcount.plans.models.residents import impute_income
 from curbcount.plans.models.tract_demand import FEATURES
 from curbcount.plans.reports.tracts import monthly_grid
 from curbcount.sources.dataset import Dataset
+from tests.awkward import TRACTS
 from tests.rows import census_row, frame, in_month, trip
 from tests.support import accepted_by_sql, assert_same_rows, run_sql
 
@@ -144,6 +145,11 @@ def test_segments_are_tight_and_numbered_in_order(spark, data, tmp_path):
     assert (found.distance**2).sum() <= 1.15 * _least_scatter_found(positions)
 
 
+def _beats_november(forecasts: pd.DataFrame) -> bool:
+    errors = (np.log1p(forecasts).sub(np.log1p(forecasts.december_trips), axis=0) ** 2).mean()
+    return errors.forecast_trips < errors.november_trips
+
+
 def test_the_forecast_beats_november(spark, data):
     found = queries.forecast_tract_demand(spark, data).toPandas().set_index("tract_id")
     counts = run_sql(data, "monthly_grid").df().set_index(["month", "tract_id"]).trip_count
@@ -151,8 +157,14 @@ def test_the_forecast_beats_november(spark, data):
         dict(counts[11]),
         dict(counts[12]),
     )
-    errors = (np.log1p(found).sub(np.log1p(found.december_trips), axis=0) ** 2).mean()
-    assert (found.forecast_trips >= 0).all() and errors.forecast_trips < errors.november_trips
+    assert (found.forecast_trips >= 0).all() and _beats_november(found)
+
+
+def test_a_flood_of_trips_in_one_tract_leaves_the_other_forecasts_good(spark, awkward_data):
+    grid = monthly_grid(*clean_layers(Dataset(spark, awkward_data)))
+    flood = F.expr(f"if(month = 11 AND tract_id = '{TRACTS[0]}', 1000000, trip_count)")
+    found = forecast_december(grid.withColumn("trip_count", flood)).toPandas()
+    assert _beats_november(found.set_index("tract_id").drop(TRACTS[0]))
 
 
 def test_the_forecast_never_sees_december(spark, awkward_data):

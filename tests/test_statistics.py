@@ -122,6 +122,17 @@ def test_logistic_loss_nears_its_infimum_on_separable_rows(spark):
     assert not model.has_minimum and model.loss == pytest.approx(2 * math.log(2))
 
 
+def test_segments_ignore_row_order_and_rounding_noise(spark):
+    def segments(rows):
+        table = values(spark, "key int, a double, b double", rows)
+        return segment(table, "key", ["a", "b"], 5).members.select("key", "segment")
+
+    draw = random.Random(3)
+    cloud = [(key, draw.random(), draw.random()) for key in range(200)]
+    noisy = [(key, math.nextafter(a, 1), b) for key, a, b in reversed(cloud)]
+    assert_same_rows(segments(noisy), segments(cloud))
+
+
 @pytest.mark.parametrize("positions", [1, 3, 5])
 def test_each_position_is_a_segment_if_there_are_no_more(spark, positions):
     rows = [(f"{key:02d}", 10.0 ** -(key % positions), 0.1) for key in range(30)]
