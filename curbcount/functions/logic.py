@@ -1,4 +1,4 @@
-"""Combining conditions."""
+"""Combining conditions, which are columns or SQL text, as for ``DataFrame.where``."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -7,22 +7,27 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Condition = Column | str
 
-def all_of(conditions: Iterable[Column]) -> Column:
+
+def all_of(conditions: Iterable[Condition]) -> Column:
     """True if every condition holds, or if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    conditions = list(conditions)
+    texts = [f"({condition})" for condition in conditions if isinstance(condition, str)]
+    columns = [condition for condition in conditions if not isinstance(condition, str)]
+    return reduce(operator.and_, columns, F.expr(" AND ".join(texts) or "true"))
 
 
-def fails(condition: Column) -> Column:
+def fails(condition: Condition) -> Column:
     """True where a filter on ``condition`` would drop the row: where it is false or null."""
-    return ~condition.eqNullSafe(True)
+    return ~(F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
 
 
-def first_failure(checks: Mapping[str, Column]) -> Column:
+def first_failure(checks: Mapping[str, Condition]) -> Column:
     """The name of the first check that fails, or null if all pass."""
     return F.coalesce(*(F.when(fails(check), name) for name, check in checks.items()))
 
 
-def all_failures(checks: Mapping[str, Column]) -> Column:
+def all_failures(checks: Mapping[str, Condition]) -> Column:
     """The names of all checks that fail, in the order given."""
     return F.array_compact(F.array(*(F.when(fails(check), name) for name, check in checks.items())))

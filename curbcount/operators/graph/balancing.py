@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.operators.graph.nodes import join_nodes
-from curbcount.sources.workspace import checkpoint, stage
+from curbcount.sources.workspace import cached, checkpoint, stage
 
 
 def balance(
@@ -30,10 +30,11 @@ def balance(
         return scaled.groupBy(F.col(end).alias("node")).agg(factor)
 
     by_source = links.withColumn("factor", F.lit(1.0))
-    for _ in range(iterations):
-        by_target = join_nodes(links, "target", factors("target", by_source), node_count)
-        source_factors = checkpoint(factors("source", by_target))
-        by_source = join_nodes(links, "source", source_factors, node_count)
+    with cached(links):
+        for _ in range(iterations):
+            by_target = join_nodes(links, "target", factors("target", by_source), node_count)
+            source_factors = checkpoint(factors("source", by_target))
+            by_source = join_nodes(links, "source", source_factors, node_count)
 
     half_scaled = by_target.withColumnRenamed("factor", "target_factor")
     scaled = join_nodes(half_scaled, "source", source_factors, node_count)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbcount.functions.draws import uniform_draw
 from curbcount.operators.graph.nodes import both_directions, join_nodes
 from curbcount.operators.joins import with_aggregates
-from curbcount.sources.workspace import checkpoint, stage
+from curbcount.sources.workspace import cached, checkpoint, stage
 
 MOVING_SHARE = 0.8  # Of the nodes that want to move; it shrinks after a sweep that did harm.
 MIN_GAIN = 0.03  # A level ends when all moves together promise less than this share of modularity.
@@ -132,8 +132,9 @@ def find_communities(links: DataFrame, seed: int = 0) -> DataFrame:
     members = nodes = checkpoint(graph.alone())
     modularity = 0.0
     while graph.node_count:
-        start = graph.assess(nodes)
-        split = graph.improve(start, seed)
+        with cached(graph.links):
+            start = graph.assess(nodes)
+            split = graph.improve(start, seed)
         modularity = split.modularity
         if split is start:
             break

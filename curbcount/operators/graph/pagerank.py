@@ -2,8 +2,8 @@
 
 Random jumps and dead ends both spread evenly over the nodes, so the scores are proportional to the
 solution of y = 1 + M y, where M passes a damped value along the links. That solution is the sum of
-1, M 1, M M 1 and so on. A few nodes that trap their value make this series creep, so after every
-few terms reduced rank extrapolation (Eddy, 1979) estimates the rest of it.
+1, M 1, M M 1 and so on. Groups of nodes that trap their value make this series creep, so after
+every few terms reduced rank extrapolation (Eddy, 1979) estimates the rest of it.
 """
 
 import numpy as np
@@ -14,15 +14,17 @@ from curbcount.functions.numeric import weighted_sum
 from curbcount.operators.graph.nodes import join_nodes
 from curbcount.operators.joins import union_all
 from curbcount.operators.moments import product_sums, to_matrix
-from curbcount.sources.workspace import checkpoint, stage
+from curbcount.sources.workspace import cached, checkpoint
 
-TERMS_PER_CYCLE = 8
+TERMS_PER_CYCLE = 12
 
 
-def node_weights(links: DataFrame) -> DataFrame:
-    """Each node with the summed ``weight`` of its outgoing and of its incoming links."""
-    ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, in)")
-    return ends.groupBy("node").sum("out", "in").toDF("node", "weight_out", "weight_in")
+def _node_weights(links: DataFrame) -> DataFrame:
+    """Each node with the summed weight of its outgoing links, its incoming ones, and its loop."""
+    loop = "if(source = target, weight, 0L)"
+    ends = links.selectExpr(f"stack(2, source, weight, 0L, {loop}, target, 0L, weight, 0L)")
+    names = ["node", "weight_out", "weight_in", "loop"]
+    return ends.toDF(*names).groupBy("node").sum(*names[1:]).toDF(*names)
 
 
 def _extrapolation(gram: np.ndarray) -> np.ndarray:
@@ -58,22 +60,25 @@ def _cycle(state: DataFrame, shares: DataFrame, node_count: int) -> tuple[DataFr
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """The result of ``node_weights`` with each node's ``score``. The scores add up to 1.
+    """Each ``node`` with its ``weight_out``, ``weight_in`` and ``score``. The scores add up to 1.
 
     ``links`` has a positive bigint ``weight`` and should be stored. The iteration ends when no
     residual exceeds ``tolerance``, which bounds every value's relative error by as much.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = checkpoint(node_weights(links))
+    # What a node passes to itself is a geometric series, which a factor sums without iterating.
+    gain = 1 / (1 - F.expr("loop / greatest(weight_out, 1)") * damping)
+    nodes = checkpoint(_node_weights(links).withColumn("gain", gain))
     node_count = nodes.count()
-    share = F.col("weight") / F.col("weight_out") * damping
-    weighted = join_nodes(links, "source", nodes, node_count)
-    shares = stage(weighted.select("source", "target", share.alias("share")))
+    onward = join_nodes(links.where("source != target"), "source", nodes, node_count)
+    share = (F.expr("weight / weight_out * gain") * damping).alias("share")
 
-    state = nodes.select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias("residual"))
+    state = nodes.selectExpr("node", "0D AS value", "1D AS residual")
     largest = 1.0 if node_count else 0.0
-    while largest > tolerance:
-        state, largest = _cycle(state, shares, node_count)
-    score = F.col("value") / state.agg(F.sum("value")).scalar()
-    return nodes.join(state.select("node", score.alias("score")), "node")
+    with cached(onward.select("source", "target", share)) as shares:
+        while largest > tolerance:
+            state, largest = _cycle(state, shares, node_count)
+    solved = nodes.join(state, "node").withColumn("value", F.expr("value * gain"))
+    score = F.col("value") / solved.agg(F.sum("value")).scalar()
+    return solved.select("node", "weight_out", "weight_in", score.alias("score"))

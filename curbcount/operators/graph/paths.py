@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from curbcount.operators.graph.nodes import join_nodes
 from curbcount.operators.joins import union_all
-from curbcount.sources.workspace import checkpoint
+from curbcount.sources.workspace import cached, checkpoint
+
+
+def _take_offers(reached: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's least distance so far, and whether an offer has just brought it ``nearer``."""
+    nodes = union_all([reached.drop("nearer"), offers]).groupBy("node")
+    return nodes.agg(
+        F.expr("least(min(distance), min(offer)) AS distance"),
+        F.expr("min(distance) IS NULL OR min(offer) < min(distance) AS nearer"),
+    )
 
 
 def least_costs(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -15,15 +24,9 @@ def least_costs(links: DataFrame, starts: DataFrame) -> DataFrame:
     the links of nodes that have just come nearer, until there are none, however long the paths.
     """
     reached = checkpoint(starts.selectExpr("node", "0D AS distance", "true AS nearer"))
-    while frontier_size := (frontier := reached.where("nearer")).count():
-        followed = join_nodes(links, "source", frontier, frontier_size)
-        offers = followed.selectExpr("target AS node", "distance + cost AS offer")
-        reached = checkpoint(
-            union_all([reached.drop("nearer"), offers])
-            .groupBy("node")
-            .agg(
-                F.expr("least(min(distance), min(offer))").alias("distance"),
-                F.expr("min(distance) IS NULL OR min(offer) < min(distance)").alias("nearer"),
-            )
-        )
+    with cached(links):
+        while frontier_size := (frontier := reached.where("nearer")).count():
+            followed = join_nodes(links, "source", frontier, frontier_size)
+            offers = followed.selectExpr("target AS node", "distance + cost AS offer")
+            reached = checkpoint(_take_offers(reached, offers))
     return reached.drop("nearer")

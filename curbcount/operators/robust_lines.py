@@ -6,6 +6,7 @@ clear which points are outliers.
 """
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -29,8 +30,8 @@ _NOISE = 1e-12
 _TRIALS = "map<string, array<struct<threshold: double, lift: double, tilt: double>>>"
 
 
-def _try_shifts(residuals: DataFrame, trials: dict[str, list[dict]]) -> dict[str, Row]:
-    """For each group, the trial shift of its line with the least loss, and the slopes there."""
+def _try_shifts(residuals: DataFrame, trials: dict[str, list[dict]]) -> list[Row]:
+    """For each trial shift of a group's line, the loss with its slopes and curvature."""
     tried = F.inline(F.from_json(F.lit(json.dumps(trials)), _TRIALS)[F.col("group")])
     results = (
         residuals.dropna(subset="residual")
@@ -45,7 +46,14 @@ def _try_shifts(residuals: DataFrame, trials: dict[str, list[dict]]) -> dict[str
             product_sums(["1D", "z"], "if(pull = error, 0D, pull / error)").alias("outliers"),
         )
     )
-    return {row.group: row for row in sorted(results.collect(), key=lambda row: -row.loss)}
+    return results.collect()
+
+
+def _best_trial(trials: list[Row]) -> Row:
+    """The one with the least loss. Near the optimum losses look equal, and their slopes decide."""
+    least = min(trial.loss for trial in trials)
+    tied = (trial for trial in trials if trial.loss <= least * (1 + _NOISE))
+    return min(tied, key=lambda trial: math.hypot(*trial.downhill))
 
 
 def _best_shifts(residuals: DataFrame, thresholds: dict[str, float]) -> dict[str, Row]:
@@ -56,8 +64,10 @@ def _best_shifts(residuals: DataFrame, thresholds: dict[str, float]) -> dict[str
         if not trials:
             return best
         results, trials = _try_shifts(residuals, trials), {}
-        for group, row in results.items():
-            if group in best and not row.loss < best[group].loss:
+        for group in {result.group for result in results}:
+            earlier = [best[group]] if group in best else []
+            row = _best_trial(earlier + [result for result in results if result.group == group])
+            if row in earlier:
                 continue
             best[group], threshold = row, thresholds[group]
             curvatures = [to_matrix(row.inliers) + b * to_matrix(row.outliers) for b in _BLENDS]
@@ -97,15 +107,17 @@ def huber_lines(points: DataFrame, group: str) -> DataFrame:
 
     def result(name: str) -> dict[str, object]:
         line, centre, spread, _ = starts[name]
-        fit = {"slope": line.slope, "intercept": line.intercept}
+        slope, intercept = line.slope, line.intercept
         if name in shifts:
             turn = shifts[name].tilt / spread
-            fit["slope"] += turn
-            fit["intercept"] += shifts[name].lift - turn * centre
-        threshold = None if line.slope is None else thresholds.get(name, 0.0)
-        return {group: name, "points": line.points, "plain_slope": line.slope} | {
-            "threshold": threshold,
-            **fit,
+            slope, intercept = slope + turn, intercept + shifts[name].lift - turn * centre
+        return {
+            group: name,
+            "points": line.points,
+            "plain_slope": line.slope,
+            "threshold": None if slope is None else thresholds.get(name, 0.0),
+            "slope": slope,
+            "intercept": intercept,
         }
 
     floats = "plain_slope double, threshold double, slope double, intercept double"

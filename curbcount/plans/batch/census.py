@@ -1,10 +1,10 @@
 """Cleaning census rows: the usable tracts of one county, described by eight shares."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from curbcount.functions.logic import all_of
+from curbcount.functions.logic import Condition, all_of
 from curbcount.functions.numeric import is_finite, stable_mean, whole_count
 from curbcount.functions.tract_codes import geo_id_tract
 from curbcount.operators.columns import cast_unless, check_columns
@@ -39,20 +39,20 @@ def with_shares(raw: DataFrame) -> DataFrame:
     return typed.withColumns({"tract_id": geo_id_tract("geo_id"), **shares})
 
 
-def denominator_checks() -> dict[str, Column]:
+def denominator_checks() -> dict[str, Condition]:
     """For each denominator, in alphabetical order, whether it is a number above 0."""
-    return {name: F.expr(f"{name} > 0 AND NOT isnan({name})") for name in DENOMINATORS}
+    return {name: f"{name} > 0 AND NOT isnan({name})" for name in DENOMINATORS}
 
 
-def share_checks() -> dict[str, Column]:
+def share_checks() -> dict[str, Condition]:
     """For each share, in alphabetical order, whether it lies from 0 to 1."""
-    return {name: F.expr(f"{name} >= 0 AND {name} <= 1") for name in sorted(SHARES)}
+    return {name: f"{name} >= 0 AND {name} <= 1" for name in sorted(SHARES)}
 
 
-def census_checks(county: str = COUNTY) -> dict[str, Column]:
+def census_checks(county: str = COUNTY) -> dict[str, Condition]:
     """The conditions on the result of ``with_shares``, in order, each named for its failure."""
     return {
-        "bad_geo_id": F.isnotnull("tract_id"),
+        "bad_geo_id": "tract_id IS NOT NULL",
         "other_county": F.startswith("tract_id", F.lit(county)),
         "denominator": all_of(denominator_checks().values()),
         "share": all_of(share_checks().values()),

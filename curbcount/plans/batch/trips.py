@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
-from curbcount.functions.logic import all_of
+from curbcount.functions.logic import Condition, all_of
 from curbcount.functions.numeric import positive_ratio
 from curbcount.functions.periods import in_year
 from curbcount.functions.tract_codes import is_tract_number, parse_tract_number, tract_code
@@ -74,14 +74,14 @@ def tract_of(raw: DataFrame, name: str) -> Column:
     return F.when(is_tract_number(number), tract_code(number))
 
 
-def rule_checks(typed: DataFrame, rules: TripRules = TripRules()) -> dict[str, Column]:
+def rule_checks(typed: DataFrame, rules: TripRules = TripRules()) -> dict[str, Condition]:
     """The conditions on the result of ``typed_trips``, by name and in order. Null is a failure."""
     speed = F.expr(SPEED_MPH)
     return {
-        "tracts": F.expr(f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"),
+        "tracts": f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL",
         "year": F.isnotnull(START) if rules.year is None else in_year(START, rules.year),
-        "positive": F.expr("trip_seconds > 0 AND trip_miles > 0"),
-        "money": F.expr("fare >= 0 AND tips >= 0 AND trip_total > 0 AND trip_total >= fare"),
+        "positive": "trip_seconds > 0 AND trip_miles > 0",
+        "money": "fare >= 0 AND tips >= 0 AND trip_total > 0 AND trip_total >= fare",
         "limits": all_of(F.col(name) < limit for name, limit in rules.ceilings.items()),
         "speed": (speed > rules.min_mph) & (speed < rules.max_mph),
         "tract_code": is_tract_number(tract_number(typed, PICKUP)),

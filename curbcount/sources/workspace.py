@@ -58,7 +58,8 @@ def stage(frame: DataFrame) -> DataFrame:
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame on the executors for a block. Parts that get lost are computed again.
 
-    The choice for a stream's batches, since it leaves no files behind.
+    The choice for stored frames that a loop reads many times, and for a stream's batches, since it
+    leaves no files behind.
     """
     try:
         yield frame.persist()
