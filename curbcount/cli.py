@@ -1,4 +1,4 @@
-"""The command line: the batch job, the load, and any query by name."""
+"""The command line: the batch job, the load, the dashboard refresh, and any query by name."""
 
 import argparse
 import inspect
@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 from curbcount.plans.batch.census import COUNTY
 from curbcount.plans.batch.layers import JobPaths, build_layers, summarise_layers
 from curbcount.plans.batch.trips import TripRules
+from curbcount.plans.dashboard.extract import refresh_extract
+from curbcount.plans.dashboard.states import write_dashboard
+from curbcount.plans.dashboard.workbook import table_sizes, write_views
 from curbcount.plans.handoff.loading import load, load_strict, publish, validate
 from curbcount.registry import all_queries
 from curbcount.session import build_session
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.csv_files import read_lines
+from curbcount.sources.dataset import Dataset
+from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder
 
 
@@ -44,12 +49,21 @@ def _load(options: argparse.Namespace) -> None:
     table = CatalogTable(options.table, options.location)
     delivery = validate(read_lines(_session(options), options.files))
     if options.skip_bad_files_to:
-        replace_folder(delivery.aborted, options.skip_bad_files_to)
+        replace_folder(delivery.aborted, join_path(options.skip_bad_files_to, "aborted_files"))
         load(delivery, table)
     else:
         load_strict(delivery, table)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Refresh the extract, the views and the saved states from the published table."""
+    data, output = Dataset(_session(options), options.data), options.output
+    extract = refresh_extract(options.table, data.boundaries(), join_path(output, "extract"))
+    saved = data.dashboard_states(), data.view_selections()
+    write_dashboard(extract.demand, extract.boundaries, *saved, join_path(output, "dashboard"))
+    table_sizes(write_views(extract.demand, extract.boundaries, join_path(output, "views"))).show()
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a query or job on a data folder."""
     query = all_queries()[options.name]
@@ -58,7 +72,9 @@ def _run(options: argparse.Namespace) -> None:
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise ValueError(f"{options.name} takes no --{unknown[0]}")
     result = query(_session(options), options.data, **given)
-    (replace_folder(result, options.save) if options.save else result).show()
+    if options.save:
+        result = replace_folder(result, join_path(options.save, options.name))
+    result.show()
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -72,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (_build, _publish, _load, _run, _list):
+    for action in (_build, _publish, _load, _dashboard, _run, _list):
         name = action.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=action.__doc__)
         commands[name].set_defaults(action=action)
@@ -91,14 +107,19 @@ def _parser() -> argparse.ArgumentParser:
     commands["load"].add_argument(
         "--skip-bad-files-to",
         metavar="FOLDER",
-        help="load the good files and name the bad ones here, instead of failing",
+        help="load the good files and list the bad ones under this folder, instead of failing",
     )
 
+    dashboard = commands["dashboard"]
+    dashboard.add_argument("--table", required=True, help="the published demand table")
+    dashboard.add_argument("--data", required=True, help="the folder with boundaries and states")
+    dashboard.add_argument("--output", required=True, help="the folder for what the charts read")
+
     run = commands["run"]
     run.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="where a job keeps what it writes")
-    run.add_argument("--save", help="also write the result here, as Parquet")
+    run.add_argument("--save", help="a folder in which to keep the result, under its name")
     run.add_argument("--seed", type=int, help="for samples, resamples and clusterings")
     run.add_argument("--year", type=int, help="for staging")
     return parser

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcount.concurrency import run_together
 from curbcount.operators.joins import union_all
 from curbcount.plans.batch.census import COUNTY, prepare_census
 from curbcount.plans.batch.demand import attach_census, monthly_demand
@@ -15,7 +14,7 @@ from curbcount.schemas import DEMAND, DEMAND_KEY
 from curbcount.sources.csv_files import write_single_csv
 from curbcount.sources.dataset import CENSUS, TRIPS, Dataset, table_path
 from curbcount.sources.files import join_path
-from curbcount.sources.parquet import replace_folder
+from curbcount.sources.parquet import replace_folder, replace_folders
 
 # The output folders, under the names that their readers expect.
 TRIP_LAYER = "taxi_cleaned"
@@ -71,24 +70,17 @@ def build_layers(
     """
     trips = prepare_trips(spark.read.parquet(paths.trips), rules)
     census = prepare_census(spark.read.parquet(paths.census), county)
-    trip_layer, census_layer = run_together(
-        spark,
-        [
-            lambda: replace_folder(trips, paths.layer(TRIP_LAYER)),
-            lambda: replace_folder(census, paths.layer(CENSUS_LAYER)),
-        ],
+    cleaned = {TRIP_LAYER: lambda: trips, CENSUS_LAYER: lambda: census}
+    layers = replace_folders(spark, cleaned, paths.output)
+
+    demand = attach_census(monthly_demand(layers[TRIP_LAYER]), layers[CENSUS_LAYER])
+    layers[DEMAND_LAYER] = replace_folder(demand, paths.layer(DEMAND_LAYER))
+
+    write_single_csv(layers[DEMAND_LAYER], paths.layer(CSV_LAYER), DEMAND_KEY)
+    layers[CSV_LAYER] = spark.read.csv(
+        paths.layer(CSV_LAYER), DEMAND, header=True, enforceSchema=False, mode="FAILFAST"
     )
-    demand = attach_census(monthly_demand(trip_layer), census_layer)
-    demand_layer = replace_folder(demand, paths.layer(DEMAND_LAYER))
-    write_single_csv(demand_layer, paths.layer(CSV_LAYER), DEMAND_KEY)
-    return {
-        TRIP_LAYER: trip_layer,
-        CENSUS_LAYER: census_layer,
-        DEMAND_LAYER: demand_layer,
-        CSV_LAYER: spark.read.csv(
-            paths.layer(CSV_LAYER), DEMAND, header=True, enforceSchema=False, mode="FAILFAST"
-        ),
-    }
+    return layers
 
 
 def summarise_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from curbcount.functions.logic import Condition, all_of
-from curbcount.functions.numeric import positive_ratio
+from curbcount.functions.numeric import is_finite, positive_ratio
 from curbcount.functions.periods import in_year
 from curbcount.functions.tract_codes import is_tract_number, parse_tract_number, tract_code
 from curbcount.operators.columns import cast_unless, check_columns
@@ -34,6 +34,7 @@ class TripRules:
     max_total: float = 500
     min_mph: float = 1
     max_mph: float = 80
+    finite_tips: bool = False  # Tips have no limit, so without this a NaN reaches the mean rate.
 
     @property
     def ceilings(self) -> dict[str, float]:
@@ -77,11 +78,12 @@ def tract_of(raw: DataFrame, name: str) -> Column:
 def rule_checks(typed: DataFrame, rules: TripRules = TripRules()) -> dict[str, Condition]:
     """The conditions on the result of ``typed_trips``, by name and in order. Null is a failure."""
     speed = F.expr(SPEED_MPH)
+    money = "fare >= 0 AND tips >= 0 AND trip_total > 0 AND trip_total >= fare"
     return {
         "tracts": f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL",
         "year": F.isnotnull(START) if rules.year is None else in_year(START, rules.year),
         "positive": "trip_seconds > 0 AND trip_miles > 0",
-        "money": "fare >= 0 AND tips >= 0 AND trip_total > 0 AND trip_total >= fare",
+        "money": all_of([money, is_finite("tips")]) if rules.finite_tips else money,
         "limits": all_of(F.col(name) < limit for name, limit in rules.ceilings.items()),
         "speed": (speed > rules.min_mph) & (speed < rules.max_mph),
         "tract_code": is_tract_number(tract_number(typed, PICKUP)),

@@ -40,11 +40,14 @@ def merge_corrections(corrections: DataFrame, table: VersionedTable) -> None:
     don't matter. Finding those reads five columns of the table, and only the months that lose or
     gain a row are then rewritten.
     """
-    stored = table.read().select("trip_id", F.struct("status", START, *PRECEDENCE).alias("old"))
+    winners = stage(winning_corrections(corrections))
+    # With a release small enough to broadcast, this filter spares the table its shuffle.
+    known = table.read().join(winners, "trip_id", "left_semi")
+    stored = known.select("trip_id", F.struct("status", START, *PRECEDENCE).alias("old"))
     old = F.col("old")
     is_newer = F.struct(*PRECEDENCE) > F.struct(*(old[name].alias(name) for name in PRECEDENCE))
     status = F.when(old["status"] != "added", "corrected").otherwise("added")
-    compared = winning_corrections(corrections).join(stored, "trip_id", "left")
+    compared = winners.join(stored, "trip_id", "left")
     changes = stage(compared.where(is_newer).withColumn("status", status))
 
     earlier_start = F.when(old.isNotNull(), old[START]).otherwise(F.col(START))

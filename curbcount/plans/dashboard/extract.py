@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from curbcount.concurrency import run_together
 from curbcount.functions.geometry import point_count
 from curbcount.operators.joins import union_all
 from curbcount.plans.dashboard.controls import Controls, month_range
-from curbcount.sources.files import join_path
-from curbcount.sources.parquet import replace_folder
+from curbcount.sources.parquet import replace_folders
+
+
+def _by_tract(rows: DataFrame, dataset: str, tract: str) -> GroupedData:
+    return rows.groupBy(F.lit(dataset).alias("dataset"), F.col(tract).alias("tract"))
 
 
 @dataclass(frozen=True)
@@ -22,18 +24,13 @@ class Extract:
 
     def inventory(self) -> DataFrame:
         """What the extract holds, per dataset and tract."""
-
-        def per_tract(dataset: str, tract: str):
-            keys = F.lit(dataset).alias("dataset"), F.col(tract).alias("tract")
-            return getattr(self, dataset).groupBy(*keys)
-
         rows = F.count("*").alias("row_count")
-        demand = per_tract("demand", "tract_id").agg(
+        demand = _by_tract(self.demand, "demand", "tract_id").agg(
             rows,
             F.count_if(F.isnull("month")).alias("undated_rows"),
             F.max("month").cast("int").alias("last_month"),
         )
-        boundaries = per_tract("boundaries", "geoid10").agg(
+        boundaries = _by_tract(self.boundaries, "boundaries", "geoid10").agg(
             rows, F.sum(point_count("geometry")).alias("point_count")
         )
         return union_all([demand, boundaries])
@@ -45,11 +42,5 @@ def refresh_extract(
     """Replace both datasets in full. Published rows whose month is out of range are left out."""
     spark = boundaries.sparkSession
     demand = month_range(spark.table(table_name), controls.bounds)
-    written = run_together(
-        spark,
-        [
-            lambda: replace_folder(demand, join_path(folder, "demand")),
-            lambda: replace_folder(boundaries, join_path(folder, "boundaries")),
-        ],
-    )
-    return Extract(*written)
+    datasets = {"demand": lambda: demand, "boundaries": lambda: boundaries}
+    return Extract(**replace_folders(spark, datasets, folder))

@@ -9,6 +9,7 @@ from curbcount.plans.dashboard.extract import refresh_extract
 from curbcount.plans.dashboard.marks import evaluate, view_marks
 from curbcount.plans.dashboard.shapes import area_map
 from curbcount.plans.dashboard.trend_lines import fit_trend_lines, view_trend_points
+from curbcount.plans.dashboard.workbook import table_sizes, write_views
 from curbcount.plans.handoff.loading import load, validate
 from curbcount.plans.handoff.queries import published_table
 from curbcount.sources.dataset import Dataset
@@ -99,6 +100,12 @@ def monthly_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_trend_lines(points, month=MONTHS)
 
 
+def refresh_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all nine views, their trend lines and boxes from one scan; return the tables' sizes."""
+    data, folder = Dataset(spark, data_dir), join_path(output or new_folder(spark), "views")
+    return table_sizes(write_views(_demand(data), data.boundaries(), folder))
+
+
 def tract_summary_by_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per tract under each saved setting of the month, income and no-car controls."""
     data = Dataset(spark, data_dir)

@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcount.concurrency import run_together
 from curbcount.functions.logic import all_of, fails
 from curbcount.functions.periods import MONTHS
 from curbcount.operators.joins import join_null_safe, union_all
@@ -28,8 +27,7 @@ from curbcount.plans.dashboard.marks import needed_measures, summarise, view_row
 from curbcount.plans.dashboard.measures import mergeable_measures, merged_measure
 from curbcount.plans.dashboard.trend_lines import fit_names, trend_points
 from curbcount.plans.dashboard.views import SHEETS, TREND_SHEETS, View
-from curbcount.sources.files import join_path
-from curbcount.sources.parquet import replace_folder
+from curbcount.sources.parquet import replace_folders
 from curbcount.sources.workspace import stage
 
 _STATE = ["state_id"]
@@ -174,12 +172,7 @@ def write_dashboard(
     tables = {sheet.name: partial(sheet.table, marks, boundaries, _STATE) for sheet in SHEETS}
     tables["trend_lines"] = partial(state_trend_lines, marks, states)
     tables["boxes"] = partial(state_boxes, marks)
-
-    def write(name: str) -> DataFrame:
-        return replace_folder(tables[name](), join_path(folder, name))
-
-    written = run_together(demand.sparkSession, [partial(write, name) for name in tables])
-    return dict(zip(tables, written))
+    return replace_folders(demand.sparkSession, tables, folder)
 
 
 def plotted_marks(tables: Mapping[str, DataFrame]) -> DataFrame:

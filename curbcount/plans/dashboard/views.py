@@ -195,6 +195,7 @@ DEMAND_MAP = TractMap(
 NO_CAR_MAP = TractMap(name="no_car_map", tract="geoid10", measures=("avg_no_car_share",))
 
 TREND_VIEWS = (INCOME, NO_CAR, TRANSIT, HOUSEHOLD, WALK)
+ALL_VIEWS = (*TREND_VIEWS, CAR_SHARE, NO_CAR_BOX, DEMAND_MAP, NO_CAR_MAP)
 
 # The views that are on the dashboard, where selecting marks on one filters the others.
 SHEETS = (INCOME, WALK, CAR_SHARE, NO_CAR_BOX, DEMAND_MAP)

@@ -1,9 +1,26 @@
 """Parquet folders."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbcount.concurrency import run_together
+from curbcount.sources.files import join_path
 
 
 def replace_folder(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with the frame as Snappy Parquet, and return what the folder now holds."""
     frame.write.parquet(path, mode="overwrite", compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def replace_folders(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], parent: str
+) -> dict[str, DataFrame]:
+    """Build independent tables side by side, each replacing the folder of its name."""
+
+    def write(name: str) -> DataFrame:
+        return replace_folder(tables[name](), join_path(parent, name))
+
+    return dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))

@@ -15,6 +15,9 @@ from curbcount.sources.files import is_file, join_path
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import cached
 
+# A backlog is worked off in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 256 * 2**30
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +32,7 @@ def arriving_files(
     path: str,
     schema: StructType,
     required: Iterable[str],
-    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Stream the Parquet files of a folder, or one file, under a declared schema.
 
@@ -41,11 +44,9 @@ def arriving_files(
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # That is, no file has arrived yet.
             raise
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):  # The source takes a pattern, but not a plain file.
         path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

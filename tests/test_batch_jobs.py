@@ -115,9 +115,9 @@ def test_the_command_line_publishes_and_runs_queries(spark, city, tmp_path, caps
     assert spark.table("command_line.demand").count() == 3
     main(["load", f"{city}/processed/{layers.CSV_LAYER}", "--table", "command_line.copy"])
     assert_same_rows(spark.table("command_line.copy"), spark.table("command_line.demand"))
-    main(["run", "trip_rule_funnel", "--data", city, "--save", str(tmp_path / "funnel")])
+    main(["run", "trip_rule_funnel", "--data", city, "--save", str(tmp_path)])
     assert "rows_dropped" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "funnel")).count() == 7
+    assert spark.read.parquet(str(tmp_path / "trip_rule_funnel")).count() == 7
 
 
 @pytest.mark.parametrize(

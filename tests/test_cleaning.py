@@ -116,6 +116,11 @@ def test_a_nan_tip_reaches_the_mean_and_each_census_row_gets_the_full_count(spar
     assert [(row.trip_count, math.isnan(row.avg_tip_rate)) for row in rows] == [(3, True)] * 2
 
 
+def test_tips_can_be_required_to_be_finite(spark):
+    trips = frame(spark, "taxi_trips", [trip(), trip(tips=NAN), trip(tips=INF)])
+    assert [row.tips for row in prepare_trips(trips, TripRules(finite_tips=True)).collect()] == [2]
+
+
 def test_counts_lose_their_fraction_and_stop_at_the_largest_bigint(spark, either_mode):
     raw = frame(spark, "census_tracts", [census_row(households=250.9, total_pop=INF)])
     row = prepare_census(raw).first()

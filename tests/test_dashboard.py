@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from curbcount.cli import main
 from curbcount.functions.numeric import bin_index, log_rate
 from curbcount.plans.batch.demand import demand_table
 from curbcount.plans.dashboard import queries, views
@@ -25,6 +26,19 @@ from tests.rows import (
 )
 from tests.support import assert_matches_sql, assert_same_rows
 
+# The plain SQL that restates each view.
+VIEW_SQL = {
+    "income": "income_vs_log_demand",
+    "no_car": "no_car_vs_log_demand",
+    "transit": "transit_vs_log_demand",
+    "household": "income_vs_household_demand",
+    "walk": "walk_vs_demand",
+    "car_share": "demand_by_car_share",
+    "no_car_box": "no_car_box_points",
+    "map": "demand_map",
+    "no_car_map": "no_car_map",
+}
+
 
 @pytest.fixture(scope="module")
 def demand(spark):
@@ -99,15 +113,21 @@ def test_the_dashboard_delivers_full_sheets_trend_lines_and_boxes(spark, awkward
     def written(name):
         return spark.read.parquet(str(tmp_path / "dashboard" / name))
 
-    single_views = {
-        "income": "income_vs_log_demand",
-        "walk": "walk_vs_demand",
-        "car_share": "demand_by_car_share",
-        "no_car_box": "no_car_box_points",
-        "map": "demand_map",
-    }
-    for sheet, view in single_views.items():
-        untouched_state = written(sheet).where("state_id = 1").drop("state_id")
-        assert_matches_sql(untouched_state, awkward_data, view)
+    for sheet in views.SHEETS:
+        untouched_state = written(sheet.name).where("state_id = 1").drop("state_id")
+        assert_matches_sql(untouched_state, awkward_data, VIEW_SQL[sheet.name])
     assert_matches_sql(written("trend_lines"), awkward_data, "dashboard_trend_lines")
     assert_matches_sql(written("boxes"), awkward_data, "dashboard_boxes")
+
+
+def test_the_published_table_gives_the_same_views_as_the_raw_tables(spark, awkward_data, tmp_path):
+    options = ["--table", "charts.demand", "--output", str(tmp_path)]
+    main(["publish", "--root", awkward_data, *options])
+    main(["dashboard", "--data", awkward_data, *options])
+    expected = {f"views/{view}": sql for view, sql in VIEW_SQL.items()} | {
+        "views/trend_lines": "view_trend_lines",
+        "views/boxes": "demand_box_by_no_car",
+        "dashboard/boxes": "dashboard_boxes",
+    }
+    for folder, sql in expected.items():
+        assert_matches_sql(spark.read.parquet(str(tmp_path / folder)), awkward_data, sql)

@@ -1,17 +1,21 @@
 """The strict CSV load. The corrupt lines are made up for these tests."""
 
 import math
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbcount.functions import csv_fields
 from curbcount.plans.handoff import queries
 from curbcount.plans.handoff.loading import LoadError, MergedDeliveries, load_strict, validate
 from curbcount.plans.handoff.validation import parse_lines
-from curbcount.schemas import DEMAND
+from curbcount.schemas import DEMAND, PUBLISHED_DEMAND
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.csv_files import only_data_file, read_lines
 from tests.rows import OTHER_TRACT, TRACT, csv_file, csv_line, deliver, frame
+from tests.support import assert_matches_sql
 
 READABLE = [
     ("tract_id", " 00000000007 ", "00000000007"),
@@ -62,6 +66,27 @@ def test_bad_lines_name_their_first_fault(spark):
     assert [(row.fault, row.bad_column) for row in rows] == [case[1:] for case in UNREADABLE]
 
 
+def test_randomly_damaged_lines_are_judged_as_plain_sql_does(spark, tmp_path):
+    draw = random.Random(5)
+    pieces = [*'0179.eE+- ",', "", '""', "99", "NaN", "NULL", "null", "Infinity", "1" * 40]
+
+    def damaged() -> str:
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 4)))
+        field = draw.choice(["{}", '"{}"', ' "{}" ']).format(text)
+        return csv_line(**{draw.choice([*DEMAND.names[:4], DEMAND.names[-1]]): field})
+
+    files = [csv_file(str(number), damaged()) for number in range(5000)]
+    data = deliver(tmp_path, handoff_lines=[line for file in files for line in file])
+    assert_matches_sql(queries.check_handoff_files(spark, data), data, "check_handoff_files")
+    assert_matches_sql(queries.load_demand_csv(spark, data), data, "load_demand_csv")
+
+
+def test_ordinary_lines_need_only_the_quick_check(spark):
+    file = csv_file("f", csv_line(month=' "12" ', car_share="1.25E-4", walk_share="NULL"))
+    quick = csv_fields.is_plainly_valid(F.col("line_text"), PUBLISHED_DEMAND)
+    assert [row.line_no for row in _lines(spark, file).where(quick).collect()] == [2]
+
+
 def test_a_bad_line_leaves_the_earlier_table_intact(spark, tmp_path):
     table = CatalogTable("strict_load.demand", str(tmp_path))
     report = load_strict(validate(_lines(spark, csv_file("a", *[csv_line()] * 12))), table)

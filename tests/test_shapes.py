@@ -1,11 +1,16 @@
-"""Points in polygons and touching shapes, on cases worked out by hand."""
+"""Points in polygons and touching shapes, against brute force and cases worked out by hand."""
+
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from curbcount.operators import adjacency
+from curbcount.operators import adjacency, joins
 from curbcount.plans.spatial.pickups import locate
-from tests.rows import NAN, OTHER_TRACT, TRACT, boundary, frame, ring, square, trip
+from curbcount.plans.spatial.queries import locate_pickups
+from tests.rows import NAN, OTHER_TRACT, TRACT, boundary, deliver, frame, ring, square, trip
+from tests.support import assert_matches_sql
 
 
 def test_holes_borders_overlaps_and_verdicts(spark, spread_out):
@@ -33,6 +38,23 @@ def test_holes_borders_overlaps_and_verdicts(spark, spread_out):
     assert [row[2:] for row in found.orderBy("trip_id").collect()] == [case[2] for case in cases]
 
 
+def test_jagged_shores_without_broadcasts(spark, spread_out, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    draw = random.Random(2)
+
+    def island(lon: float, lat: float, corners: int) -> list[dict]:
+        spokes = [(draw.uniform(0.3, 1.5), math.tau * n / corners) for n in range(corners)]
+        return ring(*((lon + r * math.cos(turn), lat + r * math.sin(turn)) for r, turn in spokes))
+
+    shapes = [boundary(str(n), [island(n % 3 * 2, n // 3 * 2, 3 + n**3)]) for n in range(9)]
+    trips = [
+        trip(n, pickup_longitude=draw.uniform(-2, 6), pickup_latitude=draw.uniform(-2, 6))
+        for n in range(3000)
+    ]
+    data = deliver(tmp_path, taxi_trips=trips, tract_boundaries=shapes)
+    assert_matches_sql(locate_pickups(spark, data), data, "locate_pickups")
+
+
 @pytest.mark.parametrize("crowd", [1, 2, 100])
 def test_neighbours_count_once_whichever_corners_are_crowded(spark, monkeypatch, crowd):
     monkeypatch.setattr(adjacency, "CROWD", crowd)

@@ -3,6 +3,7 @@
 import pytest
 
 from curbcount import schemas
+from curbcount.functions.periods import year_month
 from curbcount.plans.batch.census import prepare_census
 from curbcount.plans.batch.trips import REQUIRED_COLUMNS
 from curbcount.registry import all_queries
@@ -51,7 +52,7 @@ def test_a_running_job_takes_in_late_trips(spark, tmp_path):
     data = deliver(tmp_path, census_tracts=[census_row()])
     inbox = tmp_path / "taxi_trips.parquet"
     inbox.mkdir()
-    raw = arriving_files(spark, str(inbox), schemas.TRIPS, REQUIRED_COLUMNS, files_per_batch=1)
+    raw = arriving_files(spark, str(inbox), schemas.TRIPS, REQUIRED_COLUMNS, bytes_per_batch=1)
     output = StreamOutput(spark, str(tmp_path / "out"), interval="1 second")
     job = maintain_demand(raw, prepare_census(Dataset(spark, data).census()), output)
     try:
@@ -65,6 +66,22 @@ def test_a_running_job_takes_in_late_trips(spark, tmp_path):
     assert sorted(months) == [(3, 3, 3.0), (12, 1, 2.0)]
 
 
+def test_copies_count_once_within_a_batch_and_in_any_later_one(spark, tmp_path):
+    output = str(tmp_path / "out")
+    for rows in ([trip(1)] * 1000, [trip(1), trip(2)], [trip(1), trip(2)]):
+        days = queries.stream_daily_unique_trips(spark, deliver(tmp_path, taxi_trips=rows), output)
+    assert days.select("trip_count", "total_revenue").collect() == [(2, 24.0)]
+
+
+def test_a_table_that_is_ahead_of_its_stream_is_not_added_to(spark, tmp_path):
+    output = str(tmp_path / "out")
+    queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=[trip()]), output)
+    table = StreamOutput(spark, output).table("rolling_hours", year_month("window_start"))
+    table.replace_partitions(table.read(), table.partitions(), batch=7)
+    with pytest.raises(Exception, match="ahead of its stream"):
+        queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=[trip()]), output)
+
+
 def test_rejected_rows_are_quarantined_once(spark, tmp_path):
     output = str(tmp_path / "out")
     for rows in ([trip(1), trip(2, fare=-1.0)], [trip(3, **in_month(1, 1970))]):
