@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from curbcount.plans.batch.census import COUNTY
@@ -74,7 +75,7 @@ def _run(options: argparse.Namespace) -> None:
     result = query(_session(options), options.data, **given)
     if options.save:
         result = replace_folder(result, join_path(options.save, options.name))
-    result.show()
+    result.show(truncate=40)  # Wide enough for any number with its exponent.
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -133,5 +134,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("curbcount").setLevel(logging.INFO)
     try:
         options.action(options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -1,6 +1,6 @@
 """The fields of a CSV line, read strictly.
 
-Spark's own CSV reader forgives stray quotes, rounds fractions into whole-number columns and knows
+Spark's own CSV reader forgives stray quotes, takes fractions for whole-number columns and knows
 only one null token, so a load that must refuse such lines can't rely on it.
 """
 

@@ -4,31 +4,53 @@ import inspect
 import re
 from collections.abc import Callable
 from functools import cache
-from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-_PACKAGE = Path(__file__).parent
+from curbcount.plans.batch import queries as batch
+from curbcount.plans.corrections import queries as corrections
+from curbcount.plans.dashboard import queries as dashboard
+from curbcount.plans.estimates import queries as estimates
+from curbcount.plans.handoff import queries as handoff
+from curbcount.plans.models import queries as models
+from curbcount.plans.network import queries as network
+from curbcount.plans.quality import queries as quality
+from curbcount.plans.reports import queries as reports
+from curbcount.plans.spatial import queries as spatial
+from curbcount.streaming import queries as streaming
+
+_SUBJECTS = (
+    batch,
+    handoff,
+    dashboard,
+    quality,
+    corrections,
+    reports,
+    spatial,
+    network,
+    estimates,
+    models,
+    streaming,
+)
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``(spark, data_dir)`` in the packages' ``queries`` modules."""
-    found = {}
-    for path in sorted(_PACKAGE.rglob("queries.py")):
-        module = import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
-    return found
+    return {
+        name: function
+        for subject in _SUBJECTS
+        for name, function in inspect.getmembers(subject, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 @cache
 def sql_files() -> dict[str, Path]:
     """The packages' SQL files, each named for the result that it computes."""
-    return {path.stem: path for path in sorted(_PACKAGE.rglob("sql/*.sql"))}
+    return {path.stem: path for path in sorted(Path(__file__).parent.rglob("sql/*.sql"))}
 
 
 def plain_sql(name: str) -> str:

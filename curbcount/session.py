@@ -5,25 +5,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on these, except that zoned trip starts are read in the session's zone.
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the caller sets them.
+_SQL_DEFAULTS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Only trip starts that come with a zone depend on this.
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for a block."""
@@ -47,4 +54,7 @@ def build_session(
     builder = SparkSession.builder.appName("curbcount")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in not_yet_set(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from curbcount.operators.columns import literal_rows
 from curbcount.operators.joins import join_null_safe
-from curbcount.sources.files import create_text, join_path, read_text, visible_names
+from curbcount.sources.files import create_text, is_file, join_path, read_text, visible_names
 
 _PARTITION = "partition"
 
@@ -30,6 +30,10 @@ class _Version:
     batch: int = -1
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class VersionedTable:
     """The table at ``path``, for one writer at a time.
 
@@ -47,10 +51,11 @@ class VersionedTable:
         self.partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._versions = join_path(path, "versions")
         self._data = join_path(path, "data")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(visible_names(self.spark, self._versions))
+        return self.version() > 0
 
     def create(self, rows: DataFrame) -> None:
         """Create the table with these rows, unless it exists."""
@@ -63,8 +68,13 @@ class VersionedTable:
             self._commit(_Version(1, schema, {}))
 
     def version(self) -> int:
-        """A number that grows with each change."""
-        return self._current().number
+        """The number of changes so far, the table's creation included."""
+        # A stream leaves thousands of versions, so they are listed once and then followed.
+        if not self._last_seen and (names := visible_names(self.spark, self._versions)):
+            self._last_seen = int(names[-1].removesuffix(".json"))
+        while is_file(self.spark, join_path(self._versions, _file_name(self._last_seen + 1))):
+            self._last_seen += 1
+        return self._last_seen
 
     def last_batch(self) -> int:
         """The greatest ``batch`` that a change has named, or -1."""
@@ -139,12 +149,12 @@ class VersionedTable:
         }
 
     def _current(self) -> _Version:
-        names = visible_names(self.spark, self._versions)
-        if not names:
+        number = self.version()
+        if not number:
             raise FileNotFoundError(f"no table has been created at {self.path}")
-        saved = json.loads(read_text(self.spark, join_path(self._versions, names[-1])))
+        saved = json.loads(read_text(self.spark, join_path(self._versions, _file_name(number))))
         return _Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def _commit(self, version: _Version) -> None:
         saved = vars(version) | {"schema": version.schema.jsonValue()}
-        create_text(self.spark, self._versions, f"{version.number:012d}.json", json.dumps(saved))
+        create_text(self.spark, self._versions, _file_name(version.number), json.dumps(saved))

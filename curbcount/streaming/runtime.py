@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbcount.operators.columns import check_columns
-from curbcount.session import changed_settings, is_local
+from curbcount.session import changed_settings, is_local, not_yet_set
 from curbcount.sources.files import is_file, join_path
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import cached
@@ -55,8 +55,7 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
 
     For state that grows with the trips, which the default store would hold on the heap.
     """
-    unset = (name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None)
-    return changed_settings(spark, {name: _STATE_ON_DISK[name] for name in unset})
+    return changed_settings(spark, not_yet_set(spark, _STATE_ON_DISK))
 
 
 def _partition_limit(spark: SparkSession) -> dict[str, str]:

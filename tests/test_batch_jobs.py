@@ -124,11 +124,12 @@ def test_the_command_line_publishes_and_runs_queries(spark, city, tmp_path, caps
     "arguments, message",
     [
         (["build", "--trips", "a"], "no path for census, output"),
+        (["build", "--root", "/no/such/folder"], "Path does not exist"),
         (["publish", "--root", "a", "--table", "a; b"], "namespace.table"),
         (["run", "tract_flows", "--data", "a", "--seed", "1"], "takes no --seed"),
     ],
 )
-def test_the_command_line_explains_bad_settings(arguments, message, capsys):
+def test_the_command_line_explains_bad_settings(spark, arguments, message, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(arguments)
     assert message in capsys.readouterr().err
