@@ -1,6 +1,7 @@
 """Models of what single trips pay. Equal trips are counted first, so iterations read few rows."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +9,24 @@ from pyspark.sql import functions as F
 from curbcount.operators.columns import literal_rows
 from curbcount.operators.linear_models import absolute_loss, fit_linear_model, logistic_loss
 from curbcount.plans.batch.census import tract_profiles
+from curbcount.plans.batch.trips import START, TripRules
 from curbcount.sources.workspace import stage
 
-LAST_TRAINING_MONTH = 10
+FIRST_SCORED_DAY = date(TripRules.year, 11, 1)
 METER = ("trip_miles", "trip_seconds")
 TIP_FEATURES = ("trip_miles", "log_income", "no_car_share")
 
 _TIP_MODEL = "term string, coefficient double, log_loss double, trips bigint, tipped_trips bigint"
 
 
-def score_fares(accepted: DataFrame, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
-    """Each distinct trip of the later months with the fare that the earlier ones suggest.
+def score_fares(accepted: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """Each distinct trip from ``first_day`` on, with the fare that the earlier ones suggest.
 
     A meter charges for the start, the distance and the time. Those rates are fitted by least
     absolute error, so that the inflated fares being looked for don't raise what counts as usual.
     """
-    trips = accepted.select("trip_id", "tract_id", "month", "fare", *METER).distinct()
-    is_early = F.col("month") <= last_training_month
+    trips = accepted.select("trip_id", "tract_id", START, "fare", *METER).distinct()
+    is_early = F.col(START) < str(first_day)  # This reaches the scan, so each part reads its own.
     examples = stage(trips.where(is_early & (F.col("fare") > 0)).groupBy("fare", *METER).count())
     count, paid = examples.agg(F.sum("count"), F.expr("sum(fare * count)")).first()
     expected = F.lit(0.0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from curbcount.functions.numeric import is_finite
+from curbcount.functions.numeric import is_finite, sum_if
 from curbcount.operators.joins import with_aggregates
 from curbcount.operators.quantiles import box_stats, discrete_box_stats
 from curbcount.plans.batch.demand import trip_measures
@@ -33,20 +33,34 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 
 def tips_by_payment(accepted: DataFrame) -> DataFrame:
     """Each tract's tipping by payment type, ignoring the type's ASCII case and outer spaces."""
+    rated = (F.col("fare") > 0) & is_finite("tips")
+    totals = {
+        "trip_count": F.count("*"),
+        "rated_trips": F.count_if(rated),
+        "tipped_trips": F.count_if(rated & (F.col("tips") > 0)),
+        **{name: sum_if(rated, name) for name in ("tips", "fare", "tip_rate")},
+    }
     folded = F.translate(F.trim("payment_type"), string.ascii_uppercase, string.ascii_lowercase)
     payment = F.when(F.trim("payment_type") != "", folded).otherwise("unknown")
-    rated = (F.col("fare") > 0) & is_finite("tips")
-    tips, fare, rate = (F.when(rated, F.col(name)) for name in ("tips", "fare", "tip_rate"))
-    counts = {"rated_trips": F.count(tips), "tipped_trips": F.count_if(tips > 0)}
-    rates = {"avg_tip_rate": F.avg(rate), "pooled_tip_rate": F.sum(tips) / F.sum(fare)}
-    groups = accepted.groupBy("tract_id", payment.alias("payment")).agg(
-        *trip_measures("trip_count"),
-        *(aggregate.alias(name) for name, aggregate in (counts | rates).items()),
+    # Summing by spelling first folds the text once per group instead of once per trip.
+    groups = (
+        accepted.groupBy("tract_id", "payment_type")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .groupBy("tract_id", payment.alias("payment"))
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
     # The type is free text, so a tract's groups aren't bounded and don't go through a window.
     totalled = with_aggregates(checkpoint(groups), ["tract_id"], all_trips=F.sum("trip_count"))
-    share = "trip_count / all_trips AS tract_share"
-    return totalled.selectExpr("tract_id", "payment", "trip_count", *counts, share, *rates)
+    return totalled.selectExpr(
+        "tract_id",
+        "payment",
+        "trip_count",
+        "rated_trips",
+        "tipped_trips",
+        "trip_count / all_trips AS tract_share",
+        "try_divide(tip_rate, rated_trips) AS avg_tip_rate",
+        "try_divide(tips, fare) AS pooled_tip_rate",
+    )
 
 
 def duration_boxes(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
