@@ -40,7 +40,14 @@ def _each_step(low: str, high: str, size: str) -> Column:
     return F.explode(F.sequence(_step(low, size), _step(high, size)))
 
 
-def _edges(shapes: DataFrame, key: str) -> DataFrame:
+def _polygons(shapes: DataFrame, key: str) -> DataFrame:
+    """Each different polygon once, under the least key that has it, so no point meets copies."""
+    parts = shapes.selectExpr(f"{key} AS shape", "posexplode(geometry) AS (part, rings)")
+    first = F.min(F.struct(_POLYGON)).alias("first")
+    return parts.groupBy("rings").agg(first).select("first.*", "rings")
+
+
+def _edges(polygons: DataFrame) -> DataFrame:
     """The closed rings' edges that aren't level, from (x0, y0) in the south to (x1, y1).
 
     So a ring's direction doesn't matter, and neighbours agree to the last bit on their border.
@@ -50,8 +57,7 @@ def _edges(shapes: DataFrame, key: str) -> DataFrame:
     band_height = F.avg(_clamp("y1") - _clamp("y0")).over(polygon) * BAND_HEIGHT
     following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     return (
-        shapes.select(F.col(key).alias("shape"), F.posexplode("geometry").alias("part", "rings"))
-        .repartition(*_POLYGON)
+        polygons.repartition(*_POLYGON)
         .withColumn("ring", F.explode("rings"))
         .withColumn("ring", F.filter("ring", is_finite_point))
         .selectExpr(*_POLYGON, f"inline(arrays_zip(ring, {following})) AS (a, b)")
@@ -127,9 +133,10 @@ def join_containing(
 ) -> DataFrame:
     """The points, once with the ``key`` of each polygon of ``shapes.geometry`` that contains them.
 
-    Every point is kept and may have further rows with a null key, so aggregate the result by point.
+    Of identical polygons, only the least key is given. Every point is kept and may have further
+    rows with a null key, so aggregate the result by point.
     """
-    bands = stage(_bands(_edges(shapes, key)))
+    bands = stage(_bands(_edges(_polygons(shapes, key))))
     boxes = checkpoint(_boxes(bands))
     x, y = F.col(lon), F.col(lat)
 

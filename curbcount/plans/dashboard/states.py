@@ -51,13 +51,17 @@ def _state_bounds() -> dict[str, Column]:
     return {name: F.col(name) for name in Controls().bounds}
 
 
+def _in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each row once for every range of months that holds it."""
+    months = ranges.withColumn("month", F.explode(F.lit([*MONTHS, None])))
+    return join_null_safe(rows, month_range(months, _state_bounds()), ["month"])
+
+
 def _measure_by_state(
     rows: DataFrame, states: DataFrame, grain: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """For each complete state, the rows in its range of months, measured at a grain."""
-    periods = states.select(_PERIOD).distinct()
-    months = periods.withColumn("month", F.explode(F.lit([*MONTHS, None])))
-    in_period = join_null_safe(rows, month_range(months, _state_bounds()), ["month"])
+    in_period = _in_ranges(rows, states.select(_PERIOD).distinct())
     measured = in_period.groupBy(*_PERIOD, *grain).agg(*mergeable_measures(measures))
     return measured.join(states, _PERIOD)
 
@@ -131,8 +135,8 @@ def summary_by_selections(
 ) -> DataFrame:
     """Per state, the demand of each tract that passes all its selections. Ranges play no role."""
     shown = ["demand_rows", "trips", "avg_trips_per_capita"]
-    unmoved = complete_states(states.select(_STATE))
-    cells = _measure_by_state(view_rows(demand, boundaries), unmoved, _CELL, shown)
+    rows = _in_ranges(view_rows(demand, boundaries), complete_states(states.select(_STATE)))
+    cells = rows.groupBy(*_STATE, *_CELL).agg(*mergeable_measures(shown))
     passing = _with_selections(cells, selections).where(_passes_others(None))
     return passing.groupBy(*_STATE, "tract_id").agg(*map(merged_measure, shown))
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.functions.numeric import log_rate
@@ -40,7 +40,7 @@ def expected_trips(annual: DataFrame) -> DataFrame:
     """
     tracts = _described_tracts(annual)
 
-    def compared_with(expected) -> DataFrame:
+    def compared_with(expected: Column) -> DataFrame:
         # Kept above 0 even where the exponential underflows.
         floored = F.greatest(expected, F.lit(math.ulp(0.0))).alias("expected_trips")
         rows = tracts.select("tract_id", "trip_count", floored)

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Whatever a job uses more than once goes through ``checkpoint`` or ``stage``. The input is then read
-only once, every reader sees the same values, and losing an executor loses nothing.
+Whatever a job uses more than once goes through ``checkpoint`` or ``stage``, and is then called
+"stored". The input is read only once, every reader sees the same values, and losing an executor
+loses nothing.
 """
 
 import tempfile

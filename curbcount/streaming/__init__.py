@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored results current as files arrive.
 
-Trips may come months late, so no job has a watermark. State is bounded instead by the year that
-the cleaning keeps. Each job keeps its progress under its output folder: started again on the same
-folder, it carries on without losing or doubling a row.
+Trips may come months late, so no job has a watermark. State is one row per tract and month, or per
+day and outcome; only the search for copies has a row per trip of the year, and keeps them on disk.
+Each job keeps its progress under its output folder: started again on the same folder, it carries on
+without losing or doubling a row.
 """

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcount.operators import adjacency, joins
+from curbcount.operators.polygons import join_containing
 from curbcount.plans.spatial.pickups import locate
 from curbcount.plans.spatial.queries import locate_pickups
-from tests.rows import NAN, OTHER_TRACT, TRACT, boundary, deliver, frame, ring, square, trip
+from tests.rows import NAN, OTHER_TRACT, TRACT, boundary, deliver, frame, ring, square, trip, values
 from tests.support import assert_matches_sql
 
 
@@ -55,6 +56,15 @@ def test_jagged_shores_without_broadcasts(spark, spread_out, monkeypatch, tmp_pa
     assert_matches_sql(locate_pickups(spark, data), data, "locate_pickups")
 
 
+def test_a_point_meets_only_one_of_many_identical_polygons(spark):
+    copies = [boundary(f"{number:04d}", [square(0, 0)]) for number in range(2000, 0, -1)]
+    points = values(spark, "lon double, lat double", [(0.5, 0.5)])
+    shapes = frame(spark, "tract_boundaries", copies)
+    assert join_containing(points, "lon", "lat", shapes, "geoid10").collect() == [
+        (0.5, 0.5, "0001")
+    ]
+
+
 @pytest.mark.parametrize("crowd", [1, 2, 100])
 def test_neighbours_count_once_whichever_corners_are_crowded(spark, monkeypatch, crowd):
     monkeypatch.setattr(adjacency, "CROWD", crowd)
