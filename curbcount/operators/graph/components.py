@@ -10,10 +10,8 @@ from curbcount.sources.workspace import checkpoint
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked node, the one with the least draw among itself and its neighbours."""
-    ends = [
-        F.struct(uniform_draw(seed, end).alias("draw"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
+    draws = {end: uniform_draw(seed, end) if seed else F.lit(0.0) for end in ("source", "target")}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("node")) for end, draw in draws.items()]
     nodes = both_directions(links).groupBy(F.col("source").alias("node"))
     return nodes.agg(F.min(F.least(*ends))["node"].alias("leader"))
 
@@ -27,12 +25,13 @@ def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add ``component``, which is the same for two nodes exactly if a chain of links joins them.
 
     Each iteration merges every node into a neighbour and so shrinks the graph by a constant factor.
-    The number of iterations is logarithmic even for one long chain.
+    The number of iterations is logarithmic even for one long chain. Each order of the nodes serves
+    two iterations, which is enough for a star of any size, and the first order is the nodes' own.
     """
     nodes = nodes.withColumn("component", F.col(key))
-    links, seed = checkpoint(_simplify(links)), 0
+    links, iteration = checkpoint(_simplify(links)), 0
     while link_count := links.count():
-        leaders, seed = checkpoint(_leaders(links, seed)), seed + 1
+        leaders, iteration = checkpoint(_leaders(links, iteration // 2)), iteration + 1
         for end in ("source", "target"):
             links = join_nodes(links, end, leaders, 2 * link_count)
             links = links.drop(end).withColumnRenamed("leader", end)

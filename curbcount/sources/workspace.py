@@ -2,24 +2,30 @@
 
 Whatever a job uses more than once goes through ``checkpoint`` or ``stage``, and is then called
 "stored". The input is read only once, every reader sees the same values, and losing an executor
-loses nothing.
+loses nothing. Staged files last until the enclosing ``staging_scope`` ends.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.session import is_local
-from curbcount.sources.files import join_path
+from curbcount.session import is_local, on_one_machine
+from curbcount.sources.files import join_path, qualified_path, temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
+_IS_MOUNT = "spark.curbcount.checkpointDirIsMounted"
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a local session may leave it unset."""
+    """The folder for intermediate results. Only a local session may leave it unset.
+
+    On several machines, a ``file:`` folder is refused unless it is declared to be a network mount.
+    """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or checkpoints
@@ -27,14 +33,35 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="curbcount-")
+    reachable = on_one_machine(spark) or spark.conf.get(_IS_MOUNT, "false") == "true"
+    if not reachable and qualified_path(spark, folder).startswith("file:"):
+        raise RuntimeError(f"{folder} is local; if all machines mount it, set {_IS_MOUNT} to true")
     if checkpoints is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _staging_folder(spark: SparkSession) -> str:
+    return _scope.get() or join_path(shared_folder(spark), "curbcount")
+
+
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), "curbcount", uuid.uuid4().hex)
+    """An unused path in the shared folder, inside the current staging scope if there is one."""
+    return join_path(_staging_folder(spark), uuid.uuid4().hex)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the files that were staged in it.
+
+    Wrap a whole job in it, including the action that consumes the job's result.
+    """
+    with temporary_folder(spark, _staging_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -43,16 +70,40 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame now and keep it as Parquet.
 
     The choice for large results and for the sides of joins: readers skip the columns that they
     don't need, and Spark decides on a broadcast by the measured size instead of an estimate.
     """
-    spark = frame.sparkSession
+    return _write(frame, new_folder(frame.sparkSession))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that ``build`` returns, and remove whatever it staged on the way."""
     path = new_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with staging_scope(spark):
+        return _write(build(), path)
+
+
+def stage_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Stage the frame so that it can be grouped or joined by ``key`` without being shuffled.
+
+    Each task writes a file per bucket that it meets, so a task should hold only a few keys.
+    """
+    spark, name = frame.sparkSession, f"curbcount_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_folder(spark))
+    try:
+        return spark.table(name)
+    finally:  # Only the catalog can declare buckets. The resolved frame outlives the entry.
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
