@@ -113,12 +113,11 @@ def encode(
     def assemble(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         layout = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
         parts = (part.cast(layout) for part in unpack(answered["parcel"]))
-        known = pa.Table.from_batches(parts, layout)
-        parcels, ids = list(unpack(chunk["parcel"])), known["ids"].combine_chunks()
-        words, firsts = zip(*(split_words(rows["_text"], joinable) for rows in parcels))
-        entries, encoded = pc.index_in(pa.chunked_array(words), known["word"]), []
-        for rows, first in zip(parcels, firsts):
-            found, entries = ids.take(entries[: first[-1]].combine_chunks()), entries[first[-1] :]
+        known, encoded = pa.Table.from_batches(parts, layout), []
+        ids = known["ids"].combine_chunks()
+        for rows in unpack(chunk["parcel"]):
+            words, first = split_words(rows["_text"], joinable)
+            found = ids.take(pc.index_in(words, known["word"]))
             is_null = rows["_text"].is_null()
             joined = pa.ListArray.from_arrays(found.offsets.take(first), found.values, mask=is_null)
             encoded.append(rows.drop_columns("_text").append_column("piece_ids", joined))
