@@ -26,6 +26,7 @@ from curbcount.sources.workspace import stage_bucketed
 LONGEST_WORD_BYTES = 128
 
 _PARCEL_BYTES = 1 << 21
+_PARCELS_PER_TASK, _LEAST_TASKS = 2, 8
 _WORDS_AT_ONCE = 100_000
 # A word is segmented once per band of chunks, and one bit per chunk notes who asked for it.
 _BAND_BITS = 6
@@ -75,8 +76,11 @@ def _questions(chunks: DataFrame, joinable: np.ndarray) -> DataFrame:
 
     asked = chunks.groupBy("chunk").applyInArrow(distinct_words, "word string, chunk long")
     bit = F.expr(f"shiftleft(1L, int(chunk % {_BAND}))")
-    band = F.shiftright("chunk", _BAND_BITS).alias("band")
-    return asked.groupBy("word", band).agg(F.bit_or(bit).alias("askers"))
+    # A word turns into dozens of edges, so tasks sized by the words' own bytes would spill.
+    tasks = max(chunks.count() // _PARCELS_PER_TASK, _LEAST_TASKS)
+    banded = asked.withColumn("band", F.shiftright("chunk", _BAND_BITS))
+    words = banded.repartition(tasks, "word", "band").groupBy("word", "band")
+    return words.agg(F.bit_or(bit).alias("askers"))
 
 
 def _address_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
