@@ -1,11 +1,14 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) with joint moves.
 
-In a sweep, every node finds the neighbouring community that would raise modularity most. Were all
-to move at once, neighbours would just swap places, so a seeded draw holds some back. When little is
-left to gain, each community becomes one node and the same is done with that smaller graph.
+In a sweep, every node finds the move that would raise modularity most: to a neighbouring community
+or to an empty one. Were all to move at once, neighbours would just swap places, so a seeded draw
+holds some back. When no move gains, each community becomes one node and the same is done with that
+smaller graph, and then again with the original nodes. The search ends when neither gains.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +18,8 @@ from curbcount.operators.graph.nodes import both_directions, join_nodes
 from curbcount.operators.joins import with_aggregates
 from curbcount.sources.workspace import cached, checkpoint, stage
 
-MOVING_SHARE = 0.8  # Of the nodes that want to move; it shrinks after a sweep that did harm.
-MIN_GAIN = 0.03  # A level ends when all moves together promise less than this share of modularity.
-MAX_SWEEPS = 50
+MOVING_SHARE = 0.7  # Of the nodes that want to move; it halves after a sweep that did harm.
 
-_LEAST_MOVING_SHARE = 0.2
 _NOISE = 1e-12
 
 
@@ -27,11 +27,8 @@ _NOISE = 1e-12
 class _Split:
     nodes: DataFrame  # node, strength, community, and the community that suits it best: wish.
     modularity: float
-    promised_gain: float
-
-    @property
-    def is_settled(self) -> bool:
-        return self.promised_gain <= MIN_GAIN * max(self.modularity, 0) + _NOISE
+    keenest: object  # The node whose move gains most.
+    greatest_gain: float
 
 
 @dataclass(frozen=True)
@@ -48,9 +45,9 @@ class _Graph:
     def alone(self) -> DataFrame:
         """Every node in a community of its own."""
         nodes = self.links.groupBy(F.col("source").alias("node"))
-        return nodes.agg(F.sum("weight").alias("strength"), F.col("node").alias("community"))
+        return nodes.agg(F.sum("weight").alias("strength"), F.xxhash64("node").alias("community"))
 
-    def assess(self, nodes: DataFrame) -> _Split:
+    def assess(self, nodes: DataFrame, draw: int) -> _Split:
         """Measure a split, given as node, strength and community, and find each node's wish."""
         volume = (F.sum("strength") / self.total_weight).alias("volume")
         volumes = nodes.groupBy(F.col("community").alias("node")).agg(volume)
@@ -70,47 +67,38 @@ class _Graph:
             F.expr(f"max({pull}) FILTER (WHERE option != community) AS best"),
         )
         home_pull = f"inside - loop - strength * (volume - strength / {self.total_weight}D)"
+        empty = f"xxhash64(source, {draw}L)"  # A new name, for a community without any pull.
         # Staged, because size estimates would multiply from one checkpointed sweep to the next.
         assessed = stage(
             self.look_up(choices, "community", volumes, volume="volume").selectExpr(
                 "source AS node",
                 "strength",
                 "community",
-                f"greatest(best.pull - ({home_pull}), 0) AS gain",
-                "if(gain > 0, best.option, community) AS wish",
+                f"(greatest(best.pull, 0) - ({home_pull})) / {self.total_weight}D AS gain",
+                f"if(best.pull > 0, best.option, {empty}) AS elsewhere",
+                f"if(gain > {_NOISE}D, elsewhere, community) AS wish",
                 "inside - strength * volume AS surplus",
             )
         )
-        surplus, promised = assessed.selectExpr("sum(surplus)", "sum(gain)").first()
-        return _Split(assessed, surplus / self.total_weight, promised / self.total_weight)
+        surplus, best = assessed.selectExpr("sum(surplus)", "max(struct(gain, node))").first()
+        return _Split(assessed, surplus / self.total_weight, best.node, best.gain)
 
-    def follow_wishes(self, nodes: DataFrame) -> DataFrame:
-        """The first move of lone nodes, which saves several sweeps: each goes where its wish goes.
+    def settle(self, nodes: DataFrame, draws: Iterator[int]) -> _Split:
+        """Sweep until no node gains by moving. A harmful sweep is undone.
 
-        Of two nodes that wish for each other, the greater stays.
+        The keenest node always moves, and after enough harmful sweeps it moves alone, which can't
+        do harm. So modularity keeps rising and the loop ends without a limit.
         """
-        paths = self.look_up(nodes, "wish", nodes, second="wish")
-        paths = self.look_up(paths, "second", nodes, third="wish")
-        community = "if(third = wish, greatest(wish, second), second) AS community"
-        return paths.selectExpr("node", "strength", community)
-
-    def improve(self, split: _Split, seed: int) -> _Split:
-        """Sweep, from lone nodes, until little is left to gain. A harmful sweep is undone."""
-        share = MOVING_SHARE
-        for sweep in range(MAX_SWEEPS):
-            if split.is_settled:
-                break
-            if sweep == 0:
-                proposal = self.follow_wishes(split.nodes)
-            else:
-                moves = uniform_draw(seed, F.lit(sweep), "node") < share
-                community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
-                proposal = split.nodes.withColumn("community", community)
-            moved = self.assess(proposal)
-            if moved.modularity > split.modularity + _NOISE:
-                split = moved
+        split, share = self.assess(nodes, next(draws)), MOVING_SHARE
+        while split.greatest_gain > _NOISE:
+            moves = (uniform_draw(next(draws), "node") < share) | (F.col("node") == split.keenest)
+            community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
+            moved = self.assess(split.nodes.withColumn("community", community), next(draws))
+            # Alone, the keenest node would add twice its gain, so a smaller rise is a loss too.
+            if moved.modularity > split.modularity + split.greatest_gain:
+                split, share = moved, min(2 * share, MOVING_SHARE)
             else:
-                share = max(share * MOVING_SHARE, _LEAST_MOVING_SHARE)
+                share /= 2
         return split
 
     def merged(self, nodes: DataFrame) -> "_Graph":
@@ -129,21 +117,19 @@ def find_communities(links: DataFrame, seed: int = 0) -> DataFrame:
     """
     links = stage(both_directions(links.where("source != target")))
     graph = _Graph(links, *links.agg(F.count_distinct("source"), F.sum("weight")).first())
-    members = nodes = checkpoint(graph.alone())
-    modularity = 0.0
-    while graph.node_count:
-        with cached(graph.links):
-            start = graph.assess(nodes)
-            split = graph.improve(start, seed)
-        modularity = split.modularity
-        if split is start:
-            break
-        members = graph.look_up(members, "community", split.nodes, wider="community")
-        members = members.selectExpr("node", "strength", "wider AS community")
-        graph = graph.merged(split.nodes)
-        nodes = graph.alone()
-
-    named = with_aggregates(checkpoint(members), ["community"], name=F.min("node"))
+    members, modularity, draws = checkpoint(graph.alone()), 0.0, count(seed << 32)
+    with cached(graph.links):
+        while graph.node_count:
+            split = graph.settle(members, draws)
+            members, modularity = split.nodes, split.modularity
+            coarse = graph.merged(members)
+            joined = coarse.settle(coarse.alone(), draws)
+            if joined.modularity <= modularity + _NOISE:
+                break
+            members = graph.look_up(members, "community", joined.nodes, wider="community")
+            members = members.selectExpr("node", "strength", "wider AS community")
+
+    named = with_aggregates(members, ["community"], name=F.min("node"))
     return named.select(
         "node", "strength", F.col("name").alias("community"), F.lit(modularity).alias("modularity")
     )

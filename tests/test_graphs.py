@@ -1,5 +1,7 @@
 """The graph algorithms, against direct solutions and on shapes that are hard for them."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -94,6 +96,22 @@ def test_communities_of_plain_shapes_ignore_the_order_of_rows(spark):
         assert "".join(row.community for row in found) == "aaadddxx"
 
 
+@pytest.mark.parametrize("spokes, between, by_hub", [(10, 7, 0.2407), (100, 50, 0.3)])
+def test_two_hubs_stay_apart(spark, spokes, between, by_hub):
+    links = [("a", "b", between), *((h, f"{h}{n}", 1) for h in "ab" for n in range(spokes))]
+    assert find_communities(values(spark, LINKS, links)).first().modularity >= by_hub - 1e-9
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_random_graphs_come_near_the_optimum(spark, seed):
+    drawn = np.random.default_rng(seed).integers([0, 0, 1], [7, 7, 9], (11, 3)).tolist()
+    links = [(str(a), str(b), weight) for a, b, weight in drawn if a != b]
+    terms = _modularity_terms(_matrix(links)[1])
+    splits = product(*(range(node + 1) for node in range(len(terms))))
+    best = max(_modularity(terms, labels) for labels in splits)
+    assert find_communities(values(spark, LINKS, links)).first().modularity >= 0.75 * best - 1e-9
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = [(node, node + 1) for node in range(999) if node != 700]
     links = values(spark, "source int, target int", [*chain, (5, 5), (1, 0)])
