@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.geometry import is_finite_point, vertices
 from curbcount.operators.joins import union_all
-from curbcount.sources.workspace import checkpoint
+from curbcount.sources.workspace import stage
 
-# A map has three or four shapes at a corner. More than this are copies or share a placeholder.
-CROWD = 8
+# The shapes that look for neighbours at one corner are spread over tasks in lots of this many.
+_LOT = 1000
 
 _CORNER = ["lon", "lat"]
 
@@ -34,42 +34,52 @@ def spanning_links(shapes: DataFrame, key: str) -> DataFrame:
     return shared_corners(shapes, key).selectExpr("node AS source", "least_node AS target")
 
 
-def _meeting(corners: DataFrame, member: str) -> DataFrame:
-    """The pairs of ``member`` and ``other_<member>`` that share one of these corners."""
-    others = corners.select(*_CORNER, F.col(member).alias(f"other_{member}"))
-    return corners.join(others, _CORNER).select(member, f"other_{member}").distinct()
+def _further_neighbours(corners: DataFrame) -> DataFrame:
+    """The pairs of ``cohort`` and ``other`` that touch, but not at the cohort's ``main`` corner."""
+    asking = corners.where("corner != main")
+    others = corners.selectExpr("corner", "main AS other_main", "cohort AS other", "lots")
+    # Cohorts with the same main corner are passed over together, and never paired.
+    strangers = (
+        asking.select("corner", "main")
+        .distinct()
+        .join(others.select("corner", "other_main").distinct(), "corner")
+        .where("main != other_main")
+    )
+    in_every_lot = others.withColumn("lot", F.expr("explode(sequence(0, lots - 1))"))
+    pairs = (
+        asking.join(strangers, ["corner", "main"])
+        .withColumn("lot", F.pmod(F.xxhash64("cohort"), "lots"))
+        .join(in_every_lot, ["corner", "other_main", "lot"])
+        .select("cohort", "main", "other")
+    )
+    at_main = corners.selectExpr("corner AS main", "cohort AS other")
+    return pairs.distinct().join(at_main, ["main", "other"], "left_anti")
 
 
 def neighbour_sums(shapes: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
     """For each shape that touches others, the sum of each amount over them, each counted once.
 
-    Ordinary corners give a few pairs each. Crowded corners would give too many, so shapes with the
-    same crowded corners form a cohort, and cohorts exchange their totals instead. The result is
-    exact either way. ``shapes`` is read several times, so it should be stored.
+    Shapes with the same shared corners form a cohort. A cohort takes everything at its most crowded
+    corner as one total, and is paired only with the neighbours that aren't there. So copies of a
+    shape, or a placeholder point in all of them, cost no pairs. ``shapes`` should be stored.
     """
-    corners = checkpoint(shared_corners(shapes, key))
-    values = shapes.select(F.col(key).alias("node"), *amounts)
+    entry = F.struct("sharing", F.struct(*_CORNER).alias("corner"))
+    listed = shared_corners(shapes, key).groupBy("node").agg(F.collect_list(entry).alias("own"))
+    members = stage(
+        listed.withColumn("own", F.sort_array("own", asc=False))
+        .withColumn("cohort", F.sha2(F.to_json("own"), 256))
+        .join(shapes.select(F.col(key).alias("node"), *amounts), "node")
+    )
     sums = [F.sum(name).alias(name) for name in amounts]
-    pairs = _meeting(corners.where(F.col("sharing") <= CROWD), "node").where("node != other_node")
-    parts = []
-
-    crowded = corners.where(F.col("sharing") > CROWD)
-    if not crowded.isEmpty():
-        own_corners = F.to_json(F.sort_array(F.collect_list(F.struct(*_CORNER))))
-        cohorts = checkpoint(crowded.groupBy("node").agg(F.sha2(own_corners, 256).alias("cohort")))
-        cohort_corners = crowded.join(cohorts, "node").select(*_CORNER, "cohort").distinct()
-        touching = checkpoint(_meeting(cohort_corners, "cohort"))
-        members = cohorts.join(values, "node")
-        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(*sums)
-        nearby = touching.join(totals, "other_cohort").groupBy("cohort").agg(*sums)
-        # A cohort touches itself, so each member takes its own amounts out again.
-        parts.append(cohorts.join(nearby, "cohort"))
-        parts.append(members.withColumns({name: -F.col(name) for name in amounts}))
-        pairs = (
-            pairs.join(cohorts, "node", "left")
-            .join(cohorts.toDF("other_node", "other_cohort"), "other_node", "left")
-            .join(touching, ["cohort", "other_cohort"], "left_anti")
-        )
-
-    parts.append(pairs.join(values.withColumnRenamed("node", "other_node"), "other_node"))
-    return union_all(parts).groupBy(F.col("node").alias(key)).agg(*sums)
+    cohorts = stage(members.groupBy("cohort").agg(F.first("own").alias("own"), *sums))
+    corners = cohorts.selectExpr("cohort", "own[0].corner AS main", "inline(own)", *amounts)
+    corners = corners.withColumn("lots", F.ceil(F.col("sharing") / _LOT))
+
+    totals = corners.groupBy("corner").agg(*sums)
+    at_main = cohorts.selectExpr("cohort", "own[0].corner AS corner").join(totals, "corner")
+    of_others = cohorts.selectExpr("cohort AS other", *amounts)
+    further = _further_neighbours(corners).join(of_others, "other")
+    around = union_all([at_main, further]).groupBy("cohort").agg(F.struct(*sums).alias("around"))
+    # A shape is part of its main corner's total, so it takes its own amounts out again.
+    without_own = (f"around.{name} - {name} AS {name}" for name in amounts)
+    return members.join(around, "cohort").selectExpr(f"node AS {key}", *without_own)

@@ -1,28 +1,31 @@
 """Finding the polygons that contain points, with two equi-joins.
 
-The first, on the cells of a grid, gives each point the polygons whose bounding box holds it. The
-few polygons that are far larger than the typical one go to coarser grids, which bounds the number
-of cells that any polygon covers.
+The first, on the cells of a grid, gives each point its candidates. In each row of the grid a
+polygon covers only the stretch between its edges there, so a stray vertex adds a thin trail of
+cells and not a huge box. The grid's lines follow the polygons' density, and its outermost cells
+have no end.
 
 A point lies in a polygon if a ray to the east crosses an odd number of its edges. So each polygon
 is cut into bands of latitude, and the second join gives a point only the edges in its band. A long
 shore line then costs a point no more than a square does.
 """
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcount.functions import ColumnOrName
 from curbcount.functions.geometry import is_finite_point
-from curbcount.functions.numeric import clamp, is_finite
+from curbcount.functions.numeric import clamp
 from curbcount.operators.joins import broadcast_if_few
-from curbcount.sources.workspace import checkpoint, stage
+from curbcount.sources.workspace import stage
 
-CELLS_PER_SIDE = 1  # Across the median polygon.
-MAX_CELLS_PER_SIDE = 32  # Across any polygon; also the step from one grid to the next coarser.
+ROWS_PER_POLYGON, COLUMNS_PER_POLYGON = 4, 1  # Across a typical one.
 BAND_HEIGHT = 2  # In the mean heights of a polygon's edges, so most edges lie in one or two bands.
 
-# Cell and band numbers stay within a bigint. Coordinates beyond the limit share the outermost ones.
+# Band numbers stay within a bigint. Coordinates beyond the limit share the outermost ones.
 _MIN_SIZE, _MAX_COORDINATE = 1e-6, 1e12
 
 _POLYGON = ["shape", "part"]
@@ -74,51 +77,76 @@ def _edges(polygons: DataFrame) -> DataFrame:
 
 
 def _bands(edges: DataFrame) -> DataFrame:
-    """Each polygon's bands, with the edges that reach into them and how far those extend."""
+    """Each polygon's bands, with the edges that reach into them."""
     banded = edges.withColumn("band", _each_step("y0", "y1", "band_height"))
     return banded.groupBy(*_POLYGON, "band_height", "band").agg(
         F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("edges"),
         F.count("*").alias("entries"),
-        F.min(F.least("x0", "x1")).alias("west"),
-        F.max(F.greatest("x0", "x1")).alias("east"),
-        F.min("y0").alias("south"),
-        F.max("y1").alias("north"),
     )
 
 
-def _boxes(bands: DataFrame) -> DataFrame:
-    """Each polygon's bounding box, with the box's longer side as its ``extent``."""
-    boxes = bands.groupBy(*_POLYGON, "band_height").agg(
-        *(F.min(side).alias(side) for side in ("west", "south")),
-        *(F.max(side).alias(side) for side in ("east", "north")),
+def _grid_lines(edges: DataFrame) -> tuple[list[float], list[float]]:
+    """The longitudes and latitudes at which the columns and rows begin."""
+    middles = (F.percentile_approx(_clamp(axis), 0.5, 10).alias(axis) for axis in ("x0", "y0"))
+    places = stage(edges.groupBy(_POLYGON).agg(*middles))
+    side = math.isqrt(places.count()) + 1
+    quantiles = places.approxQuantile(["x0", "y0"], [n / side for n in range(side + 1)], 0.1 / side)
+
+    def subdivided(lines: list[float], parts: int) -> list[float]:
+        inner = {a + (b - a) * n / parts for a, b in pairwise(lines) for n in range(parts + 1)}
+        return [-math.inf, *sorted(inner)]
+
+    return subdivided(quantiles[0], COLUMNS_PER_POLYGON), subdivided(quantiles[1], ROWS_PER_POLYGON)
+
+
+def _constant(lines: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, lines))), ",").cast("array<double>")
+
+
+def _with_slot(rows: DataFrame, name: str, value: Column, lines: list[float]) -> DataFrame:
+    """Add the number of the last line at or below the value, by binary search. Null gives 0."""
+    rows, slot, constant = rows.withColumn(name, F.lit(0)), F.col(name), _constant(lines)
+    for power in reversed(range(len(lines).bit_length())):
+        further = slot + 2**power
+        is_reached = F.get(constant, further) <= value
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(slot))
+    return rows
+
+
+def _cells(edges: DataFrame, lons: list[float], lats: list[float]) -> DataFrame:
+    """The cells of each polygon, with the box that its edges span within the cell's row."""
+    for end in ("y0", "y1"):
+        edges = _with_slot(edges, f"{end}_row", F.col(end), lats)
+    row, lines = F.col("cell_row"), _constant(lats)
+    clipped = edges.withColumn("cell_row", F.explode(F.sequence("y0_row", "y1_row"))).withColumns(
+        {"low": F.greatest("y0", F.get(lines, row)), "high": F.least("y1", F.get(lines, row + 1))}
     )
-    width, height = _clamp("east") - _clamp("west"), _clamp("north") - _clamp("south")
-    return boxes.withColumn("extent", F.greatest(width, height))
-
-
-def _join_boxes(points: DataFrame, x: Column, y: Column, boxes: DataFrame) -> DataFrame:
-    """Left-join each point, once per grid, to the boxes that hold it."""
-    typical = boxes.agg(F.percentile_approx("extent", 0.5, 100)).first()[0] or 0.0
-    finest = max(typical / CELLS_PER_SIDE, _MIN_SIZE)
-    span = F.greatest(F.col("extent") / finest, F.lit(MAX_CELLS_PER_SIDE))
-    level = F.ceil(F.log(float(MAX_CELLS_PER_SIDE), span)) - 1
-    cells = stage(
-        boxes.withColumn("cell_size", F.pow(F.lit(MAX_CELLS_PER_SIDE), level) * finest)
-        .withColumn("cell_row", _each_step("south", "north", "cell_size"))
-        .withColumn("cell_column", _each_step("west", "east", "cell_size"))
+    ends = [F.expr(f"x0 + (x1 - x0) * ({y} - y0) / (y1 - y0)") for y in ("low", "high")]
+    boxes = clipped.groupBy(*_POLYGON, "band_height", "cell_row").agg(
+        F.min(F.least(*(F.nanvl(x, F.lit(-math.inf)) for x in ends))).alias("west"),
+        F.max(F.greatest(*(F.nanvl(x, F.lit(math.inf)) for x in ends))).alias("east"),
+        F.min("low").alias("south"),
+        F.max("high").alias("north"),
     )
-    # Each grid is 32 times coarser than the last, so there are at most a dozen.
-    grids = dict(cells.groupBy("cell_size").count().collect())
-    sizes = F.when(is_finite(x) & is_finite(y), F.lit(sorted(grids)).cast("array<double>"))
+    for side in ("west", "east"):
+        boxes = _with_slot(boxes, f"{side}_column", F.col(side), lons)
+    return boxes.withColumn("cell_column", F.explode(F.sequence("west_column", "east_column")))
+
+
+def _candidates(
+    points: DataFrame, x: Column, y: Column, edges: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The points with each polygon that may hold them, and the points that have none."""
+    lons, lats = _grid_lines(edges)
+    cells = stage(_cells(edges, lons, lats))
+    cells = broadcast_if_few(cells, cells.count())
+    probes = _with_slot(_with_slot(points, "_column", x, lons), "_row", y, lats)
     holds = (
-        (F.col("cell_size") == F.col("grid"))
-        & (F.col("cell_row") == _step(y, "grid"))
-        & (F.col("cell_column") == _step(x, "grid"))
+        F.expr("cell_row = _row AND cell_column = _column")
         & x.between(F.col("west"), F.col("east"))
         & y.between(F.col("south"), F.col("north"))
     )
-    probes = points.withColumn("grid", F.explode_outer(sizes))
-    return probes.join(broadcast_if_few(cells, sum(grids.values())), holds, "left")
+    return probes.join(cells, holds), probes.join(cells, holds, "left_anti")
 
 
 def _join_bands(candidates: DataFrame, y: Column, bands: DataFrame) -> DataFrame:
@@ -136,8 +164,7 @@ def join_containing(
     Of identical polygons, only the least key is given. Every point is kept and may have further
     rows with a null key, so aggregate the result by point.
     """
-    bands = stage(_bands(_edges(_polygons(shapes, key))))
-    boxes = checkpoint(_boxes(bands))
+    edges = stage(_edges(_polygons(shapes, key)))
     x, y = F.col(lon), F.col(lat)
 
     def is_crossed(edge: Column) -> Column:
@@ -145,5 +172,7 @@ def join_containing(
         return (y0 <= y) & (y < y1) & (x < x0 + (x1 - x0) * (y - y0) / (y1 - y0))
 
     inside = F.array_size(F.filter("edges", is_crossed)) % 2 == 1
-    candidates = _join_bands(_join_boxes(points, x, y, boxes), y, bands)
-    return candidates.select(*points.columns, F.when(inside, F.col("shape")).alias(key))
+    candidates, unplaced = _candidates(points, x, y, edges)
+    tested = _join_bands(candidates, y, stage(_bands(edges)))
+    tested = tested.select(*points.columns, F.when(inside, F.col("shape")).alias(key))
+    return tested.unionByName(unplaced.select(points.columns), allowMissingColumns=True)

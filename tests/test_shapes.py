@@ -3,7 +3,6 @@
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from curbcount.operators import adjacency, joins
@@ -11,7 +10,7 @@ from curbcount.operators.polygons import join_containing
 from curbcount.plans.spatial.pickups import locate
 from curbcount.plans.spatial.queries import locate_pickups
 from tests.rows import NAN, OTHER_TRACT, TRACT, boundary, deliver, frame, ring, square, trip, values
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def test_holes_borders_overlaps_and_verdicts(spark, spread_out):
@@ -65,9 +64,7 @@ def test_a_point_meets_only_one_of_many_identical_polygons(spark):
     ]
 
 
-@pytest.mark.parametrize("crowd", [1, 2, 100])
-def test_neighbours_count_once_whichever_corners_are_crowded(spark, monkeypatch, crowd):
-    monkeypatch.setattr(adjacency, "CROWD", crowd)
+def test_neighbours_on_a_grid_count_once(spark):
     grid = [boundary(f"{x}{y}", [square(x, y)]) for x in range(3) for y in range(3)]
     shapes = frame(spark, "tract_boundaries", [*grid, boundary("apart", [square(9, 9)])])
     counts = adjacency.neighbour_sums(shapes.withColumn("one", F.lit(1)), "geoid10", ["one"])
@@ -80,3 +77,39 @@ def test_a_corner_that_thousands_share_needs_no_pairs(spark):
     shapes = frame(spark, "tract_boundaries", strip).withColumn("one", F.lit(1))
     counts = adjacency.neighbour_sums(shapes, "geoid10", ["one"])
     assert counts.groupBy("one").count().collect() == [(size - 1, size)]
+
+
+def test_copies_and_a_placeholder_need_pairs_in_proportion_to_the_shapes(spark, monkeypatch):
+    pair_counts, further_neighbours = [], adjacency._further_neighbours
+
+    def counting(corners):
+        pair_counts.append(further_neighbours(corners).count())
+        return further_neighbours(corners)
+
+    monkeypatch.setattr(adjacency, "_further_neighbours", counting)
+    for side in (8, 16):
+        cells = [(x, y, copy) for x in range(1, side) for y in range(1, side) for copy in range(3)]
+        rings = {str(c): square(*c[:2]) + ring((0, 0)) * (sum(c) % 7 > 0) for c in cells}
+        points = {name: {tuple(p.values()) for p in own} for name, own in rings.items()}
+        shapes = frame(spark, "tract_boundaries", [boundary(n, [own]) for n, own in rings.items()])
+        assert_same_rows(
+            adjacency.neighbour_sums(shapes.withColumn("one", F.lit(1)), "geoid10", ["one"]),
+            [(n, sum(bool(own & p) for p in points.values()) - 1) for n, own in points.items()],
+        )
+    assert 0 < pair_counts[1] < 6 * pair_counts[0]
+
+
+def test_stray_vertices_leave_few_candidates_and_exact_results(spark, tmp_path):
+    draw, shapes = random.Random(3), []
+    for number in range(400):
+        outline = square(-8000 + number % 20, 4000 + number // 20)
+        if number % 11 == 0:
+            outline.insert(2, {"lon": 0.0, "lat": 0.0})
+        shapes.append(boundary(f"{number:03d}", [outline]))
+    places = [(draw.uniform(-8000, -7980), draw.uniform(4000, 4020)) for _ in range(1000)]
+    points = values(spark, "lon double, lat double", places)
+    tested = join_containing(points, "lon", "lat", frame(spark, "tract_boundaries", shapes), "geoid10")
+    assert tested.count() < 3 * len(places)
+    trips = [trip(n, pickup_longitude=x, pickup_latitude=y) for n, (x, y) in enumerate(places)]
+    data = deliver(tmp_path, taxi_trips=trips, tract_boundaries=shapes)
+    assert_matches_sql(locate_pickups(spark, data), data, "locate_pickups")
