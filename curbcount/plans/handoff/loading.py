@@ -25,7 +25,7 @@ PREVIEW_ROWS = 10
 
 
 class LoadError(ValueError):
-    """A load was refused, or didn't leave what it should have."""
+    """A load was refused."""
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,8 @@ def load(delivery: Delivery, table: CatalogTable) -> LoadReport:
     expected, aborted = delivery.verdicts.selectExpr(
         "coalesce(sum(data_lines) FILTER (WHERE loadable), 0)", "count_if(NOT loadable)"
     ).first()
-    loaded = table.replace(delivery.rows.drop(*LINE_KEY), PUBLISHED_DEMAND)
-    report = LoadReport(table.name, loaded.count(), aborted, loaded.take(PREVIEW_ROWS))
-    if report.row_count != expected:
-        raise LoadError(f"{table.name} has {report.row_count} rows, but its files have {expected}")
+    loaded = table.replace(delivery.rows.drop(*LINE_KEY), PUBLISHED_DEMAND, expected)
+    report = LoadReport(table.name, expected, aborted, loaded.take(PREVIEW_ROWS))
     logger.info("%s has %d rows; %d files were aborted", table.name, report.row_count, aborted)
     for row in report.preview:
         logger.info("%s", row)

@@ -16,7 +16,8 @@ _QUALIFIED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)+", re.ASCII)
 class CatalogTable:
     """A Parquet table called ``namespace.table``.
 
-    Its files lie in a folder of its name, under ``location`` or else under its namespace's folder.
+    Each version's files lie in a folder of their own, under ``location`` or else under the
+    namespace's folder. Earlier versions stay there for their readers, until a retention job runs.
     """
 
     name: str
@@ -36,12 +37,32 @@ class CatalogTable:
         """The table's rows, looked up by name."""
         return spark.table(self.name)
 
-    def replace(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, schema: StructType | None = None, row_count: int | None = None
+    ) -> DataFrame:
         """Create the namespace if it is absent, replace the table with ``rows`` and return it.
 
-        With a ``schema``, the table is declared with those types and filled by position.
+        With a ``schema``, the table is declared with those types and filled by position. The rows
+        go to a new folder, where any ``row_count`` is checked, so a failure leaves the earlier
+        table. The name then moves there in one step, or in two if the columns have changed.
         """
-        spark = rows.sparkSession
+        spark, schema, version = rows.sparkSession, schema or rows.schema, uuid.uuid4().hex
+        folder, draft = join_path(self._parent_folder(spark), version), f"{self.name}_{version}"
+        layout = spark.catalog.createTable(draft, folder, "parquet", schema).schema
+        try:
+            rows.write.insertInto(draft)
+            if row_count is not None and (written := spark.table(draft).count()) != row_count:
+                raise ValueError(f"{self.name} would have {written} rows instead of {row_count}")
+        finally:
+            spark.sql(f"DROP TABLE {draft}")
+        if spark.catalog.tableExists(self.name) and self.read(spark).schema == layout:
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": folder})
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            spark.catalog.createTable(self.name, folder, "parquet", schema)
+        return self.read(spark)
+
+    def _parent_folder(self, spark: SparkSession) -> str:
         namespace, _, table = self.name.rpartition(".")
         create = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
         if self.location:
@@ -50,9 +71,4 @@ class CatalogTable:
         else:
             spark.sql(create)
             parent = spark.catalog.getDatabase(namespace).locationUri
-        # With a stated folder, files that a stopped run left behind don't block the next one.
-        folder = join_path(parent, table.lower())
-        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        spark.catalog.createTable(self.name, folder, "parquet", schema or rows.schema)
-        rows.write.insertInto(self.name, overwrite=True)
-        return self.read(spark)
+        return join_path(parent, f"{table.lower()}_versions")
