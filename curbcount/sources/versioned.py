@@ -28,6 +28,7 @@ class _Version:
     schema: StructType
     folders: dict[str, str | None]  # None stands for a partition that was written without rows.
     batch: int = -1
+    stream: str | None = None
 
 
 def _file_name(number: int) -> str:
@@ -80,6 +81,10 @@ class VersionedTable:
         """The greatest ``batch`` that a change has named, or -1."""
         return self._current().batch
 
+    def last_stream(self) -> str | None:
+        """The stream that ``last_batch`` belongs to, if a change has named one."""
+        return self._current().stream
+
     def partitions(self) -> set[str]:
         """The partitions that have been written, with or without rows."""
         return set(self._current().folders)
@@ -101,19 +106,23 @@ class VersionedTable:
         return literal_rows(self.spark, [], current.schema).limit(0)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch: int = -1
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        batch: int = -1,
+        stream: str | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the partitions, leaving all others as they are.
 
-        A stream can have the number of its ``batch`` recorded in the same step.
+        A ``stream`` can have its id and the number of its ``batch`` recorded in the same step.
         """
         current = self._current()
         written = self._write(rows.select(current.schema.names))
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
         folders = {**current.folders, **dict.fromkeys(partitions), **written}
-        batch = max(batch, current.batch)
-        self._commit(_Version(current.number + 1, current.schema, folders, batch))
+        progress = max(batch, current.batch), stream or current.stream
+        self._commit(_Version(current.number + 1, current.schema, folders, *progress))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None) -> None:
         """Delete the stored rows whose key is in ``stale`` (or else in ``rows``) and add ``rows``.
@@ -158,3 +167,21 @@ class VersionedTable:
     def _commit(self, version: _Version) -> None:
         saved = vars(version) | {"schema": version.schema.jsonValue()}
         create_text(self.spark, self._versions, _file_name(version.number), json.dumps(saved))
+
+
+class ChangeLog(VersionedTable):
+    """A table that grows by numbered changes, the newest being its ``last_batch``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, F.lit("change"), compact=False)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, if there are any, as the next change."""
+        current = self._current()
+        if written := self._write(rows.select(current.schema.names)):
+            folders = {**current.folders, str(current.batch + 1): written["change"]}
+            self._commit(_Version(current.number + 1, current.schema, folders, current.batch + 1))
+
+    def after(self, number: int) -> DataFrame:
+        """The rows of the changes with greater numbers."""
+        return self.read({name for name in self.partitions() if int(name) > number})

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcount.session import is_local, on_one_machine
+from curbcount.sources.bucketed import bucket_count
 from curbcount.sources.files import join_path, qualified_path, temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -97,9 +98,8 @@ def stage_bucketed(frame: DataFrame, key: str) -> DataFrame:
     Each task writes a file per bucket that it meets, so a task should hold only a few keys.
     """
     spark, name = frame.sparkSession, f"curbcount_{uuid.uuid4().hex}"
-    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
-    buckets = min(int(spark.conf.get(limit)) for limit in limits)
-    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_folder(spark))
+    writer = frame.write.bucketBy(bucket_count(spark), key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark))
     try:
         return spark.table(name)
     finally:  # Only the catalog can declare buckets. The resolved frame outlives the entry.
