@@ -2,7 +2,8 @@
 
 A single month of a small tract is mostly noise, while the season moves all tracts together. So the
 season's level is forecast first, and each tract's earlier months are scaled to that level and
-smoothed. How quickly old months fade is chosen by forecasting the last known months.
+smoothed. How quickly old months fade, and how much say the last one keeps, are both chosen by
+forecasting the last known months.
 """
 
 import calendar
@@ -21,9 +22,9 @@ BACKTEST_MONTHS = (9, 10, 11)
 # The weight of a month relative to the next one: from mostly the last month to all alike.
 DECAYS = [0.1, 0.25, 0.4, 0.55, 0.7, 0.85, 1.0]
 
-# The last month keeps this much say of its own, as a hedge against tracts that have just changed
+# The say that the last month may keep of its own, as a hedge against tracts that have just changed
 # (Bates and Granger, The Combination of Forecasts, 1969).
-LAST_MONTH_SHARE = 1 / 3
+LAST_MONTH_SHARES = [0.0, 0.25, 0.5, 0.75]
 
 # A tract's say in the season stops growing at about this many trips, so no busy tract decides it.
 _FULL_SAY_TRIPS = 100
@@ -49,6 +50,10 @@ def _next_level(levels: Sequence[float], year: int) -> float:
     return float(levels[-1] * days[-1] / days[-2] * np.exp(persistence * growth[-1]))
 
 
+def _ahead(levels: Sequence[float], year: int) -> list[float]:
+    return [*levels, _next_level(levels, year)]
+
+
 def _smoothed(levels: Sequence[float], target: int) -> Column:
     """The mean of ln(1 + trips) over the months before the target, at its level, by ``decay``."""
     weights, terms = [], []
@@ -59,11 +64,23 @@ def _smoothed(levels: Sequence[float], target: int) -> Column:
     return F.expr(f"({' + '.join(terms)}) / ({' + '.join(weights)})")
 
 
-def _best_decay(series: DataFrame, levels: Sequence[float]) -> float:
-    misses = (_smoothed(levels, month) - F.log1p(_trips(month)) for month in BACKTEST_MONTHS)
-    trials = series.withColumn("decay", F.explode(F.lit(DECAYS))).groupBy("decay")
-    errors = dict(trials.agg(F.sum(sum(miss**2 for miss in misses))).collect())
-    return min(DECAYS, key=lambda decay: errors.get(decay, 0.0))
+def _blended(levels: Sequence[float], target: int) -> Column:
+    """The smoothed months and the last one, which gets the ``share``."""
+    share = F.col("share")
+    return _smoothed(levels, target) * (1 - share) + F.log1p(_trips(target - 1)) * share
+
+
+def _best_settings(series: DataFrame, levels: Sequence[float], year: int) -> dict[str, Column]:
+    """The decay and share that forecast the backtest's months best from the months before each."""
+    misses = (
+        _blended(_ahead(levels[: month - 1], year), month) - F.log1p(_trips(month))
+        for month in BACKTEST_MONTHS
+    )
+    trials = series.withColumn("decay", F.explode(F.lit(DECAYS)))
+    trials = trials.withColumn("share", F.explode(F.lit(LAST_MONTH_SHARES)))
+    errors = trials.groupBy("decay", "share").agg(F.sum(sum(miss**2 for miss in misses))).collect()
+    decay, share, _ = min(sorted(errors), key=lambda trial: trial[2], default=(1.0, 0.0, None))
+    return {"decay": F.lit(decay), "share": F.lit(share)}
 
 
 def forecast_december(grid: DataFrame, year: int = TripRules.year) -> DataFrame:
@@ -72,10 +89,9 @@ def forecast_december(grid: DataFrame, year: int = TripRules.year) -> DataFrame:
     wide = grid.groupBy("tract_id").pivot("month", months).sum("trip_count")
     series = checkpoint(wide.toDF("tract_id", *map(_trips, months)))
     levels = _season(series)
-    smoothed = _smoothed([*levels, _next_level(levels, year)], DECEMBER)
     november = F.col(_trips(DECEMBER - 1))
-    forecast = F.expm1(smoothed * (1 - LAST_MONTH_SHARE) + F.log1p(november) * LAST_MONTH_SHARE)
-    return series.withColumn("decay", F.lit(_best_decay(series, levels))).select(
+    forecast = F.expm1(_blended(_ahead(levels, year), DECEMBER))
+    return series.withColumns(_best_settings(series, levels, year)).select(
         "tract_id",
         november.alias("november_trips"),
         F.col(_trips(DECEMBER)).alias("december_trips"),

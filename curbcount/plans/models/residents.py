@@ -1,6 +1,6 @@
 """Models of the census figures alone. The functions take the clean census layer."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +16,10 @@ from curbcount.sources.workspace import checkpoint
 
 FOLDS = 5
 
-# With this many tracts to learn from, the model that adds income per head gets half the say.
-_HALF_TRUST_TRACTS = 100
+# The exponential of a logarithm within this distance of 0 is positive and finite.
+_LOG_LIMIT = 709.0
 
-# Estimates stay between one dollar and about nine million, whatever a model makes of odd shares.
-_LOG_INCOME_RANGE = (0.0, 16.0)
+_TERMS = ["1D", *SHARES, "log_per_head", "log_income"]
 
 _LOADINGS = "axis int, share string, loading double, variance_share double"
 
@@ -52,26 +51,61 @@ def neighbourhood_indices(census: DataFrame, count: int = 3) -> Indices:
     )
 
 
-def _cross_fit(tracts: DataFrame, features: Sequence[str]) -> tuple[Column, Column]:
-    """Log income by least squares on the other folds, and how many tracts those had.
-
-    One aggregate gives each fold's sums of products. A fold's model adds up those of the others.
-    """
-    terms = ["1D", *features, "log_income"]
-    sums = tracts.dropna(subset=terms[1:]).groupBy("fold").agg(product_sums(terms)).collect()
-    models = []
-    for fold in range(FOLDS):
-        seen = sum((to_matrix(s) for f, s in sorted(sums) if f != fold), np.zeros([len(terms)] * 2))
-        size = seen[0, 0]
-        mean = seen[0, 1:] / max(size, 1)
-        scatter = seen[1:, 1:] - size * np.outer(mean, mean)
-        # The faint ridge only matters for features that are constant or dependent.
-        ridge = 1e-9 * max(size, 1) * np.eye(len(features))
-        slopes = np.linalg.solve(scatter[:-1, :-1] + ridge, scatter[:-1, -1])
-        models.append([size, mean[-1] - slopes @ mean[:-1], *slopes])
-
-    size, intercept, *slopes = (F.get(F.lit(part), "fold") for part in np.array(models).T.tolist())
-    return intercept + sum(slope * F.col(name) for slope, name in zip(slopes, features)), size
+def _least_squares(products: np.ndarray) -> np.ndarray:
+    """The coefficients of all terms but the last, from the sums of the terms' products."""
+    size = max(products[0, 0], 1)
+    mean = products[0, 1:] / size
+    scatter = products[1:, 1:] - size * np.outer(mean, mean)
+    # The faint ridge only matters for features that are constant or dependent.
+    ridge = 1e-9 * size * np.eye(len(mean) - 1)
+    slopes = np.linalg.solve(scatter[:-1, :-1] + ridge, scatter[:-1, -1])
+    return np.array([mean[-1] - slopes @ mean[:-1], *slopes])
+
+
+def _both_models(products: np.ndarray, left_out: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The other folds' model on the shares alone, and what income per head changes in it."""
+    without, complete = np.delete(products, list(left_out), axis=0).sum(axis=0)
+    ignoring = without + complete
+    ignoring[-2, :] = ignoring[:, -2] = 0
+    plain = _least_squares(ignoring)
+    return plain, _least_squares(complete) - plain
+
+
+def _trust(products: np.ndarray, fold: int) -> float:
+    """The change's weight: the best one on unseen folds, less two standard errors."""
+    agreement = size = misses = tracts = 0.0
+    for unseen in set(range(FOLDS)) - {fold}:
+        plain, change = _both_models(products, {fold, unseen})
+        miss, change, sums = np.append(-plain, 1), np.append(change, 0), products[unseen, 1]
+        agreement, size = agreement + miss @ sums @ change, size + change @ sums @ change
+        misses, tracts = misses + miss @ sums @ miss, tracts + sums[0, 0]
+    if size <= 0:
+        return 0.0
+    return float(np.clip(agreement / size - 2 * np.sqrt(max(misses, 0) / tracts / size), 0, 1))
+
+
+def _cross_fit(tracts: DataFrame) -> Column:
+    """Log income as the other folds estimate it. One aggregate gives all their sums of products."""
+    products = np.zeros((FOLDS, 2, len(_TERMS), len(_TERMS)))
+    ranges = np.tile([np.inf, -np.inf], (FOLDS, 1))
+    per_head = F.col("log_per_head")
+    known = tracts.dropna(subset="log_income").withColumn("complete", per_head.isNotNull())
+    groups = known.fillna(0, ["log_per_head"]).groupBy("fold", "complete")
+    summary = groups.agg(product_sums(_TERMS), F.min(per_head), F.max(per_head))
+    for fold, complete, sums, *extremes in summary.collect():
+        products[fold, int(complete)] = to_matrix(sums)
+        if complete:
+            ranges[fold] = extremes
+
+    def estimate(fold: int) -> Column:
+        plain, change = _both_models(products, {fold})
+        seen = np.delete(ranges, fold, axis=0)
+        terms = [F.lit(1.0), *SHARES]
+        informed = weighted_sum([*terms, per_head], plain + _trust(products, fold) * change)
+        is_familiar = per_head.between(float(seen[:, 0].min()), float(seen[:, 1].max()))
+        return F.when(is_familiar, informed).otherwise(weighted_sum(terms, plain[:-1]))
+
+    return F.get(F.array(*map(estimate, range(FOLDS))), "fold")
 
 
 def impute_income(census: DataFrame) -> DataFrame:
@@ -79,7 +113,8 @@ def impute_income(census: DataFrame) -> DataFrame:
 
     Tracts take turns in five folds, and none is estimated from an income of its own fold, so the
     known incomes show how good the estimates are. A model on the shares gives a first estimate.
-    Income per head, where it is known, corrects that by at most a factor of e.
+    Income per head, where it lies within what the other folds saw, corrects that as far as it
+    proved useful among those folds.
     """
     tracts = checkpoint(
         with_position(tract_profiles(census), ["tract_id"]).selectExpr(
@@ -91,10 +126,6 @@ def impute_income(census: DataFrame) -> DataFrame:
             *SHARES,
         )
     )
-    plain, _ = _cross_fit(tracts, list(SHARES))
-    informed, size = _cross_fit(tracts, [*SHARES, "log_per_head"])
-    correction = clamp(F.coalesce(informed - plain, F.lit(0.0)), -1.0, 1.0)
-    estimate = plain + correction * size / (size + _HALF_TRUST_TRACTS)
-    income = F.exp(clamp(estimate, *_LOG_INCOME_RANGE)).alias("estimated_income")
+    income = F.exp(clamp(_cross_fit(tracts), -_LOG_LIMIT, _LOG_LIMIT)).alias("estimated_income")
     estimated = tracts.select("tract_id", "fold", "median_income", income)
     return estimated.withColumn("filled_income", F.coalesce("median_income", "estimated_income"))
