@@ -60,6 +60,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in not_yet_set(spark, _SQL_DEFAULTS).items():
+    defaults = dict(_SQL_DEFAULTS)
+    if is_local(spark):  # Every batch of a stream has to commit the state of each partition.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in not_yet_set(spark, defaults).items():
         spark.conf.set(name, value)
     return spark

@@ -1,5 +1,6 @@
 """The file source and the sinks that the streaming jobs share."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbcount.operators.columns import check_columns
-from curbcount.session import changed_settings, is_local, not_yet_set
-from curbcount.sources.files import is_file, join_path
+from curbcount.session import changed_settings, not_yet_set
+from curbcount.sources.files import is_file, join_path, read_text
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import cached
 
@@ -58,10 +59,13 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, not_yet_set(spark, _STATE_ON_DISK))
 
 
-def _partition_limit(spark: SparkSession) -> dict[str, str]:
-    """On one machine, no more state partitions than cores: each batch has to commit them all."""
-    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    return {name: str(cores)} if is_local(spark) and int(spark.conf.get(name)) > cores else {}
+def _progress(path: str) -> str:
+    return f"{path}_progress"
+
+
+def _stream_id(spark: SparkSession, path: str) -> str:
+    """Spark draws a new id whenever a stream starts without its saved progress."""
+    return json.loads(read_text(spark, join_path(_progress(path), "metadata")))["id"]
 
 
 @dataclass(frozen=True)
@@ -127,14 +131,15 @@ class StreamOutput:
 
         ``spread`` turns a summary into rows of the table. ``merges`` has the aggregate that
         combines the values of each measure; the other columns are the key. The table records each
-        batch's number together with its rows, so none is added twice.
+        batch's number and stream together with its rows, so none is added twice or skipped.
         """
         schema = spread(summarise(rows)).schema
         key = [name for name in schema.names if name not in merges]
         merged = [merge(name).alias(name) for name, merge in merges.items()]
 
         def apply(batch: DataFrame, number: int) -> None:
-            if number < table.last_batch():
+            stream = _stream_id(self.spark, table.path)
+            if number < table.last_batch() or table.last_stream() not in (None, stream):
                 raise RuntimeError(f"{table.path} is ahead of its stream, whose progress is lost")
             with cached(summarise(batch)) as summary:
                 added = spread(summary)
@@ -142,15 +147,14 @@ class StreamOutput:
                 touched = table.partitions_of(added)
                 if touched and number > table.last_batch():
                     totals = added.unionByName(table.read(touched)).groupBy(key).agg(*merged)
-                    table.replace_partitions(totals, touched, number)
+                    table.replace_partitions(totals, touched, number, stream)
 
         table.create_empty(schema)
         return self.each_batch(rows, table, apply)
 
     def _start(self, writer: DataStreamWriter, path: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with changed_settings(self.spark, _partition_limit(self.spark)):
-            return writer.option("checkpointLocation", f"{path}_progress").trigger(**pace).start()
+        return writer.option("checkpointLocation", _progress(path)).trigger(**pace).start()
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from curbcount.streaming.runtime import RunningJob, StreamOutput, state_on_disk
 
 ACCEPTED = "accepted"
 
+_LANES = 1024
 _TOTALS = {"trip_count": F.sum, "total_revenue": F.sum}
 
 
@@ -48,12 +49,11 @@ def maintain_demand(
 def _first_deliveries(trips: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
-    A stream's ``dropDuplicates`` sends all copies of a row to one task, while an aggregate merges
-    them before the shuffle. ``current_timestamp`` is the batch's time, also when it is run again.
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, so copies are first thinned
+    out in lanes. What is new is decided by the stream's state alone.
     """
-    arrivals = trips.withColumn("batch_time", F.current_timestamp()).groupBy(trips.columns)
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return arrivals.agg(is_new).where("is_new").drop("is_new")
+    in_lanes = trips.withColumn("lane", F.spark_partition_id() % _LANES).dropDuplicates()
+    return in_lanes.drop("lane").dropDuplicates()
 
 
 def count_unique_trips(
@@ -90,7 +90,10 @@ def peak_windows(windows: DataFrame) -> DataFrame:
 def track_peak_hours(
     raw: DataFrame, output: StreamOutput, rules: TripRules = TripRules()
 ) -> RunningJob:
-    """Keep each tract's trips per rolling hour current. The result is each tract's peak."""
+    """Keep each tract's trips per rolling hour current. The result is each tract's peak.
+
+    The table is kept by day, so a late trip rewrites one day's windows, or two around midnight.
+    """
 
     def per_quarter(trips: DataFrame) -> DataFrame:
         quarter = F.window(START, "15 minutes")["start"].alias("quarter")
@@ -101,7 +104,7 @@ def track_peak_hours(
         hour = F.window("quarter", "60 minutes", "15 minutes")["start"].alias("window_start")
         return quarters.select("tract_id", hour, *_TOTALS)
 
-    table = output.table("rolling_hours", year_month("window_start"), compact=False)
+    table = output.table("rolling_hours", F.to_date("window_start"))
     query = output.accumulate(prepare_trips(raw, rules), table, per_quarter, _TOTALS, into_hours)
     return RunningJob([query], lambda: peak_windows(table.read()))
 

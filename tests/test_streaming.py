@@ -1,9 +1,12 @@
 """The streaming jobs give the batch result, whatever the batches and restarts."""
 
+import shutil
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from curbcount import schemas
-from curbcount.functions.periods import year_month
 from curbcount.plans.batch.census import prepare_census
 from curbcount.plans.batch.trips import REQUIRED_COLUMNS
 from curbcount.registry import all_queries
@@ -13,7 +16,7 @@ from curbcount.streaming import queries
 from curbcount.streaming.runtime import StreamOutput, arriving_files
 from curbcount.streaming.trips import maintain_demand
 from tests.awkward import awkward_tables
-from tests.rows import census_row, deliver, frame, in_month, trip
+from tests.rows import TRACT, census_row, deliver, frame, in_month, trip
 from tests.support import assert_matches_sql
 
 STREAMS = [name for name in all_queries() if name.startswith("stream_")]
@@ -73,13 +76,23 @@ def test_copies_count_once_within_a_batch_and_in_any_later_one(spark, tmp_path):
     assert days.select("trip_count", "total_revenue").collect() == [(2, 24.0)]
 
 
-def test_a_table_that_is_ahead_of_its_stream_is_not_added_to(spark, tmp_path):
-    output = str(tmp_path / "out")
-    queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=[trip()]), output)
-    table = StreamOutput(spark, output).table("rolling_hours", year_month("window_start"))
-    table.replace_partitions(table.read(), table.partitions(), batch=7)
+def test_a_table_whose_stream_lost_its_progress_is_not_added_to(spark, tmp_path):
+    queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=[trip()]), str(tmp_path / "a"))
+    shutil.copytree(tmp_path / "a" / "rolling_hours", tmp_path / "b" / "rolling_hours")
+    data = deliver(tmp_path, taxi_trips=[trip(2), trip(3)])
     with pytest.raises(Exception, match="ahead of its stream"):
-        queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=[trip()]), output)
+        queries.stream_peak_hours(spark, data, str(tmp_path / "b"))
+
+
+def test_a_late_trip_rewrites_only_its_day(spark, tmp_path):
+    output, files = str(tmp_path / "out"), []
+    table = StreamOutput(spark, output).table("rolling_hours", F.to_date("window_start"))
+    for days in ([14, 15, 16], [15]):
+        rows = [trip(trip_start_timestamp=datetime(2017, 3, day, 12)) for day in days]
+        peaks = queries.stream_peak_hours(spark, deliver(tmp_path, taxi_trips=rows), output)
+        files.append(set(table.read().inputFiles()))
+    assert (len(files[0] & files[1]), len(files[1])) == (2, 3)
+    assert peaks.collect() == [(TRACT, 12, 2, datetime(2017, 3, 15, 11, 15), 24.0)]
 
 
 def test_rejected_rows_are_quarantined_once(spark, tmp_path):
