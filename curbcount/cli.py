@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from curbcount.plans.batch.census import COUNTY
 from curbcount.plans.batch.layers import JobPaths, build_layers, summarise_layers
 from curbcount.plans.batch.trips import TripRules
+from curbcount.plans.dashboard.controls import Controls
 from curbcount.plans.dashboard.extract import refresh_extract
 from curbcount.plans.dashboard.states import write_dashboard
 from curbcount.plans.dashboard.workbook import table_sizes, write_views
 from curbcount.plans.handoff.loading import load, load_strict, publish, validate
+from curbcount.plans.study import Scope
 from curbcount.registry import all_queries
 from curbcount.session import build_session
 from curbcount.sources.catalog import CatalogTable
@@ -22,6 +24,7 @@ from curbcount.sources.csv_files import read_lines
 from curbcount.sources.dataset import Dataset
 from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder
+from curbcount.sources.workspace import staging_scope
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -32,6 +35,10 @@ def _job_paths(options: argparse.Namespace) -> JobPaths:
     return JobPaths.resolve(options.root, options.trips, options.census, options.output)
 
 
+def _given(options: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
 def _build(options: argparse.Namespace) -> None:
     """Write the clean layers, the demand table and its CSV file."""
     paths = _job_paths(options)
@@ -42,18 +49,20 @@ def _build(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Build, then load the CSV file into the typed table."""
     paths, table = _job_paths(options), CatalogTable(options.table, options.location)
-    publish(_session(options), paths, table, TripRules(options.year), options.county)
+    with staging_scope(spark := _session(options)):
+        publish(spark, paths, table, TripRules(options.year), options.county)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load CSV files into the typed table."""
     table = CatalogTable(options.table, options.location)
-    delivery = validate(read_lines(_session(options), options.files))
-    if options.skip_bad_files_to:
-        replace_folder(delivery.aborted, join_path(options.skip_bad_files_to, "aborted_files"))
-        load(delivery, table)
-    else:
-        load_strict(delivery, table)
+    with staging_scope(spark := _session(options)):
+        delivery = validate(read_lines(spark, options.files))
+        if options.skip_bad_files_to:
+            replace_folder(delivery.aborted, join_path(options.skip_bad_files_to, "aborted_files"))
+            load(delivery, table)
+        else:
+            load_strict(delivery, table)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -61,21 +70,35 @@ def _dashboard(options: argparse.Namespace) -> None:
     data, output = Dataset(_session(options), options.data), options.output
     extract = refresh_extract(options.table, data.boundaries(), join_path(output, "extract"))
     saved = data.dashboard_states(), data.view_selections()
-    write_dashboard(extract.demand, extract.boundaries, *saved, join_path(output, "dashboard"))
-    table_sizes(write_views(extract.demand, extract.boundaries, join_path(output, "views"))).show()
+    controls = Controls(**_given(options, Controls().bounds))
+    tables = extract.demand, extract.boundaries
+    with staging_scope(data.spark):
+        write_dashboard(*tables, *saved, join_path(output, "dashboard"))
+        table_sizes(write_views(*tables, join_path(output, "views"), controls)).show()
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a query or job on a data folder."""
-    query = all_queries()[options.name]
-    given = {name: getattr(options, name) for name in ("output", "seed", "year")}
-    given = {name: value for name, value in given.items() if value is not None}
-    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
-        raise ValueError(f"{options.name} takes no --{unknown[0]}")
-    result = query(_session(options), options.data, **given)
-    if options.save:
-        result = replace_folder(result, join_path(options.save, options.name))
-    result.show(truncate=40)  # Wide enough for any number with its exponent.
+    query, arguments = all_queries()[options.name], {}
+
+    def pass_on(parameter: str, value: object, *flags: str) -> None:
+        if given := list(_given(options, flags)):
+            if parameter not in inspect.signature(query).parameters:
+                raise ValueError(f"{options.name} takes no --{given[0].replace('_', '-')}")
+            arguments[parameter] = value
+
+    for name in ("output", "seed", "redo", "months_per_step"):
+        pass_on(name, getattr(options, name), name)
+    scope = Scope(TripRules(**_given(options, ["year"])), **_given(options, ["county"]))
+    pass_on("scope", scope, "year", "county")
+    pass_on("controls", Controls(**_given(options, Controls().bounds)), *Controls().bounds)
+
+    spark = _session(options)
+    with staging_scope(spark):
+        result = query(spark, options.data, **arguments)
+        if options.save:
+            result = replace_folder(result, join_path(options.save, options.name))
+        result.show(truncate=40)  # Wide enough for any number with its exponent.
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -122,7 +145,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where a job keeps what it writes")
     run.add_argument("--save", help="a folder in which to keep the result, under its name")
     run.add_argument("--seed", type=int, help="for samples, resamples and clusterings")
-    run.add_argument("--year", type=int, help="for staging")
+    run.add_argument("--year", type=int, help="the year whose trips count")
+    run.add_argument("--county", help="the first five digits of its tracts")
+    run.add_argument("--redo", type=int, nargs="+", help="months to backfill again, like 201703")
+    run.add_argument("--months-per-step", type=int, help="how many a backfill commits at once")
+    for viewer in (dashboard, run):
+        for name, saved in Controls().bounds.items():
+            flag = f"--{name.replace('_', '-')}"
+            viewer.add_argument(flag, type=type(saved), help=f"a control of the views ({saved:g})")
     return parser
 
 

@@ -30,9 +30,10 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def keep_selected(rows: DataFrame, selected: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``selected`` in all of its columns."""
-    return join_null_safe(rows, selected, selected.columns, "left_semi")
+def flag_selected(rows: DataFrame, selected: DataFrame, flag: str) -> DataFrame:
+    """Add a column that says whether a row equals some row of ``selected`` in all its columns."""
+    marked = selected.distinct().withColumn(flag, F.lit(True))
+    return join_null_safe(rows, marked, selected.columns, "left").fillna({flag: False})
 
 
 def with_aggregates(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:

@@ -5,7 +5,7 @@ month counts as complete once its partition is listed, which happens together wi
 """
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ from curbcount.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-TRIPS_PER_STEP = 1_000_000_000
-
 
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored demand history: ``year`` and the 23 demand columns."""
@@ -31,39 +29,27 @@ def _calendar(raw_trips: DataFrame) -> list[Row]:
     months = dated.groupBy(year_month(START).alias("month"))
     return sorted(
         months.agg(
-            F.count("*").alias("trips"),
             F.min(START).cast("string").alias("first"),
             F.max(START).cast("string").alias("last"),
         ).collect()
     )
 
 
-def _steps(months: Sequence[Row], trips_per_step: int) -> Iterator[list[Row]]:
-    """Runs of months, so that a large month is a step of its own and small ones share a scan."""
-    step, trips = [], 0
-    for month in months:
-        if step and trips + month.trips > trips_per_step:
-            yield step
-            step, trips = [], 0
-        step.append(month)
-        trips += month.trips
-    if step:
-        yield step
-
-
 def backfill(
     raw_trips: DataFrame,
     census: DataFrame,
     table: VersionedTable,
     redo: Collection[int] = (),
-    trips_per_step: int = TRIPS_PER_STEP,
+    months_per_step: int = 1,
     rules: TripRules = TripRules(year=None),
 ) -> list[int]:
     """Build the months that aren't complete, and those in ``redo`` again; return the months built.
 
-    ``census`` is the clean layer and serves every year. A stop loses at most one step of about
-    ``trips_per_step`` raw trips, or of one month if that is more.
+    ``census`` is the clean layer and serves every year. A stop loses at most one step of
+    ``months_per_step`` months. Longer steps save scans where the raw trips aren't ordered by time.
     """
+    if months_per_step < 1:
+        raise ValueError("a step must have at least one month")
     trips = prepare_trips(raw_trips, rules).withColumn("year", F.year(START))
 
     def demand_of(some_trips: DataFrame) -> DataFrame:
@@ -72,7 +58,8 @@ def backfill(
     table.create_empty(demand_of(trips).schema)
     complete = {int(month) for month in table.partitions()} - set(redo)
     pending = [entry for entry in _calendar(raw_trips) if entry.month not in complete]
-    for step in _steps(pending, trips_per_step):
+    for first in range(0, len(pending), months_per_step):
+        step = pending[first : first + months_per_step]
         months = [entry.month for entry in step]
         # The range lets the scan skip data; the list leaves out complete months inside the range.
         in_step = F.col(START).between(step[0].first, step[-1].last)

@@ -12,7 +12,7 @@ from curbcount.plans.batch.demand import attach_census, monthly_demand
 from curbcount.plans.batch.trips import TripRules, prepare_trips
 from curbcount.schemas import DEMAND, DEMAND_KEY
 from curbcount.sources.csv_files import write_single_csv
-from curbcount.sources.dataset import CENSUS, TRIPS, Dataset, table_path
+from curbcount.sources.dataset import CENSUS, TRIPS, table_path
 from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder, replace_folders
 
@@ -55,11 +55,6 @@ class JobPaths:
         return join_path(self.output, name)
 
 
-def clean_layers(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    """The clean trips and the clean census of a data folder, as plans; nothing is written."""
-    return prepare_trips(data.trips()), prepare_census(data.census())
-
-
 def build_layers(
     spark: SparkSession, paths: JobPaths, rules: TripRules = TripRules(), county: str = COUNTY
 ) -> dict[str, DataFrame]:

@@ -1,15 +1,16 @@
 """The batch job and its steps, run on a data folder."""
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcount.plans.batch import layers
 from curbcount.plans.batch.backfill import backfill, history_table
-from curbcount.plans.batch.census import prepare_census
-from curbcount.plans.batch.demand import demand_table
 from curbcount.plans.batch.staging import stage_snapshot, stage_trip_period
-from curbcount.plans.batch.trips import TripRules, prepare_trips
+from curbcount.plans.batch.trips import prepare_trips
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.dataset import CENSUS, TRIPS, Dataset, table_path
 from curbcount.sources.files import join_path, qualified_path
@@ -17,7 +18,7 @@ from curbcount.sources.parquet import replace_folder
 from curbcount.sources.workspace import new_folder
 
 
-def _staging_target(data: Dataset, table: str, output: str | None) -> tuple[CatalogTable, str]:
+def staging_target(data: Dataset, table: str, output: str | None) -> tuple[CatalogTable, str]:
     """The staged table and its export, which is laid out as a data folder for the batch job."""
     output = output or new_folder(data.spark)
     if qualified_path(data.spark, output) == qualified_path(data.spark, data.folder):
@@ -30,53 +31,67 @@ def stage_census_snapshot(
 ) -> DataFrame:
     """Stage an unchanged copy of the census table and return its Parquet export."""
     data = Dataset(spark, data_dir)
-    return stage_snapshot(data.census(), *_staging_target(data, CENSUS, output))
+    return stage_snapshot(data.census(), *staging_target(data, CENSUS, output))
 
 
 def stage_trip_year(
-    spark: SparkSession, data_dir: str, output: str | None = None, year: int = TripRules.year
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Stage one calendar year of raw trips and return its Parquet export."""
     data = Dataset(spark, data_dir)
-    start, end = date(year, 1, 1), date(year + 1, 1, 1)
-    return stage_trip_period(data.trips(), start, end, *_staging_target(data, TRIPS, output))
+    start, end = date(scope.rules.year, 1, 1), date(scope.rules.year + 1, 1, 1)
+    return stage_trip_period(data.trips(), start, end, *staging_target(data, TRIPS, output))
 
 
-def clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write and return the clean trip layer."""
-    trips = prepare_trips(Dataset(spark, data_dir).trips())
+    trips = Study(spark, data_dir, scope).clean_trips()
     return replace_folder(trips, join_path(output or new_folder(spark), layers.TRIP_LAYER))
 
 
-def clean_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_text_trips(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Clean the feed whose tract codes are text; a pickup code that is no number drops its trip."""
-    return prepare_trips(Dataset(spark, data_dir).text_trips())
+    return prepare_trips(Dataset(spark, data_dir).text_trips(), scope.rules)
 
 
-def clean_census(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_census(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write and return the clean census layer."""
-    census = prepare_census(Dataset(spark, data_dir).census())
+    census = Study(spark, data_dir, scope).clean_census()
     return replace_folder(census, join_path(output or new_folder(spark), layers.CENSUS_LAYER))
 
 
-def tract_month_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tract_month_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write and return the 23-column table of monthly demand per tract."""
-    data = Dataset(spark, data_dir)
-    demand = demand_table(data.trips(), data.census())
+    data = Study(spark, data_dir, scope)
+    demand = data.demand()
     return replace_folder(demand, join_path(output or new_folder(spark), layers.DEMAND_LAYER))
 
 
-def build_demand_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_demand_layers(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Run the whole batch job and return control totals of its four output folders."""
     paths = layers.JobPaths.resolve(root=data_dir, output=output or new_folder(spark))
-    return layers.summarise_layers(layers.build_layers(spark, paths))
+    return layers.summarise_layers(layers.build_layers(spark, paths, scope.rules, scope.county))
 
 
 def backfill_demand_by_month(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    redo: Collection[int] = (),
+    months_per_step: int = 1,
+    scope: Scope = Scope(),
 ) -> DataFrame:
-    """Build or resume the demand history of all years, and return it."""
-    data = Dataset(spark, data_dir)
+    """Build or resume the demand history of all years. ``redo`` lists months such as 201703."""
+    data = Study(spark, data_dir, scope)
     table = history_table(spark, join_path(output or new_folder(spark), "demand_history"))
-    backfill(data.trips(), prepare_census(data.census()), table)
+    rules = replace(scope.rules, year=None)
+    backfill(data.trips(), data.clean_census(), table, redo, months_per_step, rules)
     return table.read()

@@ -15,9 +15,13 @@ def stage_snapshot(source: DataFrame, table: CatalogTable, export_path: str) ->
     return replace_folder(table.replace(source), export_path)
 
 
+def trips_in_period(trips: DataFrame, start: date, end: date) -> DataFrame:
+    """The trips that start from ``start`` up to but not including ``end``, uncleaned."""
+    return with_typed_start(trips).where(in_period(START, start, end))
+
+
 def stage_trip_period(
     trips: DataFrame, start: date, end: date, table: CatalogTable, export_path: str
 ) -> DataFrame:
-    """Stage the trips that start from ``start`` up to but not including ``end``, uncleaned."""
-    period = with_typed_start(trips).where(in_period(START, start, end))
-    return stage_snapshot(period, table, export_path)
+    """Stage the ``trips_in_period`` and return their export."""
+    return stage_snapshot(trips_in_period(trips, start, end), table, export_path)

@@ -1,47 +1,69 @@
 """Bringing a stored demand table up to date with corrections."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcount.operators.joins import union_all
-from curbcount.plans.batch.demand import attach_census, monthly_demand
-from curbcount.plans.batch.trips import CLEAN_COLUMNS, REQUIRED_COLUMNS, TripRules, accepted_trips
-from curbcount.plans.corrections.trip_store import PRECEDENCE, winning_corrections
+from curbcount.functions.numeric import sum_if
+from curbcount.plans.batch.demand import attach_census
+from curbcount.plans.batch.trips import TripRules
+from curbcount.plans.corrections.ledger import AMOUNTS, PLACE, CorrectionLedger, sums
 from curbcount.schemas import DEMAND_KEY
+from curbcount.sources.files import join_path
 from curbcount.sources.versioned import VersionedTable
-from curbcount.sources.workspace import stage
+from curbcount.sources.workspace import stage, staging_scope
 
 
-def stored_demand(spark: SparkSession, path: str) -> VersionedTable:
-    """A demand table that can be changed in place, by month."""
-    return VersionedTable(spark, path, F.col("month"))
+def _demand(totals: DataFrame, census: DataFrame) -> DataFrame:
+    trips, scale = F.sum("trips"), F.col("tip_scale")
+    rates = F.sum(F.when(scale >= math.inf, scale).otherwise(F.col("tip_rates")))
+    monthly = totals.groupBy(DEMAND_KEY).agg(
+        trips.alias("trip_count"),
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("miles") / trips).alias("avg_trip_miles"),
+        (F.sum("seconds") / trips / 60).alias("avg_trip_minutes"),
+        (F.sum("revenue") / trips).alias("avg_trip_total"),
+        F.try_divide(rates, sum_if(scale.isNotNull(), "trips")).alias("avg_tip_rate"),
+    )
+    return attach_census(monthly, census)
 
 
-def refresh_demand(
-    table: VersionedTable,
-    raw_trips: DataFrame,
-    corrections: DataFrame,
-    census: DataFrame,
-    rules: TripRules = TripRules(),
-) -> None:
-    """Update, insert or delete the tract-months in which any version of a corrected trip lies.
+class CorrectedDemand:
+    """A demand ``table`` that is kept beside its sums, so that corrections apply as differences.
 
-    ``corrections`` are all that have been published for ``raw_trips`` so far, and ``census`` is the
-    clean layer. The tract-months are measured afresh, since a NaN tip can't be subtracted from a
-    mean again; that also makes a second run harmless. One scan both finds and measures them.
+    ``census`` is the clean layer wherever it is asked for.
     """
-    corrections = corrections.select("trip_id", *PRECEDENCE, *REQUIRED_COLUMNS)
-    winners = stage(winning_corrections(corrections))
-    replaced = winners.select("trip_id", F.lit(False).alias("current"))
-    originals = accepted_trips(raw_trips, rules).join(replaced, "trip_id", "left")
-    versions = [
-        originals.fillna({"current": True}),
-        accepted_trips(winners, rules).withColumn("current", F.lit(True)),
-        # A superseded correction may have won in an earlier refresh, so its place is touched too.
-        accepted_trips(corrections, rules).withColumn("current", F.lit(False)),
-    ]
-    trips = union_all(version.select(*CLEAN_COLUMNS, "current") for version in versions)
-    monthly = stage(monthly_demand(trips, ["current"]))
-    touched = monthly.where(~F.col("current")).select(DEMAND_KEY)
-    fresh = monthly.where("current").join(touched, DEMAND_KEY, "left_semi")
-    table.upsert(attach_census(fresh, census), DEMAND_KEY, stale=touched)
+
+    def __init__(self, spark: SparkSession, path: str, rules: TripRules = TripRules()) -> None:
+        self.ledger = CorrectionLedger(spark, path, rules)
+        self.table = VersionedTable(spark, join_path(path, "current_demand"), F.col("month"))
+        self._totals = VersionedTable(spark, join_path(path, "demand_sums"), F.col("month"))
+
+    def create(self, raw_trips: DataFrame, census: DataFrame) -> None:
+        """Store the demand before corrections, unless it exists. Only this reads the raw trips."""
+        self.ledger.create(raw_trips)
+        originals = self.ledger.originals.read().select("original.*")
+        self._totals.create(originals.groupBy(PLACE).agg(*sums()))
+        self.table.create(_demand(self._totals.read(), census))
+
+    def apply(self, corrections: DataFrame, census: DataFrame) -> None:
+        """Update, insert or delete the tract-months that a release touches.
+
+        Releases may come in any order, overlap or repeat, and a stopped one can be applied again.
+        """
+        self.ledger.record(corrections)
+        done, last = self._totals.last_batch(), self.ledger.log.last_batch()
+        if done == last:
+            return
+        sign = F.when(F.col("side") == "current", 1).otherwise(-1)
+        signed = ((sign * F.col(name)).alias(name) for name in AMOUNTS)
+        with staging_scope(census.sparkSession):
+            changes = self.ledger.changes_after(done).select(*PLACE, *signed)
+            changes = stage(changes.groupBy(PLACE).agg(*sums()))
+            months = self._totals.partitions_of(changes)
+            totals = self._totals.read(months).unionByName(changes).groupBy(PLACE).agg(*sums())
+            totals = stage(totals.where("trips > 0"))
+            fresh = _demand(totals.join(changes, DEMAND_KEY, "left_semi"), census)
+            self.table.upsert(fresh, DEMAND_KEY, stale=changes)
+            self._totals.replace_partitions(totals, months, last)

@@ -1,15 +1,19 @@
 """Applying the corrections of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.census import prepare_census
-from curbcount.plans.batch.demand import attach_census, monthly_demand
-from curbcount.plans.batch.trips import REQUIRED_COLUMNS, prepare_trips
-from curbcount.plans.corrections.demand_refresh import refresh_demand, stored_demand
-from curbcount.plans.corrections.trip_store import merge_corrections, store_trips, trip_table
-from curbcount.sources.dataset import Dataset
+from curbcount.plans.batch.queries import staging_target
+from curbcount.plans.batch.staging import stage_snapshot, trips_in_period
+from curbcount.plans.batch.trips import REQUIRED_COLUMNS
+from curbcount.plans.corrections.demand_refresh import CorrectedDemand
+from curbcount.plans.corrections.restaging import compare_versions, corrected_trips
+from curbcount.plans.corrections.trip_store import TripStore, winning_corrections
+from curbcount.plans.study import Scope, Study
+from curbcount.sources.dataset import TRIPS, Dataset
 from curbcount.sources.files import join_path
-from curbcount.sources.workspace import new_folder
+from curbcount.sources.workspace import new_folder, stage
 
 
 def upsert_trip_corrections(
@@ -17,21 +21,35 @@ def upsert_trip_corrections(
 ) -> DataFrame:
     """Store the trips, merge their corrections, and return each trip's current version."""
     data = Dataset(spark, data_dir)
-    table = trip_table(spark, join_path(output or new_folder(spark), "current_trips"))
-    store_trips(data.trips(), table)
-    merge_corrections(data.corrections(), table)
+    table = TripStore(spark, join_path(output or new_folder(spark), "current_trips"))
+    table.create(data.trips())
+    table.merge(data.corrections())
     return table.read().select(
         "trip_id", "status", "correction_id", "published_at", *REQUIRED_COLUMNS
     )
 
 
 def refresh_demand_from_corrections(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Store the demand table, refresh the tract-months that corrections touch, and return it."""
-    data = Dataset(spark, data_dir)
-    trips, census = data.trips(), prepare_census(data.census())
-    table = stored_demand(spark, join_path(output or new_folder(spark), "current_demand"))
-    table.create(attach_census(monthly_demand(prepare_trips(trips)), census))
-    refresh_demand(table, trips, data.corrections(), census)
-    return table.read()
+    data = Study(spark, data_dir, scope)
+    demand = CorrectedDemand(spark, output or new_folder(spark), scope.rules)
+    demand.create(data.trips(), data.clean_census())
+    demand.apply(data.corrections(), data.clean_census())
+    return demand.table.read()
+
+
+def replace_staged_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
+    """Swap the staged trip year for its corrected version in one step; list what that changes."""
+    data, year = Dataset(spark, data_dir), scope.rules.year
+    table, export = staging_target(data, TRIPS, output)
+    period = date(year, 1, 1), date(year + 1, 1, 1)
+    uncorrected = trips_in_period(data.trips(), *period)
+    if not spark.catalog.tableExists(table.name):
+        table.replace(uncorrected)
+    winners = stage(winning_corrections(data.corrections()))
+    corrected = trips_in_period(corrected_trips(data.trips(), winners), *period)
+    return compare_versions(uncorrected, stage_snapshot(corrected, table, export), winners)

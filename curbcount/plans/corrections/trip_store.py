@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcount.functions.periods import year_month
 from curbcount.operators.columns import check_columns
 from curbcount.operators.versions import drop_copies, latest_per_key
-from curbcount.plans.batch.trips import START
 from curbcount.schemas import CORRECTIONS
-from curbcount.sources.versioned import VersionedTable
-from curbcount.sources.workspace import stage
+from curbcount.sources.bucketed import BucketedTable
+from curbcount.sources.files import join_path
+from curbcount.sources.versioned import ChangeLog
+from curbcount.sources.workspace import stage, staging_scope
 
 # Of two corrections, the later release wins, and then the greater id. No release date is earliest.
 PRECEDENCE = ["published_at", "correction_id"]
@@ -21,37 +21,50 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(corrections, ["trip_id"], PRECEDENCE)
 
 
-def trip_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored trips, by the calendar month of their start."""
-    return VersionedTable(spark, path, year_month(START), compact=False)
+def newer_than(winners: DataFrame, known: DataFrame) -> DataFrame:
+    """The winners that beat every known version of their trip, with the latest one as ``old``."""
+    latest = winning_corrections(known).select("trip_id", F.struct("*").alias("old"))
+    old = F.struct(*(F.col("old")[name].alias(name) for name in PRECEDENCE))
+    return winners.join(latest, "trip_id", "left").where(F.struct(*PRECEDENCE) > old)
 
 
-def store_trips(raw_trips: DataFrame, table: VersionedTable) -> None:
-    """Create the table, unless it exists, with all source columns and one row per ``trip_id``."""
-    uncorrected = {name: F.lit(None).cast(CORRECTIONS[name].dataType) for name in PRECEDENCE}
-    trips = drop_copies(raw_trips, ["trip_id"])
-    table.create(trips.withColumns({"status": F.lit("original"), **uncorrected}))
+class TripStore:
+    """Trips clustered by id, under an overlay of the corrections that have won so far.
 
+    A merge only adds to the overlay, so what it writes follows the release and not the table.
+    """
 
-def merge_corrections(corrections: DataFrame, table: VersionedTable) -> None:
-    """Replace known trips and insert new ones, with ``status`` "corrected" or "added".
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.base = BucketedTable(spark, join_path(path, "base"), "trip_id")
+        self.overlay = ChangeLog(spark, join_path(path, "overlay"))
 
-    A correction applies only if it beats the stored version, so order, batching and repetition
-    don't matter. Finding those reads five columns of the table, and only the months that lose or
-    gain a row are then rewritten.
-    """
-    winners = stage(winning_corrections(corrections))
-    # With a release small enough to broadcast, this filter spares the table its shuffle.
-    known = table.read().join(winners, "trip_id", "left_semi")
-    stored = known.select("trip_id", F.struct("status", START, *PRECEDENCE).alias("old"))
-    old = F.col("old")
-    is_newer = F.struct(*PRECEDENCE) > F.struct(*(old[name].alias(name) for name in PRECEDENCE))
-    status = F.when(old["status"] != "added", "corrected").otherwise("added")
-    compared = winners.join(stored, "trip_id", "left")
-    changes = stage(compared.where(is_newer).withColumn("status", status))
-
-    earlier_start = F.when(old.isNotNull(), old[START]).otherwise(F.col(START))
-    starts = changes.select(F.explode(F.array(START, earlier_start)).alias(START))
-    if months := table.partitions_of(starts):
-        kept = table.read(months).join(changes, "trip_id", "left_anti")
-        table.replace_partitions(kept.unionByName(changes.drop("old")), months)
+    def create(self, raw_trips: DataFrame) -> None:
+        """Create the table, unless it exists, with all source columns and one row per trip."""
+        uncorrected = {name: F.lit(None).cast(CORRECTIONS[name].dataType) for name in PRECEDENCE}
+        trips = drop_copies(raw_trips, ["trip_id"])
+        trips = trips.withColumns({"status": F.lit("original"), **uncorrected})
+        self.base.create(trips)
+        self.overlay.create_empty(trips.schema)
+
+    def merge(self, corrections: DataFrame) -> None:
+        """Replace known trips and insert new ones, with ``status`` "corrected" or "added".
+
+        A correction applies only if it beats the stored version, so order, batching and repetition
+        don't matter.
+        """
+        with staging_scope(corrections.sparkSession):
+            winners = stage(winning_corrections(corrections))
+            earlier = self.overlay.read().join(winners, "trip_id", "left_semi")
+            changes = newer_than(winners, self.base.matching(winners).unionByName(earlier))
+            status = F.when(F.col("old.status") != "added", "corrected").otherwise("added")
+            self.overlay.append(changes.withColumn("status", status))
+
+    def read(self) -> DataFrame:
+        """The current version of every trip."""
+        corrected = winning_corrections(self.overlay.read())
+        return self.base.read().join(corrected, "trip_id", "left_anti").unionByName(corrected)
+
+    def compact(self) -> None:
+        """Fold the overlay into the base, which rewrites the table but speeds up later reads."""
+        self.base.replace(self.read())
+        self.overlay.replace_partitions(self.overlay.read(()), self.overlay.partitions())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.numeric import log_rate
 from curbcount.operators.columns import conform, fan_out
-from curbcount.operators.joins import keep_selected
+from curbcount.operators.joins import flag_selected
 from curbcount.plans.dashboard.controls import RANGED_MEASURES, Controls, having_ranges, month_range
 from curbcount.plans.dashboard.measures import measure
 from curbcount.plans.dashboard.shapes import attach_tracts
@@ -75,7 +75,7 @@ def view_marks(
         raise ValueError("views that group by geoid10 need the tract boundaries")
     rows = month_range(view_rows(demand, boundaries), controls.bounds)
     for selected in selections:
-        rows = keep_selected(rows, selected)
+        rows = flag_selected(rows, selected, "chosen").where("chosen").drop("chosen")
     return having_ranges(summarise(rows, views, by), controls.bounds)
 
 

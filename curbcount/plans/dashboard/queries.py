@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcount.functions.periods import MONTHS
-from curbcount.plans.batch.demand import demand_table
-from curbcount.plans.dashboard import states, views
+from curbcount.plans.dashboard import states, views, worksheets
+from curbcount.plans.dashboard.controls import Controls
 from curbcount.plans.dashboard.extract import refresh_extract
 from curbcount.plans.dashboard.marks import evaluate, view_marks
 from curbcount.plans.dashboard.shapes import area_map
@@ -12,128 +12,148 @@ from curbcount.plans.dashboard.trend_lines import fit_trend_lines, view_trend_po
 from curbcount.plans.dashboard.workbook import table_sizes, write_views
 from curbcount.plans.handoff.loading import load, validate
 from curbcount.plans.handoff.queries import published_table
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import Dataset
 from curbcount.sources.files import join_path
 from curbcount.sources.workspace import checkpoint, new_folder
 
 
-def _demand(data: Dataset) -> DataFrame:
-    return demand_table(data.trips(), data.census())
+def _view(view: views.View, data: Study) -> DataFrame:
+    return evaluate(view, data.demand(), data.boundaries() if view.tract == "geoid10" else None)
 
 
-def _view(view: views.View, data: Dataset) -> DataFrame:
-    return evaluate(view, _demand(data), data.boundaries() if view.tract == "geoid10" else None)
+def _dashboard_inputs(data: Study) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return data.demand(), data.boundaries(), data.dashboard_states(), data.view_selections()
 
 
-def _dashboard_inputs(data: Dataset) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return _demand(data), data.boundaries(), data.dashboard_states(), data.view_selections()
-
-
-def income_vs_log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_vs_log_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each tract's income against its log trips per resident, with the trend."""
-    return _view(views.INCOME, Dataset(spark, data_dir))
+    return _view(views.INCOME, Study(spark, data_dir, scope))
 
 
-def no_car_vs_log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_car_vs_log_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of carless households against log trips per household, with the trend."""
-    return _view(views.NO_CAR, Dataset(spark, data_dir))
+    return _view(views.NO_CAR, Study(spark, data_dir, scope))
 
 
-def transit_vs_log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_vs_log_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of transit commuters against log trips per resident, with the trend."""
-    return _view(views.TRANSIT, Dataset(spark, data_dir))
+    return _view(views.TRANSIT, Study(spark, data_dir, scope))
 
 
-def income_vs_household_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_vs_household_demand(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Each tract's income against its trips per household, logged and plain, with both trends."""
-    return _view(views.HOUSEHOLD, Dataset(spark, data_dir))
+    return _view(views.HOUSEHOLD, Study(spark, data_dir, scope))
 
 
-def walk_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_vs_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of commuters who walk against trips per resident, with the trend."""
-    return _view(views.WALK, Dataset(spark, data_dir))
+    return _view(views.WALK, Study(spark, data_dir, scope))
 
 
-def demand_by_car_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_car_share(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Mean monthly trips per resident, in bins of the share of commuters who go by car."""
-    return _view(views.CAR_SHARE, Dataset(spark, data_dir))
+    return _view(views.CAR_SHARE, Study(spark, data_dir, scope))
 
 
-def no_car_box_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_car_box_points(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each tract's trips per household in its bin of carless households, with outliers flagged."""
-    return _view(views.NO_CAR_BOX, Dataset(spark, data_dir))
+    return _view(views.NO_CAR_BOX, Study(spark, data_dir, scope))
 
 
-def demand_box_by_no_car(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_box_by_no_car(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Quartiles, whiskers and outliers of trips per household, by bin of carless households."""
-    data = Dataset(spark, data_dir)
-    marks = view_marks([views.NO_CAR_BOX], _demand(data), data.boundaries())
+    data = Study(spark, data_dir, scope)
+    marks = view_marks([views.NO_CAR_BOX], data.demand(), data.boundaries())
     return views.NO_CAR_BOX.boxes(checkpoint(marks))
 
 
-def demand_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_map(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Log trips per household for each drawable tract, with tooltip measures and its shape."""
-    return _view(views.DEMAND_MAP, Dataset(spark, data_dir))
+    return _view(views.DEMAND_MAP, Study(spark, data_dir, scope))
 
 
-def no_car_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_car_map(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of carless households for each drawable tract with demand, with its shape."""
-    return _view(views.NO_CAR_MAP, Dataset(spark, data_dir))
+    return _view(views.NO_CAR_MAP, Study(spark, data_dir, scope))
 
 
-def community_area_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_area_map(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The demand map by community area, each with the polygons of its tracts."""
-    data = Dataset(spark, data_dir)
-    return area_map(_demand(data), data.boundaries())
+    data = Study(spark, data_dir, scope)
+    return area_map(data.demand(), data.boundaries())
 
 
-def view_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_trend_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Size, slope, intercept and goodness of fit of the views' six trend lines."""
-    data = Dataset(spark, data_dir)
-    return fit_trend_lines(view_trend_points(_demand(data), data.boundaries()))
+    data = Study(spark, data_dir, scope)
+    return fit_trend_lines(view_trend_points(data.demand(), data.boundaries()))
 
 
-def monthly_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The six trend lines fitted to each month alone, to show whether they hold all year."""
-    data = Dataset(spark, data_dir)
-    points = view_trend_points(_demand(data), data.boundaries(), by=["month"])
+    data = Study(spark, data_dir, scope)
+    points = view_trend_points(data.demand(), data.boundaries(), by=["month"])
     return fit_trend_lines(points, month=MONTHS)
 
 
-def refresh_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_views(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    controls: Controls = Controls(),
+    scope: Scope = Scope(),
+) -> DataFrame:
     """Write all nine views, their trend lines and boxes from one scan; return the tables' sizes."""
-    data, folder = Dataset(spark, data_dir), join_path(output or new_folder(spark), "views")
-    return table_sizes(write_views(_demand(data), data.boundaries(), folder))
+    data, folder = Study(spark, data_dir, scope), join_path(output or new_folder(spark), "views")
+    return table_sizes(write_views(data.demand(), data.boundaries(), folder, controls))
 
 
-def tract_summary_by_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_summary_by_controls(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Demand per tract under each saved setting of the month, income and no-car controls."""
-    data = Dataset(spark, data_dir)
-    return states.summary_by_controls(_demand(data), data.dashboard_states())
+    data = Study(spark, data_dir, scope)
+    return states.summary_by_controls(data.demand(), data.dashboard_states())
 
 
-def select_demand_by_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_demand_by_marks(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Demand per tract, cross-filtered by the marks selected in each saved state."""
-    return states.summary_by_selections(*_dashboard_inputs(Dataset(spark, data_dir)))
+    return states.summary_by_selections(*_dashboard_inputs(Study(spark, data_dir, scope)))
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write the five sheets, trend lines and boxes of every saved state; return what is plotted."""
     folder = join_path(output or new_folder(spark), "dashboard")
-    tables = states.write_dashboard(*_dashboard_inputs(Dataset(spark, data_dir)), folder)
+    tables = states.write_dashboard(*_dashboard_inputs(Study(spark, data_dir, scope)), folder)
     return states.plotted_marks(tables)
 
 
-def dashboard_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_worksheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
+    """Write the four other views and their trend lines in every saved state; return their marks."""
+    data, folder = Study(spark, data_dir, scope), output or new_folder(spark)
+    inputs = data.demand(), data.boundaries(), data.dashboard_states()
+    tables = worksheets.write_worksheets(*inputs, join_path(folder, "worksheets"))
+    return worksheets.plotted_panes(tables)
+
+
+def dashboard_trend_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The dashboard's two trend lines under each saved state's controls and selections."""
-    data = Dataset(spark, data_dir)
+    data = Study(spark, data_dir, scope)
     marks = states.dashboard_marks(*_dashboard_inputs(data), views.TREND_SHEETS)
     return states.state_trend_lines(marks, data.dashboard_states())
 
 
-def dashboard_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_boxes(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The dashboard's box plot under each saved state's controls and selections."""
-    marks = states.dashboard_marks(*_dashboard_inputs(Dataset(spark, data_dir)), [views.NO_CAR_BOX])
+    data = Study(spark, data_dir, scope)
+    marks = states.dashboard_marks(*_dashboard_inputs(data), [views.NO_CAR_BOX])
     return states.state_boxes(checkpoint(marks))
 
 

@@ -5,7 +5,7 @@ selections stay tables throughout. Demand rows are aggregated once per range of
 the finest groups that any sheet tells apart, and only cells are repeated for states and sheets.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.logic import all_of, fails
 from curbcount.functions.periods import MONTHS
-from curbcount.operators.joins import join_null_safe, union_all
+from curbcount.operators.joins import flag_selected, join_null_safe, union_all
 from curbcount.operators.trends import linear_trend
 from curbcount.plans.dashboard import views
 from curbcount.plans.dashboard.controls import (
@@ -27,16 +27,13 @@ from curbcount.plans.dashboard.marks import needed_measures, summarise, view_row
 from curbcount.plans.dashboard.measures import mergeable_measures, merged_measure
 from curbcount.plans.dashboard.trend_lines import fit_names, trend_points
 from curbcount.plans.dashboard.views import SHEETS, TREND_SHEETS, View
-from curbcount.sources.parquet import replace_folders
+from curbcount.plans.dashboard.workbook import write_tables
 from curbcount.sources.workspace import stage
 
 _STATE = ["state_id"]
 _PERIOD = ["month_min", "month_max"]
 _CELL = ["tract_id", "geoid10", views.CAR_BINS.name, views.NO_CAR_BINS.name]
 
-# Shares end at 1, so no sheet has a bin beyond this one.
-_LAST_BIN = int(1 / min(sheet.bins.width for sheet in SHEETS if sheet.bins))
-
 # The measures that each sheet plots on its x and y axis.
 AXES = {
     views.INCOME: ("avg_median_income", "avg_log_trips_per_capita"),
@@ -66,56 +63,25 @@ def _measure_by_state(
     return measured.join(states, _PERIOD)
 
 
-def _mark(sheet: Column, bin_index: Column) -> Column:
-    return F.concat_ws(":", sheet, bin_index)
-
-
-def _selected_marks(selections: DataFrame) -> DataFrame:
-    """The selections on dashboard sheets, as a ``tract`` and a ``mark`` of sheet and bin.
-
-    The mark is null if the sheet can't have it. That leaves a few dozen possible marks, which
-    bounds every set of them.
-    """
-    sheet, bin_index = F.col("sheet"), F.col("bin_index")
-
-    def on_sheets(has: Callable[[View], object]) -> Column:
-        return sheet.isin([view.name for view in SHEETS if has(view)])
-
-    undrawn = on_sheets(lambda view: isinstance(view, views.TractMap)) & F.isnull("tract")
-    return (
-        selections.where(sheet.isin([view.name for view in SHEETS]))
-        .withColumn("tract", F.when(on_sheets(lambda view: view.tract), F.col("tract")))
-        .withColumn("bin_index", F.when(on_sheets(lambda view: view.bins), bin_index))
-        .withColumn(
-            "mark",
-            F.when(fails(undrawn | ~bin_index.between(0, _LAST_BIN)), _mark(sheet, bin_index)),
-        )
-    )
+def _selected_on(view: View, selections: DataFrame) -> DataFrame:
+    """The marks that are selected on a sheet, under the names that cells give their key."""
+    chosen = selections.where(F.col("sheet") == view.name)
+    if isinstance(view, views.TractMap):  # The mark without a boundary is never drawn.
+        chosen = chosen.where(F.isnotnull("tract"))
+    key = [f"tract AS {view.tract}"] if view.tract else []
+    key += [f"bin_index AS {view.bins.name}"] if view.bins else []
+    return chosen.selectExpr(*_STATE, *key)
 
 
 def _with_selections(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """Add ``passes_<sheet>``: whether the state's selection on that sheet lets the cell by."""
-    chosen = _selected_marks(selections)
-    per_state = chosen.groupBy(_STATE).agg(
-        F.collect_set("sheet").alias("selecting_sheets"),
-        F.collect_set(F.when(F.isnull("tract"), F.col("mark"))).alias("tractless_marks"),
-    )
-    per_tract = chosen.groupBy(*_STATE, F.col("tract").alias("tract_id")).agg(
-        F.collect_set("mark").alias("tract_marks")
-    )
-
-    def passes(view: View) -> Column:
-        has_tract = F.isnotnull(view.tract) if view.tract else F.lit(False)
-        selected = F.when(has_tract, F.col("tract_marks")).otherwise(F.col("tractless_marks"))
-        own = _mark(F.lit(view.name), F.col(view.bins.name) if view.bins else F.lit(None))
-        is_selected = F.array_contains(selected, own).eqNullSafe(True)
-        return is_selected | fails(F.array_contains("selecting_sheets", view.name))
-
-    return (
-        cells.join(per_state, _STATE, "left")
-        .join(per_tract, [*_STATE, "tract_id"], "left")
-        .withColumns({f"passes_{view.name}": passes(view) for view in SHEETS})
-    )
+    selects = (F.expr(f"any(sheet = '{view.name}') AS selects_{view.name}") for view in SHEETS)
+    cells, passes = cells.join(selections.groupBy(_STATE).agg(*selects), _STATE, "left"), {}
+    for view in SHEETS:
+        flag = f"passes_{view.name}"
+        cells = flag_selected(cells, _selected_on(view, selections), flag)
+        passes[flag] = F.col(flag) | fails(f"selects_{view.name}")
+    return cells.withColumns(passes)
 
 
 def _passes_others(view: View | None) -> Column:
@@ -145,21 +111,26 @@ def dashboard_marks(
     demand: DataFrame,
     boundaries: DataFrame,
     states: DataFrame,
-    selections: DataFrame,
+    selections: DataFrame | None,
     sheets: Sequence[View] = SHEETS,
 ) -> DataFrame:
     """The marks of the sheets in every state. A sheet isn't filtered by its own selection."""
     states = complete_states(states)
     cells = _measure_by_state(view_rows(demand, boundaries), states, _CELL, needed_measures(sheets))
-    cells = _with_selections(cells, selections)
-    marks = summarise(cells, sheets, _STATE, _passes_others, merged_measure)
+    if selections is None:
+        marks = summarise(cells, sheets, _STATE, aggregate=merged_measure)
+    else:
+        cells = _with_selections(cells, selections)
+        marks = summarise(cells, sheets, _STATE, _passes_others, merged_measure)
     return having_ranges(marks.join(states, _STATE), _state_bounds()).select(marks.columns)
 
 
-def state_trend_lines(marks: DataFrame, states: DataFrame) -> DataFrame:
-    """The dashboard's two trend lines in every state, also where no mark is left."""
-    every_line = states.select(*_STATE, F.explode(F.lit(fit_names(TREND_SHEETS))).alias("fit"))
-    points = union_all([trend_points(marks, TREND_SHEETS, _STATE), every_line])
+def state_trend_lines(
+    marks: DataFrame, states: DataFrame, sheets: Sequence[View] = TREND_SHEETS
+) -> DataFrame:
+    """The sheets' trend lines in every state, also where no mark is left."""
+    every_line = states.select(*_STATE, F.explode(F.lit(fit_names(sheets))).alias("fit"))
+    points = union_all([trend_points(marks, sheets, _STATE), every_line])
     return linear_trend(points, "x", "y", [*_STATE, "fit"])
 
 
@@ -173,10 +144,11 @@ def write_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace a folder per sheet, and ``trend_lines`` and ``boxes``; return them by name."""
     marks = stage(dashboard_marks(demand, boundaries, states, selections))
-    tables = {sheet.name: partial(sheet.table, marks, boundaries, _STATE) for sheet in SHEETS}
-    tables["trend_lines"] = partial(state_trend_lines, marks, states)
-    tables["boxes"] = partial(state_boxes, marks)
-    return replace_folders(demand.sparkSession, tables, folder)
+    statistics = {
+        "trend_lines": partial(state_trend_lines, marks, states),
+        "boxes": partial(state_boxes, marks),
+    }
+    return write_tables(SHEETS, marks, boundaries, statistics, folder, _STATE)
 
 
 def plotted_marks(tables: Mapping[str, DataFrame]) -> DataFrame:

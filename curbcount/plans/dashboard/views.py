@@ -3,7 +3,7 @@
 A mark is one dot, bar or shape of a chart: a group of demand rows with its measures.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.logic import all_of
 from curbcount.functions.numeric import bin_index, finite
+from curbcount.operators.joins import join_null_safe
 from curbcount.operators.quantiles import box_stats, is_outlier, with_quartiles
 from curbcount.operators.trends import with_trends
 from curbcount.plans.dashboard.shapes import with_shapes
@@ -84,6 +85,19 @@ class Scatter(View):
         lines = {trend.column: (trend.x, trend.y) for trend in self.trends}
         return with_trends(self.points(marks, by), lines, by)
 
+    def against(
+        self, marks: DataFrame, statistics: Mapping[str, DataFrame], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The same table, from ``trend_lines`` that have been fitted already."""
+        points = self.points(marks, by)
+        for trend in self.trends:
+            lines = statistics["trend_lines"].where(F.col("fit") == trend.fit)
+            lines = lines.select(*by, F.struct("slope", "intercept").alias("line"))
+            fitted = points.join(lines, [*by]) if by else points.withColumn("line", lines.scalar())
+            value = f"line.intercept + line.slope * {trend.x} AS {trend.column}"
+            points = fitted.selectExpr(*points.columns, value)
+        return points
+
 
 class Bars(View):
     """Each mark comes with the lower edge of its bin."""
@@ -103,6 +117,14 @@ class BoxPlot(View):
         boxed = with_quartiles(points, value, [*by, "bin_index"])
         return boxed.select(*points.columns, is_outlier(value).alias("is_outlier"))
 
+    def against(
+        self, marks: DataFrame, statistics: Mapping[str, DataFrame], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The same table, from ``boxes`` that have been measured already."""
+        points, (value,), key = self.points(marks, by), self.measures, [*by, "bin_index"]
+        boxed = join_null_safe(points, statistics["boxes"].select(*key, "q1", "q3"), key, "left")
+        return boxed.select(*points.columns, is_outlier(value).alias("is_outlier"))
+
     def boxes(self, marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The box of each bin."""
         key = [*by, "bin_index"]

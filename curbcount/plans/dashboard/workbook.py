@@ -1,6 +1,6 @@
 """Refreshing every view at once, from a single pass over the demand table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,37 @@ from curbcount.operators.joins import union_all
 from curbcount.plans.dashboard.controls import Controls
 from curbcount.plans.dashboard.marks import view_marks
 from curbcount.plans.dashboard.trend_lines import fit_trend_lines, trend_points
-from curbcount.plans.dashboard.views import ALL_VIEWS, NO_CAR_BOX
+from curbcount.plans.dashboard.views import ALL_VIEWS, NO_CAR_BOX, View
 from curbcount.sources.parquet import replace_folders
 from curbcount.sources.workspace import stage
 
 
+def write_tables(
+    views: Sequence[View],
+    marks: DataFrame,
+    boundaries: DataFrame,
+    statistics: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    by: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """Write the statistics and the views. Those that compare marks read the written statistics."""
+    spark = marks.sparkSession
+    plain = {v.name: partial(v.table, marks, boundaries, by) for v in views if not v.compares_marks}
+    written = replace_folders(spark, {**statistics, **plain}, folder)
+    rest = {v.name: partial(v.against, marks, written, by) for v in views if v.compares_marks}
+    return written | replace_folders(spark, rest, folder)
+
+
 def write_views(
     demand: DataFrame, boundaries: DataFrame, folder: str, controls: Controls = Controls()
 ) -> dict[str, DataFrame]:
     """Replace a folder per view, and ``trend_lines`` and ``boxes``; return them by name."""
     marks = stage(view_marks(ALL_VIEWS, demand, boundaries, controls))
-    tables = {view.name: partial(view.table, marks, boundaries) for view in ALL_VIEWS}
-    tables["trend_lines"] = partial(fit_trend_lines, trend_points(marks))
-    tables["boxes"] = partial(NO_CAR_BOX.boxes, marks)
-    return replace_folders(demand.sparkSession, tables, folder)
+    statistics = {
+        "trend_lines": partial(fit_trend_lines, trend_points(marks)),
+        "boxes": partial(NO_CAR_BOX.boxes, marks),
+    }
+    return write_tables(ALL_VIEWS, marks, boundaries, statistics, folder)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.trips import accepted_trips, prepare_trips
 from curbcount.plans.estimates import sketches
 from curbcount.plans.estimates.samples import tract_sample
-from curbcount.sources.dataset import Dataset
+from curbcount.plans.study import Scope, Study
 
 
-def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_quantiles(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Monthly quantiles of duration, distance, total and tip rate, from the 1st to the 99th."""
-    return sketches.monthly_quantiles(prepare_trips(Dataset(spark, data_dir).trips()))
+    return sketches.monthly_quantiles(Study(spark, data_dir, scope).clean_trips())
 
 
-def approx_taxis_per_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_taxis_per_tract(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """About how many different taxis serve each tract, per month and (month 0) over the year."""
-    return sketches.distinct_taxis(accepted_trips(Dataset(spark, data_dir).trips()))
+    return sketches.distinct_taxis(Study(spark, data_dir, scope).accepted_trips())
 
 
-def approx_busiest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_flows(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The pairs of tracts that carry at least a thousandth of all trips, with estimated counts."""
-    return sketches.busiest_flows(accepted_trips(Dataset(spark, data_dir).trips()))
+    return sketches.busiest_flows(Study(spark, data_dir, scope).accepted_trips())
 
 
-def sample_trips_by_tract(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_trips_by_tract(
+    spark: SparkSession, data_dir: str, seed: int = 0, scope: Scope = Scope()
+) -> DataFrame:
     """A weighted sample of up to 50 trips per tract, which covers quiet tracts like busy ones."""
-    return tract_sample(accepted_trips(Dataset(spark, data_dir).trips()), seed=seed)
+    return tract_sample(Study(spark, data_dir, scope).accepted_trips(), seed=seed)

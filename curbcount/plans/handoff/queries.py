@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcount.functions.csv_fields import field_values, split_fields
-from curbcount.plans.batch.demand import TRIP_MEASURES, demand_table
+from curbcount.plans.batch.demand import TRIP_MEASURES
 from curbcount.plans.batch.layers import CSV_LAYER, JobPaths
+from curbcount.plans.handoff.audit import audit_demand, trace_to_lines
 from curbcount.plans.handoff.loading import MergedDeliveries, load, publish, validate
 from curbcount.plans.handoff.validation import file_verdicts, is_data_line, parse_lines
+from curbcount.plans.study import Scope, Study
 from curbcount.schemas import DEMAND, DEMAND_KEY
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.csv_files import only_data_file, read_lines, write_single_csv
@@ -22,11 +24,13 @@ def published_table(output: str) -> CatalogTable:
     return CatalogTable.in_folder(output, "demand")
 
 
-def export_demand_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_demand_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write the demand table as one sorted CSV file; return key and trip measures of each line."""
-    data = Dataset(spark, data_dir)
+    data = Study(spark, data_dir, scope)
     folder = join_path(output or new_folder(spark), CSV_LAYER)
-    write_single_csv(demand_table(data.trips(), data.census()), folder, DEMAND_KEY)
+    write_single_csv(data.demand(), folder, DEMAND_KEY)
     return (
         read_lines(spark, only_data_file(spark, folder))
         .where(is_data_line())
@@ -53,11 +57,13 @@ def load_demand_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     return delivery.rows
 
 
-def publish_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Go from raw inputs through the layers and the CSV file to the typed table, and return it."""
     paths = JobPaths.resolve(root=data_dir, output=output or new_folder(spark))
     table = published_table(paths.output)
-    publish(spark, paths, table)
+    publish(spark, paths, table, scope.rules, scope.county)
     return table.read(spark)
 
 
@@ -66,3 +72,14 @@ def merge_handoff_files(spark: SparkSession, data_dir: str, output: str | None =
     merged = MergedDeliveries(spark, output or new_folder(spark))
     merged.merge(validate(Dataset(spark, data_dir).handoff_lines()))
     return merged.table.read()
+
+
+def audit_published_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The delivered lines whose published rows break the table's rules; loads it if absent."""
+    delivery = validate(Dataset(spark, data_dir).handoff_lines())
+    table = published_table(output or new_folder(spark))
+    if not spark.catalog.tableExists(table.name):
+        load(delivery, table)
+    return trace_to_lines(audit_demand(table.read(spark)), delivery.rows)

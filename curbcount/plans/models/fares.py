@@ -12,20 +12,21 @@ from curbcount.plans.batch.census import tract_profiles
 from curbcount.plans.batch.trips import START, TripRules
 from curbcount.sources.workspace import stage
 
-FIRST_SCORED_DAY = date(TripRules.year, 11, 1)
+FIRST_SCORED_MONTH = 11
 METER = ("trip_miles", "trip_seconds")
 TIP_FEATURES = ("trip_miles", "log_income", "no_car_share")
 
 _TIP_MODEL = "term string, coefficient double, log_loss double, trips bigint, tipped_trips bigint"
 
 
-def score_fares(accepted: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
-    """Each distinct trip from ``first_day`` on, with the fare that the earlier ones suggest.
+def score_fares(accepted: DataFrame, year: int = TripRules.year) -> DataFrame:
+    """Each distinct trip from the year's November on, with the fare that the earlier ones suggest.
 
     A meter charges for the start, the distance and the time. Those rates are fitted by least
     absolute error, so that the inflated fares being looked for don't raise what counts as usual.
     """
     trips = accepted.select("trip_id", "tract_id", START, "fare", *METER).distinct()
+    first_day = date(year, FIRST_SCORED_MONTH, 1)
     is_early = F.col(START) < str(first_day)  # This reaches the scan, so each part reads its own.
     examples = stage(trips.where(is_early & (F.col("fare") > 0)).groupBy("fare", *METER).count())
     count, paid = examples.agg(F.sum("count"), F.expr("sum(fare * count)")).first()

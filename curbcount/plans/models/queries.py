@@ -2,88 +2,91 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.census import prepare_census
-from curbcount.plans.batch.demand import demand_table
-from curbcount.plans.batch.layers import clean_layers
-from curbcount.plans.batch.trips import accepted_trips
 from curbcount.plans.dashboard.trend_lines import view_trend_points
 from curbcount.plans.models import fares, residents, segments, tract_demand, trend_checks
 from curbcount.plans.models.anomalies import score_anomalies
 from curbcount.plans.models.forecast import forecast_december
 from curbcount.plans.reports.tracts import annual_demand, monthly_grid
-from curbcount.sources.dataset import Dataset
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder
 from curbcount.sources.workspace import new_folder
 
 
-def _trend_points(data: Dataset) -> DataFrame:
-    return view_trend_points(demand_table(data.trips(), data.census()), data.boundaries())
+def _trend_points(data: Study) -> DataFrame:
+    return view_trend_points(data.demand(), data.boundaries())
 
 
-def bootstrap_trend_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_trend_intervals(
+    spark: SparkSession, data_dir: str, seed: int = 0, scope: Scope = Scope()
+) -> DataFrame:
     """The slopes of the views' six trend lines, with 95% bootstrap intervals."""
-    return trend_checks.slope_intervals(_trend_points(Dataset(spark, data_dir)), seed=seed)
+    return trend_checks.slope_intervals(_trend_points(Study(spark, data_dir, scope)), seed=seed)
 
 
-def robust_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_trend_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The six trend lines refitted so that a few tracts with extreme demand don't decide them."""
-    return trend_checks.robust_lines(_trend_points(Dataset(spark, data_dir)))
+    return trend_checks.robust_lines(_trend_points(Study(spark, data_dir, scope)))
 
 
-def demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_regression(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The joint effects of income, car ownership, commuting and education on tract demand."""
-    return tract_demand.regress_demand(annual_demand(*clean_layers(Dataset(spark, data_dir))))
+    return tract_demand.regress_demand(annual_demand(*Study(spark, data_dir, scope).clean_layers()))
 
 
-def expected_tract_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_tract_trips(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The trips that each tract's residents suggest, and how its true count compares."""
-    return tract_demand.expected_trips(annual_demand(*clean_layers(Dataset(spark, data_dir))))
+    return tract_demand.expected_trips(annual_demand(*Study(spark, data_dir, scope).clean_layers()))
 
 
-def forecast_tract_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_tract_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each tract's December trips as forecast from its earlier months, beside what happened."""
-    return forecast_december(monthly_grid(*clean_layers(Dataset(spark, data_dir))))
+    grid = monthly_grid(*Study(spark, data_dir, scope).clean_layers())
+    return forecast_december(grid, scope.rules.year)
 
 
-def tract_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_segment_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Eight standardised measures of demand, timing and residents for each served tract."""
-    return segments.segment_features(*clean_layers(Dataset(spark, data_dir)))
+    return segments.segment_features(*Study(spark, data_dir, scope).clean_layers())
 
 
 def segment_tracts(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = 0,
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """The served tracts in five segments. Their mean positions go to ``segment_centres``."""
-    found = segments.tract_segments(tract_segment_features(spark, data_dir), seed=seed)
+    found = segments.tract_segments(tract_segment_features(spark, data_dir, scope), seed=seed)
     replace_folder(found.centres, join_path(output or new_folder(spark), "segment_centres"))
     return found.members
 
 
 def census_principal_components(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Three indices per tract that condense the eight shares. Loadings go to ``index_axes``."""
-    found = residents.neighbourhood_indices(prepare_census(Dataset(spark, data_dir).census()))
+    found = residents.neighbourhood_indices(Study(spark, data_dir, scope).clean_census())
     replace_folder(found.axes, join_path(output or new_folder(spark), "index_axes"))
     return found.tracts
 
 
-def impute_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_median_income(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Estimates for the missing incomes, which would otherwise drop their tracts from the views."""
-    return residents.impute_income(prepare_census(Dataset(spark, data_dir).census()))
+    return residents.impute_income(Study(spark, data_dir, scope).clean_census())
 
 
-def predict_trip_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_trip_fare(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """November's and December's fares against the usual ones, to expose zero and inflated fares."""
-    return fares.score_fares(accepted_trips(Dataset(spark, data_dir).trips()))
+    return fares.score_fares(Study(spark, data_dir, scope).accepted_trips(), scope.rules.year)
 
 
-def tipping_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tipping_model(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How the odds of a recorded tip depend on trip length and the pickup tract's residents."""
-    return fares.tip_odds(*clean_layers(Dataset(spark, data_dir)))
+    return fares.tip_odds(*Study(spark, data_dir, scope).clean_layers())
 
 
-def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_trip_anomalies(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How unusual each clean trip is for its route and hour, to catch what fixed limits miss."""
-    return score_anomalies(accepted_trips(Dataset(spark, data_dir).trips()))
+    return score_anomalies(Study(spark, data_dir, scope).accepted_trips())

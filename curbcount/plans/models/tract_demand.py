@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcount.functions.numeric import log_rate
+from curbcount.functions.numeric import log_rate, weighted_sum
 from curbcount.operators.columns import literal_rows
 from curbcount.operators.linear_models import fit_linear_model, poisson_loss
 from curbcount.operators.moments import least_squares
@@ -33,6 +33,14 @@ def regress_demand(annual: DataFrame) -> DataFrame:
     return literal_rows(annual.sparkSession, rows, _COEFFICIENTS)
 
 
+def demand_residuals(annual: DataFrame) -> DataFrame:
+    """Each fitted tract's ``residual`` under ``regress_demand``; null if there is no fit."""
+    tracts, fitted = _described_tracts(annual), F.lit(None)
+    if fit := least_squares(tracts, FEATURES, "log_demand"):
+        fitted = weighted_sum([F.lit(1.0), *FEATURES], fit.coefficients)
+    return tracts.select("tract_id", (F.col("log_demand") - fitted).alias("residual"))
+
+
 def expected_trips(annual: DataFrame) -> DataFrame:
     """Each tract's trips beside those that a Poisson regression expects for its residents.
 

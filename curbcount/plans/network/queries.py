@@ -2,43 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.census import prepare_census
-from curbcount.plans.batch.trips import accepted_trips
 from curbcount.plans.network import analysis
 from curbcount.plans.network.flows import flow_table, net_flow, with_origin_share
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import Dataset
 
 
-def _flows(data: Dataset) -> DataFrame:
-    return flow_table(accepted_trips(data.trips()))
+def _flows(data: Study) -> DataFrame:
+    return flow_table(data.accepted_trips())
 
 
-def tract_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_flows(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Trips, revenue and travel time for every pair of pickup and drop-off tract."""
-    return with_origin_share(_flows(Dataset(spark, data_dir)))
+    return with_origin_share(_flows(Study(spark, data_dir, scope)))
 
 
-def tract_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_net_flow(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Monthly drop-offs against pickups, to find tracts that taxis leave without a fare."""
-    data = Dataset(spark, data_dir)
-    return net_flow(accepted_trips(data.trips()), prepare_census(data.census()))
+    data = Study(spark, data_dir, scope)
+    return net_flow(data.accepted_trips(), data.clean_census())
 
 
-def tract_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_flow_rank(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Tracts scored by how strongly the network of trips leads to them."""
-    return analysis.flow_rank(_flows(Dataset(spark, data_dir)))
+    return analysis.flow_rank(_flows(Study(spark, data_dir, scope)))
 
 
-def travel_time_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_time_from_hub(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The least taxi time from the busiest tract to each other one, directly or by a chain."""
-    return analysis.minutes_from_hub(_flows(Dataset(spark, data_dir)))
+    return analysis.minutes_from_hub(_flows(Study(spark, data_dir, scope)))
 
 
-def balance_trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_trip_flows(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The flows rescaled to account for the trips that have one tract withheld."""
-    return analysis.balanced_flows(Dataset(spark, data_dir).trips())
+    return analysis.balanced_flows(Dataset(spark, data_dir).trips(), scope.rules)
 
 
-def flow_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def flow_communities(
+    spark: SparkSession, data_dir: str, seed: int = 0, scope: Scope = Scope()
+) -> DataFrame:
     """The tracts divided into travel markets, with the modularity of that division."""
-    return analysis.travel_markets(_flows(Dataset(spark, data_dir)), seed)
+    return analysis.travel_markets(_flows(Study(spark, data_dir, scope)), seed)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.census import prepare_census
-from curbcount.plans.batch.trips import PICKUP, START, accepted_trips, prepare_trips
+from curbcount.plans.batch.trips import PICKUP, START
 from curbcount.plans.quality import accounting, profiles, rejects
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import Dataset
 from curbcount.sources.files import join_path
 from curbcount.sources.parquet import replace_folder
@@ -16,58 +16,66 @@ def profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.column_profile(Dataset(spark, data_dir).trips())
 
 
-def trip_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_measure_histograms(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Histograms of duration, distance, total and speed, showing where the outlier limits cut."""
-    return profiles.measure_histograms(Dataset(spark, data_dir).trips())
+    return profiles.measure_histograms(Dataset(spark, data_dir).trips(), scope.rules)
 
 
-def outlier_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_limit_sensitivity(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Monthly demand with the outlier limits at 25, 50, 100 and 200 percent."""
-    return profiles.limit_sensitivity(Dataset(spark, data_dir).trips())
+    return profiles.limit_sensitivity(Dataset(spark, data_dir).trips(), scope.rules)
 
 
-def trip_rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_rule_funnel(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How many trips each of the seven cleaning rules removes, in order and on its own."""
-    return rejects.rule_funnel(Dataset(spark, data_dir).trips())
+    return rejects.rule_funnel(Dataset(spark, data_dir).trips(), scope.rules)
 
 
 def quarantine_rejected_trips(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Replace the quarantine of dropped trips, and list them with the rules that they break."""
     folder = join_path(output or new_folder(spark), "rejected_trips")
-    stored = replace_folder(rejects.rejected_trips(Dataset(spark, data_dir).trips()), folder)
+    rejected = rejects.rejected_trips(Dataset(spark, data_dir).trips(), scope.rules)
+    stored = replace_folder(rejected, folder)
     return stored.select("trip_id", START, PICKUP, "first_rule", "failed_rules")
 
 
 def quarantine_rejected_census(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Replace the quarantine of dropped census rows, and list them with their faults."""
     folder = join_path(output or new_folder(spark), "rejected_census")
-    stored = replace_folder(rejects.rejected_census(Dataset(spark, data_dir).census()), folder)
+    rejected = rejects.rejected_census(Dataset(spark, data_dir).census(), scope.county)
+    stored = replace_folder(rejected, folder)
     return stored.select("geo_id", "tract_id", "reason", "failed_columns")
 
 
-def census_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_key_conflicts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The tracts with several census rows, and how much they inflate the demand table."""
-    data = Dataset(spark, data_dir)
-    return accounting.key_conflicts(prepare_trips(data.trips()), prepare_census(data.census()))
+    data = Study(spark, data_dir, scope)
+    return accounting.key_conflicts(data.clean_trips(), data.clean_census())
 
 
-def tract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_coverage(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Whether each tract has trips, census figures and a shape, and so why it may be missing."""
-    data = Dataset(spark, data_dir)
-    trips, census = prepare_trips(data.trips()), prepare_census(data.census())
+    data = Study(spark, data_dir, scope)
+    trips, census = data.clean_trips(), data.clean_census()
     return accounting.coverage(trips, census, data.boundaries())
 
 
-def reconcile_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_demand_totals(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Monthly trips and revenue from the raw feed to the demand table, with every loss named."""
-    data = Dataset(spark, data_dir)
-    return accounting.reconcile(data.trips(), prepare_census(data.census()))
+    data = Study(spark, data_dir, scope)
+    return accounting.reconcile(data.trips(), data.clean_census(), scope.rules, scope.county)
 
 
-def demand_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_without_repeats(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Monthly demand with copied and resent trips counted once, beside the full counts."""
-    return accounting.recount_without_repeats(accepted_trips(Dataset(spark, data_dir).trips()))
+    return accounting.recount_without_repeats(Study(spark, data_dir, scope).accepted_trips())

@@ -2,59 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.layers import clean_layers
-from curbcount.plans.batch.trips import accepted_trips, prepare_trips
-from curbcount.plans.reports import inequality, trip_patterns
+from curbcount.plans.reports import inequality, shifts, trip_patterns
 from curbcount.plans.reports.tracts import annual_demand, area_rollup, monthly_grid, monthly_series
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import Dataset
 
 
-def annual_tract_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_tract_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """One yearly row per census tract, with or without trips, with means weighted by trip."""
-    return annual_demand(*clean_layers(Dataset(spark, data_dir)))
+    return annual_demand(*Study(spark, data_dir, scope).clean_layers())
 
 
-def dense_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_monthly_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Every tract's twelve monthly counts, with change, moving mean, running total and season."""
-    return monthly_series(monthly_grid(*clean_layers(Dataset(spark, data_dir))))
+    return monthly_series(monthly_grid(*Study(spark, data_dir, scope).clean_layers()))
 
 
-def area_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_demand_rollup(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Demand per community area and for the county, by month and for the year."""
-    data = Dataset(spark, data_dir)
-    return area_rollup(monthly_grid(*clean_layers(data)), data.boundaries())
+    data = Study(spark, data_dir, scope)
+    return area_rollup(monthly_grid(*data.clean_layers()), data.boundaries())
 
 
-def top_tracts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tracts_by_month(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each month's ten tracts with the most trips per resident, and their previous places."""
-    return inequality.top_tracts(monthly_grid(*clean_layers(Dataset(spark, data_dir))))
+    return inequality.top_tracts(monthly_grid(*Study(spark, data_dir, scope).clean_layers()))
 
 
-def demand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_concentration(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Per month: the Gini coefficient of pickups, the top tract's share and the tracts for half."""
-    return inequality.concentration(monthly_grid(*clean_layers(Dataset(spark, data_dir))))
+    return inequality.concentration(monthly_grid(*Study(spark, data_dir, scope).clean_layers()))
 
 
-def demand_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_income_quintile(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Taxi use in five income groups of tracts, counting the tracts without any trip."""
-    return inequality.income_quintiles(annual_tract_demand(spark, data_dir))
+    return inequality.income_quintiles(annual_tract_demand(spark, data_dir, scope))
 
 
-def census_demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_demand_correlations(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Pearson's and Spearman's correlation of each of the ten census traits with tract demand."""
-    return inequality.trait_correlations(annual_tract_demand(spark, data_dir))
+    return inequality.trait_correlations(annual_tract_demand(spark, data_dir, scope))
 
 
-def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand_profile(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each tract's trips, revenue and speed by weekday and hour."""
-    return trip_patterns.weekly_profile(prepare_trips(Dataset(spark, data_dir).trips()))
+    return trip_patterns.weekly_profile(Study(spark, data_dir, scope).clean_trips())
 
 
-def tip_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_rate_by_payment_type(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Each tract's tip rate by payment type, since unrecorded cash tips lower the overall mean."""
-    return trip_patterns.tips_by_payment(accepted_trips(Dataset(spark, data_dir).trips()))
+    return trip_patterns.tips_by_payment(Study(spark, data_dir, scope).accepted_trips())
 
 
-def trip_duration_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_boxes(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Exact quartiles, whiskers and outliers of trip duration for every pickup tract."""
-    return trip_patterns.duration_boxes(Dataset(spark, data_dir).trips())
+    return trip_patterns.duration_boxes(Dataset(spark, data_dir).trips(), scope.rules)
+
+
+def taxi_shifts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Each taxi's working shifts, with their trips, revenue and occupied time."""
+    return shifts.working_shifts(Study(spark, data_dir, scope).accepted_trips())

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.plans.batch.layers import clean_layers
 from curbcount.plans.reports.tracts import annual_demand
+from curbcount.plans.spatial.autocorrelation import morans_i
 from curbcount.plans.spatial.neighbourhoods import hot_zones, smoothed_demand
 from curbcount.plans.spatial.pickups import locate
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import Dataset
 
 
@@ -15,13 +16,21 @@ def locate_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate(data.trips(), data.boundaries())
 
 
-def neighbour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_demand(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each tract's trips per resident, compared and pooled with the tracts that touch it."""
-    data = Dataset(spark, data_dir)
-    return smoothed_demand(annual_demand(*clean_layers(data)), data.boundaries())
+    data = Study(spark, data_dir, scope)
+    return smoothed_demand(annual_demand(*data.clean_layers()), data.boundaries())
 
 
-def high_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_demand_zones(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The top quarter of tracts by trips per resident, joined into contiguous zones."""
-    data = Dataset(spark, data_dir)
-    return hot_zones(annual_demand(*clean_layers(data)), data.boundaries())
+    data = Study(spark, data_dir, scope)
+    return hot_zones(annual_demand(*data.clean_layers()), data.boundaries())
+
+
+def spatial_autocorrelation(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
+    """How strongly demand, census traits and the demand regression's errors cluster in space."""
+    data = Study(spark, data_dir, scope)
+    return morans_i(annual_demand(*data.clean_layers()), data.boundaries())

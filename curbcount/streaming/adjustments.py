@@ -1,58 +1,40 @@
 """Turning a stream of trip corrections into running adjustments to each tract-month.
 
-A stored ledger has one row per corrected trip: its winning correction, what the original rows had
-contributed to demand, and what the winner contributes. Adjustments are summed from the ledger, so a
-superseded correction leaves nothing behind, and both steps can be repeated after a stop.
+Each batch is recorded in a ``CorrectionLedger``, and the ledger's new changes are added to the
+months that they touch. A superseded correction is taken back, and both steps can be repeated.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcount.functions.numeric import sum_if
-from curbcount.operators.columns import literal_rows
 from curbcount.operators.joins import union_all
-from curbcount.plans.batch.trips import REQUIRED_COLUMNS, TripRules, accepted_trips
-from curbcount.plans.corrections.trip_store import PRECEDENCE, winning_corrections
+from curbcount.plans.batch.trips import TripRules
+from curbcount.plans.corrections.ledger import CorrectionLedger, sums
 from curbcount.schemas import DEMAND_KEY
-from curbcount.sources.workspace import cached
 from curbcount.streaming.runtime import RunningJob, StreamOutput
 
-# A batch rewrites only the ledger's buckets that it has trips in. This can't change for a folder.
-LEDGER_BUCKETS = 16
+_ADJUSTED = ["trips_removed", "trips_added", "revenue_removed", "revenue_added"]
 
 
-def _ledger_entries(winners: DataFrame, raw_trips: DataFrame, rules: TripRules) -> DataFrame:
-    """Each winner with its trip's ``old`` and ``new`` contribution, null if it isn't accepted."""
-
-    def contributions(trips: DataFrame, name: str) -> DataFrame:
-        totals = F.count("*").alias("trips"), F.sum("trip_total").alias("revenue")
-        per_trip = trips.groupBy("trip_id", *DEMAND_KEY).agg(*totals)
-        return per_trip.select("trip_id", F.struct(*DEMAND_KEY, "trips", "revenue").alias(name))
-
-    # Spark applies the semi join first if it can broadcast the winners. If it can't, the copies of
-    # a trip are merged before they are shuffled.
-    originals = contributions(accepted_trips(raw_trips, rules), "old")
-    return (
-        winners.select("trip_id", *PRECEDENCE)
-        .join(originals.join(winners, "trip_id", "left_semi"), "trip_id", "left")
-        .join(contributions(accepted_trips(winners, rules), "new"), "trip_id", "left")
+def _differences(changes: DataFrame) -> DataFrame:
+    removed = "int(side = 'original')"
+    added = "(int(side = 'current') - int(side = 'superseded'))"
+    return changes.selectExpr(
+        *DEMAND_KEY,
+        *(f"{removed} * {amount} AS {amount}_removed" for amount in ("trips", "revenue")),
+        *(f"{added} * {amount} AS {amount}_added" for amount in ("trips", "revenue")),
     )
 
 
-def _adjustments(ledger: DataFrame) -> DataFrame:
-    sides = ledger.unpivot([], ["old", "new"], "side", "entry").where("entry IS NOT NULL")
-    is_old = F.col("side") == "old"
-    removed, added = sum_if(is_old, "trips"), sum_if(~is_old, "trips")
-    return (
-        sides.select("side", "entry.*")
-        .groupBy(DEMAND_KEY)
-        .agg(
-            removed.alias("trips_removed"),
-            added.alias("trips_added"),
-            (added - removed).alias("trip_change"),
-            sum_if(is_old, "revenue").alias("revenue_removed"),
-            sum_if(~is_old, "revenue").alias("revenue_added"),
-        )
+def _totals(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy(DEMAND_KEY).agg(*sums(_ADJUSTED))
+    return totals.where("trips_removed + trips_added > 0").selectExpr(
+        *DEMAND_KEY,
+        "trips_removed",
+        "trips_added",
+        "trips_added - trips_removed AS trip_change",
+        "revenue_removed",
+        "if(trips_added > 0, revenue_added, 0) AS revenue_added",
     )
 
 
@@ -64,20 +46,20 @@ def track_adjustments(
 ) -> RunningJob:
     """Keep the trips and revenue that corrections remove from and add to each tract-month current.
 
-    Each batch scans ``raw_trips``, which is at rest, so batches should be whole releases.
+    ``raw_trips`` is at rest, and is read only when the job first starts on its folder.
     """
-    corrections = corrections.select("trip_id", *PRECEDENCE, *REQUIRED_COLUMNS)
-    ledger = output.table("correction_ledger", F.pmod(F.xxhash64("trip_id"), F.lit(LEDGER_BUCKETS)))
-    table = output.table("demand_adjustments", F.lit("all"))
-    nothing = literal_rows(output.spark, [], corrections.schema)
-    ledger.create_empty(_ledger_entries(nothing, raw_trips, rules).schema)
-    table.create_empty(_adjustments(ledger.read()).schema)
+    ledger = CorrectionLedger(output.spark, output.folder, rules)
+    table = output.table("demand_adjustments", F.col("month"))
+    ledger.create(raw_trips)
+    table.create_empty(_totals(_differences(ledger.changes_after(-1))).schema)
 
     def apply(batch: DataFrame, _number: int) -> None:
-        with cached(winning_corrections(batch)) as winners:
-            if buckets := ledger.partitions_of(winners):
-                entries = [_ledger_entries(winners, raw_trips, rules), ledger.read(buckets)]
-                ledger.replace_partitions(winning_corrections(union_all(entries)), buckets)
-                table.replace_partitions(_adjustments(ledger.read()), ["all"])
+        ledger.record(batch)
+        done, last = table.last_batch(), ledger.log.last_batch()
+        if done < last:
+            differences = _differences(ledger.changes_after(done))
+            months = table.partitions_of(differences)
+            totals = _totals(union_all([table.read(months), differences]))
+            table.replace_partitions(totals, months, last)
 
     return RunningJob([output.each_batch(corrections, table, apply)], table.read)

@@ -7,9 +7,9 @@ it picks up only the files that are new.
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcount import schemas
-from curbcount.plans.batch.census import prepare_census
 from curbcount.plans.batch.trips import REQUIRED_COLUMNS
 from curbcount.plans.corrections.trip_store import PRECEDENCE
+from curbcount.plans.study import Scope, Study
 from curbcount.sources.dataset import CORRECTIONS, TRIPS, Dataset, table_path
 from curbcount.sources.workspace import new_folder
 from curbcount.streaming import trips
@@ -26,49 +26,53 @@ def _output(spark: SparkSession, folder: str | None) -> StreamOutput:
     return StreamOutput(spark, folder or new_folder(spark))
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_clean_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Append arriving trips to the clean trip layer exactly once, and return the layer."""
     raw = _arriving_trips(Dataset(spark, data_dir))
-    return trips.append_clean_trips(raw, _output(spark, output)).wait()
+    return trips.append_clean_trips(raw, _output(spark, output), scope.rules).wait()
 
 
 def stream_tract_month_demand(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Keep the 23-column demand table current as trips arrive, however late, and return it."""
-    data = Dataset(spark, data_dir)
-    census = prepare_census(data.census())
-    return trips.maintain_demand(_arriving_trips(data), census, _output(spark, output)).wait()
+    data = Study(spark, data_dir, scope)
+    raw, census = _arriving_trips(data), data.clean_census()
+    return trips.maintain_demand(raw, census, _output(spark, output), scope.rules).wait()
 
 
 def stream_daily_unique_trips(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Each tract's daily trips and revenue, from a feed that delivers some trips more than once."""
     raw = _arriving_trips(Dataset(spark, data_dir), "trip_id")
-    return trips.count_unique_trips(raw, _output(spark, output)).wait()
+    return trips.count_unique_trips(raw, _output(spark, output), scope.rules).wait()
 
 
-def stream_peak_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_peak_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Each tract's busiest hour, among the hours that begin at a quarter of the clock."""
     raw = _arriving_trips(Dataset(spark, data_dir))
-    return trips.track_peak_hours(raw, _output(spark, output)).wait()
+    return trips.track_peak_hours(raw, _output(spark, output), scope.rules).wait()
 
 
 def stream_rejection_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Arriving rows per day and outcome of the cleaning; rejected ones are also quarantined."""
     raw = _arriving_trips(Dataset(spark, data_dir))
-    return trips.monitor_rejections(raw, _output(spark, output)).wait()
+    return trips.monitor_rejections(raw, _output(spark, output), scope.rules).wait()
 
 
 def stream_demand_adjustments(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """What the arriving corrections remove from and add to each tract-month."""
     required = ["trip_id", *PRECEDENCE, *REQUIRED_COLUMNS]
     path = table_path(data_dir, CORRECTIONS)
     corrections = arriving_files(spark, path, schemas.CORRECTIONS, required)
     at_rest = Dataset(spark, data_dir).trips()
-    return track_adjustments(corrections, at_rest, _output(spark, output)).wait()
+    return track_adjustments(corrections, at_rest, _output(spark, output), scope.rules).wait()

@@ -1,9 +1,7 @@
 """Comparing results, and running the plain SQL on a data folder."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,9 +63,8 @@ def assert_matches_sql(actual: DataFrame, folder: Path | str, name: str) -> None
 
 def physical_plan(frame: DataFrame) -> str:
     """The frame's plan in Spark's formatted style."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def accepted_by_sql(folder: Path | str) -> pd.DataFrame:

@@ -1,8 +1,11 @@
 """What the batch jobs write, and what happens when they stop or run again."""
 
 import csv
+import math
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbcount.cli import main
 from curbcount.plans.batch import layers, queries
@@ -70,6 +73,18 @@ def test_staging_replaces_table_and_export_and_feeds_the_batch_job(spark, city,
     )
 
 
+def test_a_failed_or_miscounted_replacement_leaves_the_earlier_table(spark, tmp_path):
+    table, rows = CatalogTable.in_folder(str(tmp_path), "numbers"), spark.range(12)
+    earlier = table.replace(rows)
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(rows.withColumn("id", F.expr("if(id < 5, id, raise_error('stopped'))")))
+    with pytest.raises(ValueError, match="3 rows instead of 4"):
+        table.replace(spark.range(3), row_count=4)
+    assert table.read(spark).count() == 12
+    assert (table.replace(spark.range(3)).count(), earlier.count()) == (3, 12)
+    assert table.replace(rows.toDF("other")).columns == ["other"]
+
+
 def test_staging_refuses_to_overwrite_its_source(spark, city):
     with pytest.raises(ValueError, match="source"):
         queries.stage_trip_year(spark, city, f"file://{city}/")
@@ -99,7 +114,7 @@ def test_a_stopped_backfill_resumes_with_the_incomplete_months(spark, tmp_path,
 
     monkeypatch.setattr(stopping, "replace_partitions", stop_in_march)
     with pytest.raises(InterruptedError):
-        backfill(raw, census, stopping, trips_per_step=1)
+        backfill(raw, census, stopping)
     assert table.partitions() == {"197001", "201702"}
     assert backfill(raw, census, table) == [201703, 201704]
     assert backfill(raw, census, table) == []
@@ -120,6 +135,28 @@ def test_the_command_line_publishes_and_runs_queries(spark, city, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "trip_rule_funnel")).count() == 7
 
 
+def test_the_command_line_passes_settings_on_and_leaves_no_staged_files(spark, city, tmp_path):
+    def run(name, *options):
+        main(["run", name, "--data", city, "--save", str(tmp_path), *options])
+        return spark.read.parquet(str(tmp_path / name))
+
+    output = "--output", str(tmp_path)
+    assert run("tract_month_demand", "--year", "2016").select("month").collect() == [(2,)]
+    assert run("tract_month_demand", "--county", "06037").isEmpty()
+    run("backfill_demand_by_month", *output, "--months-per-step", "3")
+    deliver(Path(city), taxi_trips=[trip(5, **in_month(10)), trip(6, **in_month(2))])
+    redone = run("backfill_demand_by_month", *output, "--redo", "201710")
+    assert redone.where("trip_count = 2").select("month").collect() == [(10,)]
+
+    deliver(Path(city), tract_boundaries=[])
+    staged = Path(spark.conf.get("spark.checkpoint.dir"), "curbcount")
+    before = set(staged.iterdir())
+    run("refresh_views", *output, "--month-min", "3", "--month-max", "3")
+    (mark,) = spark.read.parquet(str(tmp_path / "views" / "no_car")).collect()
+    assert mark.avg_log_trips_per_household == pytest.approx(math.log10(1 / 250 + 0.01))
+    assert set(staged.iterdir()) == before
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

@@ -1,21 +1,23 @@
 """Stored tables under corrections: order, repetition, stops, and what stays untouched."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from curbcount.plans.batch.census import prepare_census
 from curbcount.plans.batch.demand import demand_table
-from curbcount.plans.corrections.demand_refresh import refresh_demand, stored_demand
-from curbcount.plans.corrections.trip_store import merge_corrections, store_trips, trip_table
+from curbcount.plans.corrections.demand_refresh import CorrectedDemand
+from curbcount.plans.corrections.trip_store import TripStore
 from curbcount.sources.versioned import VersionedTable
 from tests.rows import NAN, census_row, correction, frame, in_month, trip, values
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_trips_end_up_the_same_however_corrections_arrive(spark, tmp_path):
-    table = trip_table(spark, str(tmp_path))
-    store_trips(frame(spark, "taxi_trips", [trip(1), trip(1), trip(2, **in_month(8))]), table)
-    august = table.read(["201708"]).inputFiles()
+    table = TripStore(spark, str(tmp_path))
+    table.create(frame(spark, "taxi_trips", [trip(1), trip(1), trip(2)]))
+    base_files = table.base.read().inputFiles()
     batches = [
         [correction(7, 1, day=None, fare=1.0), correction(1, 3, day=2, fare=2.0)],
         [correction(3, 1, day=5, fare=None, **in_month(4)), correction(2, 3, day=2, fare=3.0)],
@@ -23,8 +25,8 @@ def test_trips_end_up_the_same_however_corrections_arrive(spark, tmp_path):
     ]
     versions = []
     for batch in batches:
-        merge_corrections(frame(spark, "trip_corrections", batch), table)
-        versions.append(table.version())
+        table.merge(frame(spark, "trip_corrections", batch))
+        versions.append(table.overlay.version())
 
     assert_same_rows(
         table.read().select("trip_id", "status", "correction_id", "fare", "taxi_id"),
@@ -35,28 +37,47 @@ def test_trips_end_up_the_same_however_corrections_arrive(spark, tmp_path):
         ],
     )
     assert versions == [2, 3, 3]
-    assert table.read(["201708"]).inputFiles() == august
+    assert table.base.read().inputFiles() == base_files and table.overlay.read().count() == 4
+
+    merged = table.read().collect()
+    table.compact()
+    table.merge(frame(spark, "trip_corrections", batches[0]))
+    assert_same_rows(table.read(), merged)
+    assert table.overlay.read().isEmpty()
 
 
 def test_demand_follows_a_trip_that_moves_twice(spark, tmp_path):
     originals = [trip(1), trip(1), trip(2, **in_month(8)), trip(3, tips=NAN, **in_month(9))]
     raw = frame(spark, "taxi_trips", originals)
     raw_census = frame(spark, "census_tracts", [census_row(), census_row(total_pop=2000.0)])
-    table = stored_demand(spark, str(tmp_path))
-    table.create(demand_table(raw, raw_census))
+    demand, census = CorrectedDemand(spark, str(tmp_path)), prepare_census(raw_census)
+    demand.create(raw, census)
+    table = demand.table
     august = table.read(["8"]).inputFiles()
 
     log = [correction(1, 1, **in_month(4)), correction(2, 3, **in_month(9))]
     later = [*log, correction(3, 1, day=9, **in_month(5))]
     for corrections in (log, later, later):
-        published = frame(spark, "trip_corrections", corrections)
-        refresh_demand(table, raw, published, prepare_census(raw_census))
+        demand.apply(frame(spark, "trip_corrections", corrections), census)
 
     corrected = frame(spark, "taxi_trips", [trip(**in_month(month)) for month in (5, 8, 9)])
     assert_same_rows(table.read(), demand_table(corrected, raw_census))
     assert table.read(["8"]).inputFiles() == august
 
 
+def test_separate_releases_add_up_without_moving_the_stored_trips(spark, spread_out, tmp_path):
+    census = prepare_census(frame(spark, "census_tracts", [census_row()]))
+    demand = CorrectedDemand(spark, str(tmp_path))
+    demand.create(frame(spark, "taxi_trips", [trip(1, tips=1e300), trip(2)]), census)
+    for number in (1, 2):
+        rows = [correction(number, number, trip_total=100.0 * number)]
+        demand.apply(release := frame(spark, "trip_corrections", rows), census)
+    assert_same_rows(demand.table.read().select("total_revenue", "avg_tip_rate"), [(300.0, 0.2)])
+
+    lookup = physical_plan(demand.ledger.originals.matching(release))
+    assert "Bucketed: true" in lookup and len(re.findall(r"\) Exchange", lookup)) == 1
+
+
 def test_a_failed_change_leaves_the_earlier_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), F.col("part"))
     rows = [("a/b=c", 1), (None, 2)]

@@ -10,6 +10,7 @@ from curbcount.plans.dashboard import queries, views
 from curbcount.plans.dashboard.controls import Controls
 from curbcount.plans.dashboard.extract import refresh_extract
 from curbcount.plans.dashboard.marks import evaluate
+from curbcount.plans.dashboard.states import summary_by_selections
 from curbcount.schemas import BOUNDARIES, DEMAND, PUBLISHED_DEMAND
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.workspace import checkpoint
@@ -95,6 +96,14 @@ def test_selections_combine(spark, demand, boundaries, selections, rows):
     assert (bar and bar.demand_rows) == rows
 
 
+def test_a_selected_bin_beyond_a_share_of_one_matches_its_rows(spark, demand, boundaries):
+    loaded = demand.withColumn("car_share", F.expr(f"if(tract_id = '{TRACT}', 1.1D, car_share)"))
+    saved = frame(spark, "dashboard_states", [{"state_id": 1}])
+    marks = [{"state_id": 1, "sheet": "car_share", "bin_index": 22}]
+    found = summary_by_selections(loaded, boundaries, saved, frame(spark, "view_selections", marks))
+    assert found.select("tract_id", "demand_rows").collect() == [(TRACT, 2)]
+
+
 def test_views_read_the_extract_of_a_published_table(spark, demand, boundaries, tmp_path):
     table = CatalogTable.in_folder(str(tmp_path), "demand")
     invalid = demand.withColumn("month", F.lit(13))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcount.plans.batch.census import SHARES, prepare_census
-from curbcount.plans.batch.layers import clean_layers
 from curbcount.plans.batch.trips import accepted_trips
 from curbcount.plans.models import queries
 from curbcount.plans.models.anomalies import score_anomalies
@@ -15,6 +14,7 @@ from curbcount.plans.models.forecast import forecast_december
 from curbcount.plans.models.residents import impute_income
 from curbcount.plans.models.tract_demand import FEATURES
 from curbcount.plans.reports.tracts import monthly_grid
+from curbcount.plans.study import Study
 from curbcount.sources.dataset import Dataset
 from tests.awkward import TRACTS
 from tests.rows import census_row, frame, in_month, trip
@@ -161,14 +161,14 @@ def test_the_forecast_beats_november(spark, data):
 
 
 def test_a_flood_of_trips_in_one_tract_leaves_the_other_forecasts_good(spark, awkward_data):
-    grid = monthly_grid(*clean_layers(Dataset(spark, awkward_data)))
+    grid = monthly_grid(*Study(spark, awkward_data).clean_layers())
     flood = F.expr(f"if(month = 11 AND tract_id = '{TRACTS[0]}', 1000000, trip_count)")
     found = forecast_december(grid.withColumn("trip_count", flood)).toPandas()
     assert _beats_november(found.set_index("tract_id").drop(TRACTS[0]))
 
 
 def test_the_forecast_never_sees_december(spark, awkward_data):
-    grid = monthly_grid(*clean_layers(Dataset(spark, awkward_data)))
+    grid = monthly_grid(*Study(spark, awkward_data).clean_layers())
     changed = grid.withColumn("trip_count", F.expr("if(month = 12, 1000, trip_count)"))
     assert_same_rows(*(forecast_december(g).drop("december_trips") for g in (grid, changed)))
 
@@ -186,6 +186,13 @@ def test_imputed_incomes_match_a_plain_model_on_held_out_folds(spark, data):
     assert ((np.log(found.estimated_income) - tracts.log) ** 2).sum() <= 1.1**2 * squares
 
 
+def test_imputed_incomes_follow_the_unit_of_money(spark, sample_data):
+    census = Study(spark, sample_data).clean_census()
+    scaled = census.withColumn("median_income", F.col("median_income") * 1000)
+    plain, larger = (_by_tract(impute_income(rows)).estimated_income for rows in (census, scaled))
+    assert list(larger) == pytest.approx(list(plain * 1000), rel=1e-6)
+
+
 def test_an_imputed_income_never_sees_its_own_fold(spark, awkward_data):
     census = prepare_census(Dataset(spark, awkward_data).census())
     first = impute_income(census).where("fold = 0").select("tract_id", "estimated_income").collect()
