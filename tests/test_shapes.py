@@ -108,8 +108,8 @@ def test_stray_vertices_leave_few_candidates_and_exact_results(spark, tmp_path):
         shapes.append(boundary(f"{number:03d}", [outline]))
     places = [(draw.uniform(-8000, -7980), draw.uniform(4000, 4020)) for _ in range(1000)]
     points = values(spark, "lon double, lat double", places)
-    tested = join_containing(points, "lon", "lat", frame(spark, "tract_boundaries", shapes), "geoid10")
-    assert tested.count() < 3 * len(places)
+    tracts = frame(spark, "tract_boundaries", shapes)
+    assert join_containing(points, "lon", "lat", tracts, "geoid10").count() < 3 * len(places)
     trips = [trip(n, pickup_longitude=x, pickup_latitude=y) for n, (x, y) in enumerate(places)]
     data = deliver(tmp_path, taxi_trips=trips, tract_boundaries=shapes)
     assert_matches_sql(locate_pickups(spark, data), data, "locate_pickups")
