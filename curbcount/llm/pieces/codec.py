@@ -21,11 +21,12 @@ from curbcount.llm.pieces.lattice import segment_words
 from curbcount.llm.pieces.vocabulary import Vocabulary
 from curbcount.llm.support.arrays import let
 from curbcount.llm.support.batches import even_slices, gathered, pack, unpack, unroll, utf8_bytes
+from curbcount.llm.support.tables import large_steps
 from curbcount.sources.workspace import stage_bucketed
 
 LONGEST_WORD_BYTES = 128
 
-_PARCEL_BYTES = 1 << 21
+_PARCEL_BYTES, _PACKING_LEVEL = 1 << 21, 6
 _PARCELS_PER_TASK, _LEAST_TASKS = 2, 8
 _WORDS_AT_ONCE = 100_000
 # A word is segmented once per band of chunks, and one bit per chunk notes who asked for it.
@@ -60,18 +61,20 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
             sizes = pc.binary_length(batch["_text"]).fill_null(0).to_numpy()
             for rows in even_slices(sizes, min(_PARCEL_BYTES, chunk_bytes)):
                 chunk = (filled // chunk_bytes << 32) + task
-                yield pa.record_batch({"chunk": [chunk], "parcel": [pack(batch[rows])]})
+                parcel = pack(batch[rows], _PACKING_LEVEL)
+                yield pa.record_batch({"chunk": [chunk], "parcel": [parcel]})
                 filled += batch[rows].nbytes
 
-    return stage_bucketed(texts.mapInArrow(wrap, "chunk long, parcel binary"), "chunk")
+    with large_steps(texts.sparkSession):
+        return stage_bucketed(texts.mapInArrow(wrap, "chunk long, parcel binary"), "chunk")
 
 
 def _questions(chunks: DataFrame, joinable: np.ndarray) -> DataFrame:
     """Each ``word`` of a ``band``, with the chunks that have it as the bits of ``askers``."""
 
     def distinct_words(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
-        words = [split_words(rows["_text"], joinable)[0] for rows in unpack(chunk["parcel"])]
-        distinct = pc.unique(pa.chunked_array(words))
+        words = (split_words(rows["_text"], joinable)[0] for rows in unpack(chunk["parcel"]))
+        distinct = pc.unique(pa.chunked_array(map(pc.unique, words)))
         return pa.table({"word": distinct, "chunk": pa.repeat(key[0], len(distinct))})
 
     asked = chunks.groupBy("chunk").applyInArrow(distinct_words, "word string, chunk long")
@@ -91,7 +94,8 @@ def _address_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         order = np.argsort(chunks, kind="stable")
         numbers, firsts = np.unique(chunks[order], return_index=True)
         answers = batch.select(["word", "ids"])
-        parcels = [pack(answers.take(part)) for part in np.split(rows[order], firsts[1:])]
+        parts = np.split(rows[order], firsts[1:])
+        parcels = [pack(answers.take(part), _PACKING_LEVEL) for part in parts]
         yield pa.record_batch({"chunk": numbers, "parcel": parcels})
 
 

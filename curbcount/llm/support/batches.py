@@ -52,16 +52,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def pack(rows: pa.RecordBatch) -> bytes:
-    """Rows with one destination as one compressed value, a "parcel".
+def pack(rows: pa.RecordBatch, level: int = 1) -> bytes:
+    """Rows with one destination as one value, a "parcel", compressed at a Zstandard level.
 
     A parcel takes about half the shuffle space of its rows, and Spark handles it as one row.
     """
     sink = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "zstd") as compressed:
-        with pa.ipc.new_stream(compressed, rows.schema) as writer:
-            writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return pa.Codec("zstd", level).compress(sink.getvalue(), asbytes=True)
 
 
 def unpack(parcels: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbcount.functions.draws import uniform_draw
 from curbcount.operators.joins import broadcast_if_few
-from curbcount.session import changed_settings
+from curbcount.session import changed_settings, not_yet_set
 from curbcount.sources.dataset import table_path
 
 MAX_CLASSES = 1000
@@ -41,13 +41,15 @@ def filter_by_keys(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 def large_steps(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a block whose steps each store their result.
 
-    A step's shuffle files are freed as soon as it ends, and hot join keys are always split.
+    Unless the session says otherwise, a step's shuffle files are freed as soon as it ends, hot join
+    keys are always split, and texts reach Python in batches of a few megabytes.
     """
-    settings = (
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin",
-    )
-    return changed_settings(spark, dict.fromkeys(settings, "true"))
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    }
+    return changed_settings(spark, not_yet_set(spark, settings))
 
 
 def balanced_sample(rows: DataFrame, label: Column, size: int, key: Sequence[str]) -> DataFrame:
