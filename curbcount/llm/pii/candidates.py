@@ -52,7 +52,7 @@ class Generator:
     kind: str
     pattern: str
     certain: Callable[[Column], Column] | None = None
-    needs_digit: bool = True
+    is_spelled: bool = False  # Whether a match can do without a digit or a colon.
 
 
 GENERATORS = (
@@ -60,16 +60,17 @@ GENERATORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda _: F.lit(True),
-        needs_digit=False,
+        is_spelled=True,
     ),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     Generator(
         "email",
-        r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | @ )[a-z0-9-]++"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z0-9-]++)++",
-        needs_digit=False,
+        r"(?i)(?<![\w.+-])[\w.+-]++"
+        r"(?: ?[\[(]at[\])] ?| @ | at (?=[a-z0-9.-]++(?-i: dot | DOT | ?[\[(]dot)))"
+        r"[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z0-9-]++)++",
+        is_spelled=True,
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])"),
     Generator("phone", r"(?<![\w+])\(?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+"),
@@ -146,8 +147,14 @@ def candidates(text: Column) -> Column:
         span = (match[name].alias(name) for name in ("start", "end", "kind", "certain"))
         return F.struct(*span, features.alias("features"))
 
-    wordy = F.lit([n for n, generator in enumerate(GENERATORS) if not generator.needs_digit])
-    numbers = F.when(text.rlike("[0-9]"), F.lit(list(range(len(GENERATORS))))).otherwise(wordy)
+    # Most texts lack the signs that the patterns need, which is far quicker to see than a match.
+    spelled = F.lit([n for n, generator in enumerate(GENERATORS) if generator.is_spelled])
+    may_spell = text.rlike(r"[@\[(]") | text.contains(" dot ") | text.contains(" DOT ")
+    numbers = (
+        F.when(text.rlike("[0-9:]"), F.lit(list(range(len(GENERATORS)))))
+        .when(may_spell, spelled)
+        .otherwise(F.array())
+    )
     found = F.flatten(F.transform(numbers, lambda number: _matches(text, number)))
     long_enough = F.filter(found, lambda match: match["end"] - match["start"] >= _SHORTEST_SPAN)
     return F.transform(long_enough, with_features)
