@@ -1,6 +1,7 @@
 """The corpus operators, each applied with its production settings to a folder of tables."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,3 +152,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = "base_failed", "kept", "failures", "host", "host_failure_rate", "host_blocked"
     judged = judge_documents(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *measures, *verdicts)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of ``(spark, data_dir)`` in this module, by name."""
+    cleaning = personal_data, repeated_passages, similar_documents, benchmark_overlaps
+    judging = document_languages, document_quality, toxic_spans
+    formatting = chat_examples, document_pieces, token_totals
+    return {query.__name__: query for query in (*cleaning, *judging, *formatting)}

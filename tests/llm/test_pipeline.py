@@ -1,6 +1,5 @@
 """The whole pipeline on made-up odd rows, and every query on empty tables."""
 
-import inspect
 import random
 
 import pyarrow as pa
@@ -12,12 +11,6 @@ import corpus_pipeline
 from curbcount.llm import queries
 from tests.llm.corpus import documents, random_words
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and "data_dir" in function.__annotations__
-]
-
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     draws = random.Random(0)
@@ -42,7 +35,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert [row.round_trip for row in result] == [True] * len(expected)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.all_queries().values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, sample_data, tmp_path, query):
     for table in ("documents", "benchmark", "labels", "conversations"):
         layout = pq.read_schema(f"{sample_data}/{table}.parquet")
