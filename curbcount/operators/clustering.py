@@ -14,7 +14,6 @@ from curbcount.functions.numeric import stable_mean
 from curbcount.sources.workspace import checkpoint
 
 RESTARTS = 6
-POSITIONS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class Segments:
 
 
 def _with_clusters(
-    rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int
+    rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int, tasks: int
 ) -> DataFrame:
     """Add ``prediction``: the row's cluster in the best of several runs of k-means."""
     position = F.array(*features)
@@ -37,7 +36,6 @@ def _with_clusters(
         return rows.withColumn("prediction", position)
 
     # MLlib draws by position in a partition, so the layout is made to depend on the keys alone.
-    tasks = distinct // POSITIONS_PER_TASK + 2
     arranged = positions.repartition(tasks, key).sortWithinPartitions(key)
     training = checkpoint(arranged.withColumn("features", array_to_vector(position)))
     settings = {"k": count, "weightCol": "count", "initSteps": count, "maxIter": 100}
@@ -50,10 +48,14 @@ def _with_clusters(
 
 
 def segment(
-    rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int = 0
+    rows: DataFrame, key: str, features: Sequence[str], count: int, seed: int = 0, tasks: int = 2
 ) -> Segments:
-    """Split stored rows into ``count`` segments, or one per position if there are fewer."""
-    assigned = _with_clusters(rows, key, features, count, seed)
+    """Split stored rows into ``count`` segments, or one per position if there are fewer.
+
+    The draws depend on the ``seed`` and on the number of ``tasks``, which should grow with the
+    rows.
+    """
+    assigned = _with_clusters(rows, key, features, count, seed, tasks)
     clusters = assigned.groupBy("prediction").agg(
         F.min(key).alias("first_key"),
         F.count("*").alias("segment_size"),
