@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcount.llm.support.arrays import let, or_empty, running
+from curbcount.operators.joins import broadcast_if_few, join_null_safe
+from curbcount.sources.workspace import stage
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -114,32 +116,48 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
+def _digests(readings: DataFrame) -> DataFrame:
+    return readings.select(
+        "conv_id",
+        F.size("lines").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _join_parts(readings: DataFrame) -> DataFrame:
+    part = F.struct(F.col("part").isNull().alias("last"), "part", "lines", "loss")
+    parts = F.sort_array(F.collect_list(part))
+    return readings.groupBy("conv_id").agg(
+        F.flatten(parts["lines"]).alias("lines"),
+        F.array_join(parts["loss"], "").alias("loss"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+
+
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     r"""Read formatted parts back, and give each conversation's sizes and SHA-256 digests.
 
     ``turns_sha256`` covers ``role\ntext\n`` of each turn, and ``loss_sha256`` the text under the
-    mask. Parts are read side by side, but a digest needs its conversation in one task.
+    mask. A conversation that fits in part 0 is digested where it lies. Only the others are
+    shuffled: their parts are read side by side, but a digest needs them in one task.
     """
     text = F.col("text")
     lines = F.transform(
         read_turns(text), lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"])
     )
-    part = F.struct(
-        F.col("part").isNull().alias("last"),
-        "part",
-        lines.alias("lines"),
-        read_loss_text(text, F.col("loss_spans")).alias("loss"),
-    )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-    )
-    turns, loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    continued = stage(formatted.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct())
+    continued = broadcast_if_few(continued, continued.count())
+
+    def readings(how: str) -> DataFrame:
+        return join_null_safe(formatted, continued, ["conv_id"], how).select(
+            "conv_id",
+            "part",
+            lines.alias("lines"),
+            read_loss_text(text, F.col("loss_spans")).alias("loss"),
+            F.length(text).cast("long").alias("formatted_chars"),
+        )
+
+    return _digests(readings("anti")).unionByName(_digests(_join_parts(readings("semi"))))

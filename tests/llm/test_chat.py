@@ -53,3 +53,11 @@ def test_the_sample_conversations_match_their_sql(spark, sample_data):
     audited = audit_conversations(chat_examples(spark, sample_data))
     assert not re.search("Python|Arrow", physical_plan(audited))
     assert_matches_sql(audited.drop("formatted_chars"), sample_data, "conversation_digests")
+
+
+def test_conversations_without_a_first_part_and_empty_tables_are_audited(spark):
+    rows = [(1, 0, "user", "a"), (2, 5000, "assistant", "bc"), (None, None, "assistant", "d")]
+    audited = audit_conversations(format_conversations(turns(spark, rows)))
+    expected = [(1, 1, 0), (2, 1, 2), (None, 1, 1)]
+    assert_same_rows(audited.select("conv_id", "n_turns", "loss_chars"), expected)
+    assert audit_conversations(format_conversations(turns(spark, []))).isEmpty()
