@@ -99,6 +99,12 @@ def _address_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"chunk": numbers, "parcel": parcels})
 
 
+def _places(words: pa.Array, known: pa.ChunkedArray) -> pa.Array:
+    """Where each word is among the distinct known ones. Only the fewer ``words`` fill a table."""
+    coded = words.dictionary_encode()
+    return pc.sort_indices(pc.index_in(known, coded.dictionary)).take(coded.indices)
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -125,7 +131,7 @@ def encode(
         ids = known["ids"].combine_chunks()
         for rows in unpack(chunk["parcel"]):
             words, first = split_words(rows["_text"], joinable)
-            found = ids.take(pc.index_in(words, known["word"]))
+            found = ids.take(_places(words, known["word"]))
             is_null = rows["_text"].is_null()
             joined = pa.ListArray.from_arrays(found.offsets.take(first), found.values, mask=is_null)
             encoded.append(rows.drop_columns("_text").append_column("piece_ids", joined))

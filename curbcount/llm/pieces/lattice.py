@@ -22,6 +22,12 @@ def _byte_ids(character: Column, first_byte_id: int) -> Column:
     return F.slice(ids, 1, F.octet_length(character))
 
 
+def _placed(merges: Column, start: Column, most: int) -> Column:
+    """A piece's merges at their places in the word. A lambda here would have to be interpreted."""
+    moved = F.array(*(F.get(merges, at) + start for at in range(most)))
+    return F.when(F.size(merges) > 0, F.slice(moved, 1, F.size(merges))).otherwise(F.array())
+
+
 def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """An ``edge`` for each substring that is a piece, and for each other character as its bytes."""
     start, end = F.col("_start"), F.col("_end")
@@ -34,7 +40,7 @@ def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         end.alias("end"),
         start.alias("start"),
         F.when(is_piece, F.array(pieces["id"])).otherwise(fallback).alias("ids"),
-        F.coalesce(pieces["merges"], F.array()).alias("merges"),
+        _placed(pieces["merges"], start, vocabulary.longest_piece - 1).alias("merges"),
     )
     return (
         words.withColumn("_end", F.explode(F.sequence(F.lit(1), F.length("word"))))
@@ -52,21 +58,23 @@ def _best_path(edges: Column) -> Column:
         return F.struct(merges.alias("merges"), ids.alias("ids"))
 
     def relax(paths: Column, edge: Column) -> Column:
-        before = paths[edge["start"]]
-        placed = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-        merges = F.when(F.size(edge["merges"]) == 0, before["merges"]).otherwise(
-            F.sort_array(F.concat(before["merges"], placed))
+        before, added = paths[edge["start"]], edge["merges"]
+        # Most edges add one merge at most, and appending is much quicker than concatenating.
+        merges = (
+            F.when(F.size(added) == 0, before["merges"])
+            .when(F.size(added) == 1, F.sort_array(F.array_append(before["merges"], added[0])))
+            .otherwise(F.sort_array(F.concat(before["merges"], added)))
         )
-        extended = path(merges, F.concat(before["ids"], edge["ids"]))
+        extended = path(merges, F.array_append(before["ids"], edge["ids"]))
         return (
-            F.when(F.size(paths) == edge["end"], F.concat(paths, F.array(extended)))
+            F.when(F.size(paths) == edge["end"], F.array_append(paths, extended))
             .when(paths[edge["end"]]["merges"] <= merges, paths)
-            .otherwise(F.concat(F.slice(paths, 1, edge["end"]), F.array(extended)))
+            .otherwise(F.array_append(F.slice(paths, 1, edge["end"]), extended))
         )
 
     empty = F.array(path(F.lit([_NO_MORE_MERGES]), F.array()))
-    empty = empty.cast("array<struct<merges:array<int>,ids:array<int>>>")
-    return F.aggregate(edges, empty, relax, lambda paths: F.element_at(paths, -1)["ids"])
+    empty = empty.cast("array<struct<merges:array<int>,ids:array<array<int>>>>")
+    return F.flatten(F.element_at(F.aggregate(edges, empty, relax), -1)["ids"])
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
