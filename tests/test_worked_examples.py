@@ -4,9 +4,10 @@ Each tract has 1,000 residents in 250 households. In March, A has 4 trips, B has
 April, A has 2 more. Every trip goes to B and takes 10 minutes, 2 miles and 12 dollars.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
-from math import log10
+from math import log10, sqrt
+from statistics import correlation
 
 import pytest
 
@@ -216,6 +217,64 @@ CASES = {
         "*",
         [("no_car_share", 3, 0.0), ("car_share", 3, None), ("residual", 0, None)],
     ),
+    "area_demand_rollup": (
+        "month IS NULL OR month IN (4, 5)",
+        "*",
+        [
+            ("area_month", "1", 4, 3, 3000.0, 2, 24.0, 2 / 3000),
+            ("area_month", "1", 5, 3, 3000.0, 0, 0.0, 0.0),
+            ("month", None, 4, 3, 3000.0, 2, 24.0, 2 / 3000),
+            ("month", None, 5, 3, 3000.0, 0, 0.0, 0.0),
+            ("area", "1", None, 3, 3000.0, 9, 108.0, 0.003),
+            ("total", None, None, 3, 3000.0, 9, 108.0, 0.003),
+        ],
+    ),
+    "demand_by_income_quintile": (
+        "true",
+        "quintile tracts min_income trips trips_per_capita population_share trip_share",
+        [
+            (1, 1, 20_000.0, 6, 0.006, 1 / 3, 6 / 9),
+            (2, 1, 40_000.0, 2, 0.002, 1 / 3, 2 / 9),
+            (4, 1, 60_000.0, 1, 0.001, 1 / 3, 1 / 9),
+        ],
+    ),
+    "census_demand_correlations": (
+        "trait IN ('median_income', 'car_share')",
+        "*",
+        [
+            ("median_income", 3, correlation([2, 4, 6], [log10(16), log10(12), log10(11)]), -1.0),
+            ("car_share", 3, None, None),
+        ],
+    ),
+    "profile_raw_trips": (
+        "column_name = 'fare'",
+        "start_month row_count null_count negative_count min_value max_value mean_value",
+        [
+            (date(2016, 3, 1), 1, 0, 0, 10.0, 10.0, 10.0),
+            (date(2017, 3, 1), 8, 0, 1, -1.0, 10.0, 69 / 8),
+            (date(2017, 4, 1), 2, 0, 0, 10.0, 10.0, 10.0),
+        ],
+    ),
+    "trip_measure_histograms": (
+        "true",
+        "*",
+        [
+            ("trip_seconds", 2, 600.0, 9, 9),
+            ("trip_miles", 4, 2.0, 9, 9),
+            ("trip_total", 2, 10.0, 9, 9),
+            ("speed_mph", 2, 10.0, 9, 9),
+        ],
+    ),
+    "community_area_map": (
+        "size(geometry) = 3",
+        "commarea tracts demand_rows trips avg_log_trips_per_household longitude latitude",
+        [("1", 3, 4, 9, (2 * HOUSEHOLD[A] + HOUSEHOLD[B] + HOUSEHOLD[C]) / 4, 1.5, 0.5)],
+    ),
+    "tract_segment_features": (
+        "true",
+        "tract_id z_transit z_miles z_night",
+        [(A, -sqrt(1.5), 0.0, 0.0), (B, 0.0, 0.0, 0.0), (C, sqrt(1.5), 0.0, 0.0)],
+    ),
 }
 
 
@@ -255,3 +314,37 @@ def test_morans_i_of_four_tracts_in_a_row(spark, tmp_path):
     )
     indices = all_queries()["spatial_autocorrelation"](spark, data)
     assert_same_rows(indices.where("measure = 'walk_share'"), [("walk_share", 4, 0.4)])
+
+
+def test_three_census_rows_of_a_tract_count_its_trips_twice_too_often(spark, tmp_path):
+    respelled = census_row(f"14000US{A}", total_pop=1200.0)
+    data = deliver(
+        tmp_path,
+        taxi_trips=[trip(1), trip(2), trip(3, **month(4)), trip(4, B)],
+        census_tracts=[census_row(A), census_row(A), respelled, census_row(B)],
+    )
+    conflicts = all_queries()["census_key_conflicts"](spark, data)
+    assert_same_rows(conflicts, [(A, 3, 2, 1000, 1200, 4, 6)])
+
+
+def test_the_busiest_quarter_of_twelve_tracts_in_a_row_forms_two_zones(spark, tmp_path):
+    tracts = [f"170310101{n:02d}" for n in range(12)]
+    first, second, apart = tracts[0], tracts[1], tracts[5]
+    pickups = [first] * 3 + [second, apart] * 2 + [tracts[2]]
+    data = deliver(
+        tmp_path,
+        taxi_trips=[trip(number, tract) for number, tract in enumerate(pickups)],
+        census_tracts=[census_row(tract) for tract in tracts],
+        tract_boundaries=[boundary(tract, [square(x, 0)]) for x, tract in enumerate(tracts)],
+    )
+    assert_same_rows(
+        all_queries()["high_demand_zones"](spark, data),
+        [(first, first, 2, 5, 0.0025), (second, first, 2, 5, 0.0025), (apart, apart, 1, 2, 0.002)],
+    )
+
+
+def test_an_origins_eight_trips_are_shared_out_by_the_destinations_targets(spark, tmp_path):
+    trips = [trip(1), trip(2, dropoff_census_tract=int(C))]
+    trips += [any_trip(3, pickup_census_tract=None)] * 2 + [trip(4, dropoff_census_tract=None)] * 6
+    flows = all_queries()["balance_trip_flows"](spark, deliver(tmp_path, taxi_trips=trips))
+    assert_same_rows(flows, [(A, B, 1, 6.0), (A, C, 1, 2.0)])
