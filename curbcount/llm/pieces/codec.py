@@ -20,7 +20,16 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from curbcount.llm.pieces.lattice import segment_words
 from curbcount.llm.pieces.vocabulary import Vocabulary
 from curbcount.llm.support.arrays import let
-from curbcount.llm.support.batches import even_slices, gathered, pack, unpack, unroll, utf8_bytes
+from curbcount.llm.support.batches import (
+    even_slices,
+    gathered,
+    pack,
+    release_memory,
+    releasing,
+    unpack,
+    unroll,
+    utf8_bytes,
+)
 from curbcount.llm.support.tables import large_steps
 from curbcount.sources.workspace import stage_bucketed
 
@@ -57,7 +66,7 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, filled = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in releasing(batches):
             sizes = pc.binary_length(batch["_text"]).fill_null(0).to_numpy()
             for rows in even_slices(sizes, min(_PARCEL_BYTES, chunk_bytes)):
                 chunk = (filled // chunk_bytes << 32) + task
@@ -73,8 +82,10 @@ def _questions(chunks: DataFrame, joinable: np.ndarray) -> DataFrame:
     """Each ``word`` of a ``band``, with the chunks that have it as the bits of ``askers``."""
 
     def distinct_words(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
-        words = (split_words(rows["_text"], joinable)[0] for rows in unpack(chunk["parcel"]))
+        parcels = releasing(unpack(chunk["parcel"]))
+        words = (split_words(rows["_text"], joinable)[0] for rows in parcels)
         distinct = pc.unique(pa.chunked_array(map(pc.unique, words)))
+        release_memory()
         return pa.table({"word": distinct, "chunk": pa.repeat(key[0], len(distinct))})
 
     asked = chunks.groupBy("chunk").applyInArrow(distinct_words, "word string, chunk long")
@@ -87,7 +98,7 @@ def _questions(chunks: DataFrame, joinable: np.ndarray) -> DataFrame:
 
 
 def _address_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in gathered(batches, _WORDS_AT_ONCE):
+    for batch in releasing(gathered(batches, _WORDS_AT_ONCE)):
         bits = np.unpackbits(batch["askers"].to_numpy().view(np.uint8), bitorder="little")
         rows, places = np.nonzero(bits.reshape(-1, _BAND))
         chunks = batch["band"].to_numpy()[rows] * _BAND + places
@@ -129,7 +140,7 @@ def encode(
         parts = (part.cast(layout) for part in unpack(answered["parcel"]))
         known, encoded = pa.Table.from_batches(parts, layout), []
         ids = known["ids"].combine_chunks()
-        for rows in unpack(chunk["parcel"]):
+        for rows in releasing(unpack(chunk["parcel"])):
             words, first = split_words(rows["_text"], joinable)
             found = ids.take(_places(words, known["word"]))
             is_null = rows["_text"].is_null()

@@ -44,6 +44,20 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.concat_batches(pending)
 
 
+def release_memory() -> None:
+    """Give freed memory back. Allocators otherwise keep it for as long as a worker is reused."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, with freed memory given back before each one and after the last."""
+    for batch in batches:
+        release_memory()
+        yield batch
+    release_memory()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit integers over all the others."""
     values = values * np.uint64(0x9E3779B97F4A7C15)
