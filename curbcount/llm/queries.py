@@ -19,7 +19,8 @@ from curbcount.llm.pii.examples import planted_examples
 from curbcount.llm.quality import judge_documents
 from curbcount.llm.suffixes.dedup import remove_repeats
 from curbcount.llm.support.tables import is_held_out, read_table
-from curbcount.llm.token_ledger import Tokenizer, TokenLedger
+from curbcount.llm.token_counting import Tokenizer
+from curbcount.llm.token_ledger import TokenLedger
 from curbcount.llm.toxicity.labelling import label_tokens
 from curbcount.llm.toxicity.tagging import fit_tagger, score_toxicity
 from curbcount.sources.workspace import new_folder, staging_scope

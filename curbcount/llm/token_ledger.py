@@ -5,29 +5,19 @@ added, and a revision does both. A batch appends its entries in one atomic step,
 then added to the totals. Texts that didn't change are never tokenized again.
 """
 
-import base64
-import hashlib
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from pathlib import Path
-
-import pyarrow as pa
-import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcount.llm.support.arrays import or_empty
+from curbcount.llm.token_counting import Tokenizer
 from curbcount.operators.joins import broadcast_if_few, join_null_safe, union_all
 from curbcount.sources.files import join_path
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import stage, staging_scope
 
-# How byte-level BPE vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST_RUN = 16_384
-
 GROUP = ("source", "lang", "tokenizer")
 AMOUNTS = ("n_docs", "n_bytes", "n_tokens")
 _CONTENT = ("doc_id", "text_hash", "source", "lang")
@@ -35,47 +25,6 @@ _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_bytes lo
 _ENTRIES = f"batch long, doc_id long, text_hash long, {_TOTALS}"
 
 
-def _bounded_parts(text: str) -> list[str]:
-    """Cut inside endless runs of white space or of anything else, which stall the tokenizer."""
-    if len(text) <= LONGEST_RUN:
-        return [text]
-    endless = rf"(?<!\S)\S{{{LONGEST_RUN},}}|(?<!\s)\s{{{LONGEST_RUN},}}"
-    runs = re.finditer(endless, text)
-    cuts = [cut for run in runs for cut in range(*run.span(), LONGEST_RUN)[1:]]
-    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
-
-
-@dataclass(frozen=True)
-class Tokenizer:
-    """A byte-level BPE vocabulary. Its ``version`` changes whenever its file does."""
-
-    version: str
-    ranks: dict[bytes, int]
-
-    @classmethod
-    def load(cls, path: str | Path) -> "Tokenizer":
-        """Read a ``.tiktoken`` rank file. Only the submitting machine needs it."""
-        content = Path(path).read_bytes()
-        lines = map(bytes.split, content.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls(f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:8]}", ranks)
-
-    def count(self, text: Column) -> Column:
-        """A text's tokens. A run of over ``LONGEST_RUN`` characters is counted in such parts."""
-        ranks = self.ranks
-
-        @F.arrow_udf("long")
-        def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = tiktoken.Encoding(
-                "counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            ).encode_ordinary
-            for texts in batches:
-                parts = (_bounded_parts(value.as_py()) for value in texts)
-                yield pa.array([sum(map(len, map(encode, part))) for part in parts], pa.int64())
-
-        return count_tokens(or_empty(text))
-
-
 def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     sums = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
     return sums.where(F.col("n_docs") != 0)

@@ -1,13 +1,16 @@
 """Totals that are kept from changes, against counting the final documents anew."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from curbcount.llm.queries import open_ledger
-from curbcount.llm.token_ledger import SPLIT_PATTERN, TokenLedger
+from curbcount.llm.token_counting import SPLIT_PATTERN
+from curbcount.llm.token_ledger import TokenLedger
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows
 
@@ -21,12 +24,16 @@ FIRST = [
 ]
 
 
+def encoding_of(tokenizer):
+    return tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
+
+
 def recount(rows, tokenizers):
     totals = defaultdict(lambda: np.zeros(3, int))
     for tokenizer in tokenizers:
-        encoding = tiktoken.Encoding(
-            "", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
-        )
+        encoding = encoding_of(tokenizer)
         for _, text, lang, source in rows:
             counts = 1, len((text or "").encode()), len(encoding.encode_ordinary(text or ""))
             totals[source, lang, tokenizer.version] += counts
@@ -64,6 +71,18 @@ def test_a_sync_counts_only_what_changed_and_fills_in_a_new_tokenizer(spark, tmp
     assert_same_rows(entries.select("doc_id", "n_docs"), signed)
 
 
+def test_counting_by_distinct_words_equals_encoding_whole_texts(spark, tmp_path):
+    draw = random.Random(3)
+    signs = [*"  \n\n\t\r\x1f\x7f\x85\xa0\u2003\u3000'.!~7é語😀"]
+    signs += ["'s", "'ll", "s", "the", "ing"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(5000)]
+    docs = documents(spark, list(enumerate(texts)))
+    for tokenizer in open_ledger(spark, str(tmp_path)).tokenizers:
+        expected = map(len, map(encoding_of(tokenizer).encode_ordinary, texts))
+        counted = docs.select("doc_id", tokenizer.count(F.col("text")))
+        assert dict(counted.collect()) == dict(enumerate(expected))
+
+
 def test_endless_runs_do_not_stall_the_tokenizer(spark, tmp_path):
     ledger = open_ledger(spark, str(tmp_path))
     ledger.apply(0, documents(spark, [(1, " " * 1_500_000 + "a" * 200_000)]))
