@@ -11,10 +11,10 @@ from curbcount.operators.versions import latest_per_key
 from curbcount.plans.batch.census import COUNTY
 from curbcount.plans.batch.layers import CSV_LAYER, JobPaths, build_layers
 from curbcount.plans.batch.trips import TripRules
-from curbcount.plans.handoff.validation import LINE_KEY, file_verdicts, parse_lines
+from curbcount.plans.handoff.validation import LINE_KEY, file_verdicts, parse_lines, spread_lines
 from curbcount.schemas import DEMAND_KEY, PUBLISHED_DEMAND
 from curbcount.sources.catalog import CatalogTable
-from curbcount.sources.csv_files import only_data_file, read_lines
+from curbcount.sources.csv_files import only_data_file, read_lines, read_unnumbered
 from curbcount.sources.files import join_path
 from curbcount.sources.versioned import VersionedTable
 from curbcount.sources.workspace import stage
@@ -53,6 +53,10 @@ class LoadReport:
 
 def validate(lines: DataFrame) -> Delivery:
     """Parse every line once and judge every file, before any table is touched."""
+    return _validate_in_place(spread_lines(lines))
+
+
+def _validate_in_place(lines: DataFrame) -> Delivery:
     parsed = stage(parse_lines(lines))
     verdicts = stage(file_verdicts(parsed))
     rows = parsed.where("is_data").join(verdicts.where("NOT loadable"), "file_name", "left_anti")
@@ -82,6 +86,14 @@ def load_strict(delivery: Delivery, table: CatalogTable) -> LoadReport:
     return load(delivery, table)
 
 
+def load_file(spark: SparkSession, file: str, table: CatalogTable) -> LoadReport:
+    """Strictly load one uncompressed file. Its lines are numbered only to name a bad one."""
+    delivery = _validate_in_place(read_unnumbered(spark, file))
+    if delivery.aborted.isEmpty():
+        return load(delivery, table)
+    return load_strict(validate(read_lines(spark, file)), table)
+
+
 def publish(
     spark: SparkSession,
     paths: JobPaths,
@@ -91,8 +103,7 @@ def publish(
 ) -> LoadReport:
     """Run the batch job and load its one CSV file into the table, stopping at the first failure."""
     build_layers(spark, paths, rules, county)
-    lines = read_lines(spark, only_data_file(spark, paths.layer(CSV_LAYER)))
-    return load_strict(validate(lines), table)
+    return load_file(spark, only_data_file(spark, paths.layer(CSV_LAYER)), table)
 
 
 class MergedDeliveries:

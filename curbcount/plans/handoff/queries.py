@@ -8,7 +8,12 @@ from curbcount.plans.batch.demand import TRIP_MEASURES
 from curbcount.plans.batch.layers import CSV_LAYER, JobPaths
 from curbcount.plans.handoff.audit import audit_demand, trace_to_lines
 from curbcount.plans.handoff.loading import MergedDeliveries, load, publish, validate
-from curbcount.plans.handoff.validation import file_verdicts, is_data_line, parse_lines
+from curbcount.plans.handoff.validation import (
+    file_verdicts,
+    is_data_line,
+    parse_lines,
+    spread_lines,
+)
 from curbcount.plans.study import Scope, Study
 from curbcount.schemas import DEMAND, DEMAND_KEY
 from curbcount.sources.catalog import CatalogTable
@@ -42,7 +47,7 @@ def export_demand_csv(
 
 def check_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it would load and where it first fails. Loads nothing."""
-    return file_verdicts(parse_lines(Dataset(spark, data_dir).handoff_lines()))
+    return file_verdicts(parse_lines(spread_lines(Dataset(spark, data_dir).handoff_lines())))
 
 
 def load_demand_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

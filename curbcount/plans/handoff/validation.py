@@ -16,7 +16,16 @@ LINE_KEY = ["file_name", "line_no"]
 
 def is_data_line() -> Column:
     """Whether a line is neither a header nor blank."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    return ~F.col("line_no").eqNullSafe(1) & (F.trim("line_text") != "")
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Shuffle the lines only if they come from too few files to keep every core busy.
+
+    Moving a line costs far less than parsing it, and such files may be unsplittable.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if len(lines.inputFiles()) >= cores else lines.hint("rebalance", *LINE_KEY)
 
 
 def parse_lines(lines: DataFrame, schema: StructType = PUBLISHED_DEMAND) -> DataFrame:
@@ -32,10 +41,8 @@ def parse_lines(lines: DataFrame, schema: StructType = PUBLISHED_DEMAND) -> Data
         "value": F.isnull("bad_column"),
     }
     values = csv_fields.field_values("fields", schema)
-    # Moving a line costs far less than parsing it, and a delivery may be one unsplittable file.
     return (
-        lines.hint("rebalance", *LINE_KEY)
-        .withColumn("is_data", is_data_line())
+        lines.withColumn("is_data", is_data_line())
         .withColumn("doubtful", F.col("is_data") & ~csv_fields.is_plainly_valid(text, schema))
         .withColumn("bad_column", F.when(doubtful, csv_fields.first_misfit(fields, schema)))
         .withColumn("fault", F.when(doubtful, first_failure(checks)))

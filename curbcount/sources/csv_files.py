@@ -42,3 +42,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     counted = accumulate_slices(lines, "file_name", "split", ["read_order"], ["lines"])
     return counted.select("file_name", (F.col("lines_before") + 1).alias("line_no"), "line_text")
+
+
+def read_unnumbered(spark: SparkSession, file: str) -> DataFrame:
+    """``read_lines`` for a single file, in one scan and without a shuffle.
+
+    Only the header, which opens the task of the file's first split, has a ``line_no``.
+    """
+    first_id_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    opens_task = F.monotonically_increasing_id() == first_id_of_task
+    is_header = opens_task & (F.col("_metadata.file_block_start") == 0)
+    return spark.read.text(file).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.when(is_header, 1).cast("long").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from curbcount.functions import csv_fields
 from curbcount.plans.handoff import queries
-from curbcount.plans.handoff.loading import LoadError, MergedDeliveries, load_strict, validate
-from curbcount.plans.handoff.validation import parse_lines
+from curbcount.plans.handoff.loading import (
+    LoadError,
+    MergedDeliveries,
+    load_file,
+    load_strict,
+    validate,
+)
+from curbcount.plans.handoff.validation import parse_lines, spread_lines
 from curbcount.schemas import DEMAND, PUBLISHED_DEMAND
 from curbcount.sources.catalog import CatalogTable
 from curbcount.sources.csv_files import only_data_file, read_lines
+from curbcount.sources.dataset import Dataset
 from tests.rows import OTHER_TRACT, TRACT, csv_file, csv_line, deliver, frame
 from tests.support import assert_matches_sql
 
@@ -101,6 +108,31 @@ def test_a_bad_line_leaves_the_earlier_table_intact(spark, tmp_path):
     assert table.read(spark).count() == 12
 
 
+def test_a_file_of_many_splits_loses_only_its_header_and_names_a_bad_line(
+    spark, tmp_path, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    file, table = tmp_path / "demand.csv", CatalogTable("one_file.demand", str(tmp_path / "table"))
+    lines = [csv_line(trip_count=str(number)) for number in range(300)]
+    file.write_text("\n".join(lines))
+    assert spark.read.text(str(file)).rdd.getNumPartitions() > 3
+    load_file(spark, str(file), table)
+
+    file.write_text("\n".join([*lines, "", csv_line(month="100")]))
+    with pytest.raises(LoadError, match=r"line 302 of .*demand.csv is bad \(value in month\)"):
+        load_file(spark, str(file), table)
+    assert sorted(row.trip_count for row in table.read(spark).collect()) == list(range(1, 300))
+
+
+def test_lines_are_shuffled_only_if_files_are_fewer_than_cores(spark, tmp_path):
+    lines = _lines(spark, csv_file("a", csv_line()))
+    assert spread_lines(lines) is not lines
+    for number in range(spark.sparkContext.defaultParallelism):
+        data = deliver(tmp_path, handoff_lines=csv_file(str(number), csv_line()))
+    lines = Dataset(spark, data).handoff_lines()
+    assert spread_lines(lines) is lines
+
+
 def test_loading_again_names_aborted_files_and_doubles_nothing(spark, tmp_path):
     lines = csv_file("good", csv_line(), csv_line()) + csv_file("spoilt", csv_line(), "1,2")
     data, output = deliver(tmp_path, handoff_lines=lines), str(tmp_path / "out")
