@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     reachable = on_one_machine(spark) or spark.conf.get(_IS_MOUNT, "false") == "true"
     if not reachable and qualified_path(spark, folder).startswith("file:"):
         raise RuntimeError(f"{folder} is local; if all machines mount it, set {_IS_MOUNT} to true")
-    if checkpoints is None:
+    if not f"{checkpoints}/".startswith(f"{qualified_path(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 

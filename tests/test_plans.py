@@ -106,3 +106,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark).startswith(shared)
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_checkpoints_follow_a_change_of_the_configured_folder(spark, tmp_path, settings):
+    new_folder(spark)
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": f"{tmp_path}/"})
+    new_folder(spark)
+    chosen = spark.sparkContext.getCheckpointDir()
+    new_folder(spark)
+    assert str(tmp_path) in chosen and spark.sparkContext.getCheckpointDir() == chosen
