@@ -26,11 +26,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run on the session's own machine, in one process or in several."""
-    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
-
-
 def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the defaults for which the session has no setting of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

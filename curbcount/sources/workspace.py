@@ -13,31 +13,53 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcount.session import is_local, on_one_machine
+from curbcount.session import is_local
 from curbcount.sources.bucketed import bucket_count
-from curbcount.sources.files import join_path, qualified_path, temporary_folder
+from curbcount.sources.files import create_text, join_path, qualified_path, temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
 _IS_MOUNT = "spark.curbcount.checkpointDirIsMounted"
 _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+_proven_mounts: set[tuple[str, str]] = set()
+
+
+def _default_folder(spark: SparkSession) -> str:
+    if is_local(spark):
+        return tempfile.mkdtemp(prefix="curbcount-")
+    return join_path(spark.conf.get("spark.sql.warehouse.dir"), "curbcount-scratch")
+
+
+def _require_mount(spark: SparkSession, folder: str) -> None:
+    """Have a task per core read a new file in the folder, once for each application.
+
+    If the path named each machine's own disk, staged rows would go missing without an error.
+    """
+    context = spark.sparkContext
+    if (context.applicationId, folder) in _proven_mounts:
+        return
+    with temporary_folder(spark, folder) as trial:
+        create_text(spark, trial, "marker", "shared")
+        paths = [join_path(trial, "marker")] * context.defaultParallelism
+        found = spark.read.option("ignoreMissingFiles", True).text(paths).count()
+    if found < len(paths):
+        raise RuntimeError(f"not all executors see {folder}; set {_SETTING} to a shared folder")
+    _proven_mounts.add((context.applicationId, folder))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a local session may leave it unset.
+    """The folder for intermediate results.
 
-    On several machines, a ``file:`` folder is refused unless it is declared to be a network mount.
+    If none is set, a local session takes a temporary folder, and a cluster one in its warehouse.
+    On a cluster, a ``file:`` folder is tried out first, unless it is declared to be a mount.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get(_SETTING, None) or checkpoints
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="curbcount-")
-    reachable = on_one_machine(spark) or spark.conf.get(_IS_MOUNT, "false") == "true"
-    if not reachable and qualified_path(spark, folder).startswith("file:"):
-        raise RuntimeError(f"{folder} is local; if all machines mount it, set {_IS_MOUNT} to true")
-    if not f"{checkpoints}/".startswith(f"{qualified_path(spark, folder)}/"):
+    folder = spark.conf.get(_SETTING, None) or checkpoints or _default_folder(spark)
+    in_full = qualified_path(spark, folder)
+    trusted = is_local(spark) or spark.conf.get(_IS_MOUNT, "false") == "true"
+    if not trusted and in_full.startswith("file:"):
+        _require_mount(spark, in_full)
+    if not f"{checkpoints}/".startswith(f"{in_full}/"):
         context.setCheckpointDir(folder)
     return folder
 

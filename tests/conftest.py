@@ -69,3 +69,9 @@ def spread_out(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def on_cluster(spark, monkeypatch):
+    """Give the session a cluster's master, so that its ``file:`` folder stands for a mount."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://head:7077")
