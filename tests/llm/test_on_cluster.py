@@ -13,6 +13,7 @@ from tests.llm.corpus import random_words
 QUERIES = {**all_queries(), "pipeline": corpus_pipeline.run}
 ROW_COUNTS = {
     "pipeline": 28,
+    "personal_data": 30,
 }
 
 
