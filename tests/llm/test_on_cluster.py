@@ -14,6 +14,7 @@ QUERIES = {**all_queries(), "pipeline": corpus_pipeline.run}
 ROW_COUNTS = {
     "pipeline": 28,
     "personal_data": 30,
+    "repeated_passages": 30,
 }
 
 
