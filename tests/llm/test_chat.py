@@ -61,3 +61,9 @@ def test_conversations_without_a_first_part_and_empty_tables_are_audited(spark):
     expected = [(1, 1, 0), (2, 1, 2), (None, 1, 1)]
     assert_same_rows(audited.select("conv_id", "n_turns", "loss_chars"), expected)
     assert audit_conversations(format_conversations(turns(spark, []))).isEmpty()
+
+
+def test_conversations_are_audited_with_a_mounted_folder(spark, on_cluster):
+    rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi")]
+    (audit,) = audit_conversations(format_conversations(turns(spark, rows))).collect()
+    assert (audit.n_turns, audit.loss_chars) == (2, 2)
