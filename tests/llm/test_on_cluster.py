@@ -15,6 +15,7 @@ ROW_COUNTS = {
     "pipeline": 28,
     "personal_data": 30,
     "repeated_passages": 30,
+    "token_totals": 4,
 }
 
 
