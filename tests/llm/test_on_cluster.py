@@ -16,6 +16,7 @@ ROW_COUNTS = {
     "personal_data": 30,
     "repeated_passages": 30,
     "token_totals": 4,
+    "benchmark_overlaps": 30,
 }
 
 
