@@ -17,6 +17,7 @@ ROW_COUNTS = {
     "repeated_passages": 30,
     "token_totals": 4,
     "benchmark_overlaps": 30,
+    "document_pieces": 30,
 }
 
 
