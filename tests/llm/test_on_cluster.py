@@ -19,6 +19,7 @@ ROW_COUNTS = {
     "benchmark_overlaps": 30,
     "document_pieces": 30,
     "toxic_spans": 30,
+    "document_quality": 30,
 }
 
 
