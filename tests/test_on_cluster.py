@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql
 
 STORING = [
     "audit_published_demand",
+    "backfill_demand_by_month",
 ]
 
 
