@@ -8,6 +8,7 @@ from tests.support import assert_matches_sql
 STORING = [
     "audit_published_demand",
     "backfill_demand_by_month",
+    "balance_trip_flows",
 ]
 
 
