@@ -9,6 +9,7 @@ STORING = [
     "audit_published_demand",
     "backfill_demand_by_month",
     "balance_trip_flows",
+    "bootstrap_trend_intervals",
 ]
 
 
