@@ -11,6 +11,7 @@ STORING = [
     "balance_trip_flows",
     "bootstrap_trend_intervals",
     "build_demand_layers",
+    "census_demand_correlations",
 ]
 
 
