@@ -12,6 +12,7 @@ STORING = [
     "bootstrap_trend_intervals",
     "build_demand_layers",
     "census_demand_correlations",
+    "census_principal_components",
 ]
 
 
