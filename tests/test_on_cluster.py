@@ -13,6 +13,7 @@ STORING = [
     "build_demand_layers",
     "census_demand_correlations",
     "census_principal_components",
+    "clean_census",
 ]
 
 
