@@ -14,6 +14,7 @@ STORING = [
     "census_demand_correlations",
     "census_principal_components",
     "clean_census",
+    "clean_trips",
 ]
 
 
