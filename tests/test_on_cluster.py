@@ -15,6 +15,7 @@ STORING = [
     "census_principal_components",
     "clean_census",
     "clean_trips",
+    "dashboard_boxes",
 ]
 
 
