@@ -17,6 +17,7 @@ STORING = [
     "clean_trips",
     "dashboard_boxes",
     "demand_box_by_no_car",
+    "demand_concentration",
 ]
 
 
