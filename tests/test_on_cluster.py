@@ -18,6 +18,7 @@ STORING = [
     "dashboard_boxes",
     "demand_box_by_no_car",
     "demand_concentration",
+    "demand_regression",
 ]
 
 
