@@ -19,6 +19,7 @@ STORING = [
     "demand_box_by_no_car",
     "demand_concentration",
     "demand_regression",
+    "demand_by_income_quintile",
 ]
 
 
