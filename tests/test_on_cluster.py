@@ -20,6 +20,7 @@ STORING = [
     "demand_concentration",
     "demand_regression",
     "demand_by_income_quintile",
+    "flow_communities",
 ]
 
 
