@@ -21,6 +21,7 @@ STORING = [
     "demand_regression",
     "demand_by_income_quintile",
     "flow_communities",
+    "expected_tract_trips",
 ]
 
 
