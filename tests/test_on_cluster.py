@@ -22,6 +22,7 @@ STORING = [
     "demand_by_income_quintile",
     "flow_communities",
     "expected_tract_trips",
+    "forecast_tract_demand",
 ]
 
 
