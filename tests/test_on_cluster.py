@@ -24,6 +24,7 @@ STORING = [
     "expected_tract_trips",
     "forecast_tract_demand",
     "export_demand_csv",
+    "impute_median_income",
 ]
 
 
