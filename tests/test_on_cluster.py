@@ -27,6 +27,7 @@ STORING = [
     "impute_median_income",
     "income_vs_household_demand",
     "income_vs_log_demand",
+    "load_demand_csv",
 ]
 
 
