@@ -28,6 +28,7 @@ STORING = [
     "income_vs_household_demand",
     "income_vs_log_demand",
     "load_demand_csv",
+    "high_demand_zones",
 ]
 
 
