@@ -29,6 +29,7 @@ STORING = [
     "income_vs_log_demand",
     "load_demand_csv",
     "high_demand_zones",
+    "locate_pickups",
 ]
 
 
