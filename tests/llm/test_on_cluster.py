@@ -18,6 +18,7 @@ ROW_COUNTS = {
     "token_totals": 4,
     "benchmark_overlaps": 30,
     "document_pieces": 30,
+    "similar_documents": 30,
     "toxic_spans": 30,
     "document_quality": 30,
 }
