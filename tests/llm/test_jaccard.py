@@ -74,7 +74,17 @@ def test_awkward_texts_in_small_blocks_match_brute_force(spark, width, percent,
 def test_the_sample_corpus_matches_brute_force(spark, sample_data):
     table = pq.read_table(f"{sample_data}/documents.parquet").to_pydict()
     expected = by_brute_force(list(zip(table["doc_id"], table["text"])), 4, 85)
-    assert_same_rows(similar_documents(spark, sample_data), [row[:3] for row in expected])
+    assert_same_rows(similar_documents(spark, sample_data), expected)
+
+
+def test_links_inside_a_connected_class_are_all_counted(spark, tmp_path):
+    # Sets of 20, 20, 19, 17 and 15 shingles, each within the one before. 17 of 20 is just enough.
+    texts = [" ".join(map(str, range(count))) for count in (23, 23, 22, 20, 18)]
+    rows = enumerate([*texts, "alone", None, None])
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    linked = [(0, 20, 0, 3), (1, 20, 0, 3), (2, 19, 0, 3), (3, 17, 0, 4), (4, 15, 0, 1)]
+    apart = [(5, 1, 5, 0), (6, 0, 6, 0), (7, 0, 7, 0)]
+    assert_same_rows(similar_documents(spark, str(tmp_path)), linked + apart)
 
 
 def test_a_large_class_needs_tiles_in_proportion_to_its_size(spark, monkeypatch):
