@@ -41,6 +41,9 @@ _WORDS_AT_ONCE = 100_000
 # A word is segmented once per band of chunks, and one bit per chunk notes who asked for it.
 _BAND_BITS = 6
 _BAND = 1 << _BAND_BITS
+# Each task with words of a band sends a parcel to each of its chunks. Dealing the words in shares
+# bounds the number of those tasks, so that parcels grow with the corpus and not with its square.
+_SHARES_PER_BAND = 512
 
 
 def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -92,8 +95,9 @@ def _questions(chunks: DataFrame, joinable: np.ndarray) -> DataFrame:
     bit = F.expr(f"shiftleft(1L, int(chunk % {_BAND}))")
     # A word turns into dozens of edges, so tasks sized by the words' own bytes would spill.
     tasks = max(chunks.count() // _PARCELS_PER_TASK, _LEAST_TASKS)
-    banded = asked.withColumn("band", F.shiftright("chunk", _BAND_BITS))
-    words = banded.repartition(tasks, "word", "band").groupBy("word", "band")
+    share = F.pmod(F.xxhash64("word"), F.lit(_SHARES_PER_BAND))
+    banded = asked.withColumns({"band": F.shiftright("chunk", _BAND_BITS), "share": share})
+    words = banded.repartition(tasks, "band", "share").groupBy("word", "band", "share")
     return words.agg(F.bit_or(bit).alias("askers"))
 
 

@@ -1,16 +1,17 @@
 """Piece ids, against the SentencePiece library and an exact round trip."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curbcount.llm.pieces.codec import decode, encode
+from curbcount.llm.pieces.codec import _chunks, _questions, decode, encode
 from curbcount.llm.pieces.vocabulary import load_vocabulary
 from curbcount.llm.queries import PIECE_MODEL, tokenizer_file
 from curbcount.llm.support.tables import read_table
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, random_words
 from tests.support import physical_plan
 
 
@@ -58,6 +59,15 @@ def test_only_words_and_answers_are_shuffled(spark, vocabulary):
     assert plan.count("hashpartitioning") == 2
 
 
+def test_the_tasks_that_answer_a_chunk_do_not_grow_with_the_corpus(spark, vocabulary):
+    varied = " ".join(random_words(random.Random(0), 5000))
+    docs = documents(spark, enumerate([varied, *["again"] * 1299]))
+    chunks = _chunks(docs.select(F.col("text").alias("_text")), chunk_bytes=1)
+    asked = _questions(chunks, vocabulary.joinable).withColumn("task", F.spark_partition_id())
+    tasks = Counter(band for band, _ in {(row.band, row.task) for row in asked.collect()})
+    assert 256 < max(tasks.values()) <= 512
+
+
 def test_control_ids_and_broken_bytes_are_decoded_leniently(spark, vocabulary, library):
     ids = F.lit([1, *library.encode("Hi"), 2, -5, 10**6, library.piece_to_id("<0xFF>")])
     assert spark.range(1).select(decode(ids, vocabulary)).first()[0] == "Hi�"
